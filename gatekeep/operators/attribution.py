@@ -25,22 +25,33 @@ from gatekeep.config import (
 from gatekeep.functions import bag_key, bag_sort_key, name_key, parse_shift_bound, strip_ws
 
 
-def active_roster(prepack: DataFrame, ledger: DataFrame) -> DataFrame:
+def active_roster(prepack: DataFrame, ledger: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Packed bag rows whose holder is an agent in the ledger (exact text), or
-    the reserve holder.  The distinct agents are a small partial aggregate;
-    the join against them is a left join on a unique key, so no row repeats."""
-    agents = ledger.select(F.col("agent").alias("name")).distinct().withColumn("_in_ledger", F.lit(True))
-    return (
-        prepack.join(agents, "name", "left")
-        .where(F.col("_in_ledger") | (F.col("name") == RESERVE_HOLDER))
-        .drop("_in_ledger")
-    )
+    the reserve holder.
+
+    With ``by`` (for example ``("export_file",)``) the roster is built per
+    value of those ledger columns, and each roster row carries them.  The
+    distinct agents are a small partial aggregate; joining on a unique key
+    repeats no packed row within one ``by`` group.
+    """
+    agents = ledger.select(*by, F.col("agent").alias("name")).distinct()
+    if not by:
+        hit = agents.withColumn("_in_ledger", F.lit(True))
+        return (
+            prepack.join(hit, "name", "left")
+            .where(F.col("_in_ledger") | (F.col("name") == RESERVE_HOLDER))
+            .drop("_in_ledger")
+        )
+    # The reserve holder is active in every group: add it as one more agent
+    # per group, so reserve bags join each group through the same equi-join.
+    reserve = ledger.select(*by).distinct().withColumn("name", F.lit(RESERVE_HOLDER))
+    return prepack.join(agents.unionByName(reserve).distinct(), "name", "inner")
 
 
-def attributable_scans(ledger: DataFrame, roster: DataFrame) -> DataFrame:
+def attributable_scans(ledger: DataFrame, roster: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Ledger rows whose agent exactly equals a roster holder (left semi join)."""
-    holders = roster.select(F.col("name").alias("agent")).distinct()
-    return ledger.join(holders, "agent", "left_semi")
+    holders = roster.select(*by, F.col("name").alias("agent")).distinct()
+    return ledger.join(holders, [*by, "agent"], "left_semi")
 
 
 def shift_windows(roster: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
@@ -79,12 +90,13 @@ def shift_windows(roster: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
     )
 
 
-def _shift_days(shifts: DataFrame, carry: tuple[str, ...] = ("shift_id",)) -> DataFrame:
+def _shift_days(shifts: DataFrame, carry: tuple[str, ...] = ("shift_id",), by: tuple[str, ...] = ()) -> DataFrame:
     """One row per shift and calendar day it touches (inverted windows drop)."""
     return (
         shifts.where(F.col("end_ts") >= F.col("start_ts"))
         .select(
             *carry,
+            *[F.col(c).alias(f"_s_{c}") for c in by],
             F.col("name_key").alias("_s_key"),
             F.col("start_ts").alias("_s_start"),
             F.col("end_ts").alias("_s_end"),
@@ -93,8 +105,11 @@ def _shift_days(shifts: DataFrame, carry: tuple[str, ...] = ("shift_id",)) -> Da
     )
 
 
-def _match_condition(scans: DataFrame, days: DataFrame):
-    return (
+def _match_condition(scans: DataFrame, days: DataFrame, by: tuple[str, ...] = ()):
+    cond = F.lit(True)
+    for c in by:
+        cond = cond & (scans[c] == days[f"_s_{c}"])
+    return cond & (
         (scans["_key"] == days["_s_key"])
         & (scans["_day"] == days["_s_day"])
         & (scans["checkin_ts"] >= days["_s_start"])
@@ -106,23 +121,25 @@ def _with_join_keys(scans: DataFrame) -> DataFrame:
     return scans.withColumn("_key", F.col("agent_key")).withColumn("_day", F.to_date("checkin_ts"))
 
 
-def shift_matches(scans: DataFrame, shifts: DataFrame, carry: tuple[str, ...] = ("shift_id",)) -> DataFrame:
+def shift_matches(
+    scans: DataFrame, shifts: DataFrame, carry: tuple[str, ...] = ("shift_id",), by: tuple[str, ...] = ()
+) -> DataFrame:
     """(scan, shift) pairs: scan columns plus the shift's ``carry`` columns.  A
     scan inside two touching or overlapping shifts pairs with both; a null
-    time pairs with none."""
+    time pairs with none.  ``by`` columns must also be equal on both sides."""
     s = _with_join_keys(scans.where(F.col("checkin_ts").isNotNull()))
-    days = _shift_days(shifts, carry)
-    joined = s.join(days, _match_condition(s, days), "inner")
-    return joined.drop("_key", "_day", "_s_key", "_s_start", "_s_end", "_s_day")
+    days = _shift_days(shifts, carry, by)
+    joined = s.join(days, _match_condition(s, days, by), "inner")
+    return joined.drop("_key", "_day", "_s_key", "_s_start", "_s_end", "_s_day", *[f"_s_{c}" for c in by])
 
 
-def off_shift_scans(scans: DataFrame, shifts: DataFrame) -> DataFrame:
+def off_shift_scans(scans: DataFrame, shifts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Scans that fall in none of the holder's valid shifts (left anti join);
     null check-in times included.  With :func:`shift_matches` these partition
     the scans."""
     s = _with_join_keys(scans)
-    days = _shift_days(shifts)
-    return s.join(days, _match_condition(s, days), "left_anti").drop("_key", "_day")
+    days = _shift_days(shifts, by=by)
+    return s.join(days, _match_condition(s, days, by), "left_anti").drop("_key", "_day")
 
 
 def _item_counts(cfg: AuditConfig, category_col: str = "category", cash_col: str = "cash"):
@@ -179,12 +196,15 @@ def scan_summary(scans: DataFrame, shifts: DataFrame, cfg: AuditConfig = DEFAULT
     )
 
 
-def scanned_by_bag(scans: DataFrame, shifts: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
-    """Per canonical bag: matched scans per item over all the bag's shifts;
-    cash summed, then truncated to whole dollars."""
-    matches = shift_matches(scans, shifts.where(F.col("bag").isNotNull()), carry=("bag",))
-    agg = matches.groupBy("bag").agg(*_item_counts(cfg))
+def scanned_by_bag(
+    scans: DataFrame, shifts: DataFrame, cfg: AuditConfig = DEFAULT, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per canonical bag (and ``by`` group): matched scans per item over all
+    the bag's shifts; cash summed, then truncated to whole dollars."""
+    matches = shift_matches(scans, shifts.where(F.col("bag").isNotNull()), carry=("bag",), by=by)
+    agg = matches.groupBy(*by, "bag").agg(*_item_counts(cfg))
     return agg.select(
+        *by,
         "bag",
         *[F.col(c).try_cast("bigint").alias(c) for c in cfg.item_columns],
     )

@@ -33,10 +33,6 @@ def audit_items(prepack: DataFrame, counts: DataFrame, adjustments: DataFrame, c
     return [c for c in cfg.item_columns if c in common]
 
 
-def _prefixed(df: DataFrame, prefix: str, items: list[str]) -> DataFrame:
-    return df.select("bag", *[F.col(c).alias(f"{prefix}{c}") for c in items])
-
-
 def bag_discrepancies(
     bags: DataFrame,
     counted: DataFrame,
@@ -45,45 +41,57 @@ def bag_discrepancies(
     packed: DataFrame,
     extras: DataFrame,
     items: list[str],
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Align the five per-bag tables on ``bags`` (left joins, absent = 0) and
-    compute the signed discrepancy per item."""
+    compute the signed discrepancy per item.  ``scanned`` is keyed by the
+    ``by`` columns and bag; the sheets by bag alone."""
     aligned = bags
-    for prefix, df in (("c_", counted), ("s_", scanned), ("a_", adjustments), ("p_", packed), ("e_", extras)):
-        aligned = aligned.join(_prefixed(df, prefix, items), "bag", "left")
+    for prefix, df, keys in (
+        ("c_", counted, ["bag"]),
+        ("s_", scanned, [*by, "bag"]),
+        ("a_", adjustments, ["bag"]),
+        ("p_", packed, ["bag"]),
+        ("e_", extras, ["bag"]),
+    ):
+        side = df.select(*keys, *[F.col(c).alias(f"{prefix}{c}") for c in items])
+        aligned = aligned.join(side, keys, "left")
 
     def v(prefix, c):
         return F.coalesce(F.col(f"{prefix}{c}"), F.lit(0).cast("bigint"))
 
     return aligned.select(
+        *by,
         "bag",
         *[(v("c_", c) + v("s_", c) + v("a_", c) - v("p_", c) - v("e_", c)).alias(c) for c in items],
     )
 
 
-def with_total(disc: DataFrame, items: list[str], cfg: AuditConfig = DEFAULT) -> DataFrame:
+def with_total(disc: DataFrame, items: list[str], cfg: AuditConfig = DEFAULT, by: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``total_discrepancy`` (second column): the signed sum of all items
     except the exempt ones.  Surpluses cancel shortages."""
     counted_items = [c for c in items if c not in cfg.total_exempt]
     total = F.lit(0).cast("bigint")
     for c in counted_items:
         total = total + F.col(c)
-    return disc.select("bag", total.alias("total_discrepancy"), *items)
+    return disc.select(*by, "bag", total.alias("total_discrepancy"), *items)
 
 
-def rank_discrepancies(audit: DataFrame) -> DataFrame:
+def rank_discrepancies(audit: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Largest surplus first, worst shortage last; ties by bag number, then text."""
     return audit.orderBy(
+        *by,
         F.col("total_discrepancy").desc(),
         bag_sort_key(F.col("bag")).asc_nulls_last(),
         F.col("bag").asc(),
     )
 
 
-def audit_inputs(ledger: DataFrame, prepack: DataFrame, cfg: AuditConfig = DEFAULT):
-    """Roster, scans and valid shifts of the audit, from one ledger."""
-    roster = active_roster(prepack, ledger)
-    scans = attributable_scans(ledger, roster)
+def audit_inputs(ledger: DataFrame, prepack: DataFrame, cfg: AuditConfig = DEFAULT, by: tuple[str, ...] = ()):
+    """Roster, scans and valid shifts of the audit, from one ledger (or one
+    per ``by`` group)."""
+    roster = active_roster(prepack, ledger, by)
+    scans = attributable_scans(ledger, roster, by)
     shifts = shift_windows(roster, cfg)
     return roster, scans, shifts
 
@@ -96,6 +104,7 @@ def bag_audit(
     adjustments: DataFrame,
     cfg: AuditConfig = DEFAULT,
     all_bags: bool = False,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Signed discrepancy per bag and item plus the total, in ranked order.
 
@@ -103,7 +112,12 @@ def bag_audit(
     (its holder appears in the ledger, or it is a reserve bag).  With
     ``all_bags`` every bag that is packed or counted is audited, and scans
     are attributed through every valid shift of the packed sheet.
+
+    With ``by`` (for example ``("export_file",)`` over a ledger of every
+    export) one audit is computed per group in the same plan.
     """
+    if all_bags and by:
+        raise ValueError("all_bags audits one ledger; group by is not supported with it")
     items = audit_items(prepack, counts, adjustments, cfg)
     counted = sheet_by_bag(counts, items)
     packed = sheet_by_bag(prepack, items)
@@ -114,12 +128,12 @@ def bag_audit(
         shifts = shift_windows(prepack, cfg)
         bags = packed.select("bag").unionByName(counted.select("bag")).distinct()
     else:
-        roster, scans, shifts = audit_inputs(ledger, prepack, cfg)
-        roster_bags = roster.select(bag_key(F.col("bag_number")).alias("bag")).where(F.col("bag").isNotNull())
-        bags = counted.select("bag").join(roster_bags.distinct(), "bag", "left_semi")
-    scanned = scanned_by_bag(scans, shifts, cfg)
-    disc = bag_discrepancies(bags, counted, scanned, adjust, packed, extra, items)
-    return rank_discrepancies(with_total(disc, items, cfg))
+        roster, scans, shifts = audit_inputs(ledger, prepack, cfg, by)
+        roster_bags = roster.select(*by, bag_key(F.col("bag_number")).alias("bag")).where(F.col("bag").isNotNull())
+        bags = counted.select("bag").join(roster_bags.distinct(), "bag", "inner" if by else "left_semi")
+    scanned = scanned_by_bag(scans, shifts, cfg, by)
+    disc = bag_discrepancies(bags, counted, scanned, adjust, packed, extra, items, by)
+    return rank_discrepancies(with_total(disc, items, cfg, by), by)
 
 
 def discrepancy_series(audit: DataFrame) -> DataFrame:
