@@ -199,3 +199,7 @@ SELECT ticket_id, status, ticket_name, first_name, last_name, payment_source, ag
 OFF_SHIFT_SCANS_SQL = f"""WITH {LEDGER_CTE}{SHIFTS_CTE}
 SELECT ticket_id, agent, checkin_ts, category FROM scans s WHERE NOT EXISTS (
   SELECT 1 FROM shifts sh WHERE s.agent_key = sh.name_key AND s.checkin_ts BETWEEN sh.start_ts AND sh.end_ts)"""
+
+LATE_CORRECTIONS_SQL = """SELECT a.seq, a.received_at, CAST(count(*) AS BIGINT) AS overtaken_by
+FROM count_corrections a JOIN count_corrections b ON b.seq > a.seq AND b.received_at < a.received_at
+GROUP BY 1, 2"""
