@@ -7,21 +7,32 @@ from pyspark.sql import functions as F
 
 from gatekeep.config import NULL_TOKENS
 
-# (?U) makes \s match every Unicode white-space character (no-break space,
-# ideographic space, ...), as Python's str.strip does; Spark's trim() only
-# removes ASCII spaces.
-_EDGE_WS = r"(?U)^\s+|\s+$"
-_ANY_WS = r"(?U)\s+"
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, Ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.  Spark's plain trim() removes only the ASCII space.
+WHITE_SPACE = "".join(
+    chr(c)
+    for c in (
+        0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+        *range(0x2000, 0x200B),
+        0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+    )
+)
+_OTHER_WS = WHITE_SPACE.replace(" ", "")
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space (no regex: btrim over
+    the fixed character set)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def collapse_ws(c: Column) -> Column:
     """Strip, then turn every inner white-space run into one space."""
-    return F.regexp_replace(strip_ws(c), _ANY_WS, " ")
+    spaced = F.translate(strip_ws(c), _OTHER_WS, " " * len(_OTHER_WS))
+    # Most cells have no doubled space; skip the regex for them.
+    return F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
 
 
 def name_key(c: Column) -> Column:

@@ -45,9 +45,40 @@ def parse_shift_bound(
     """
     text = collapse_ws(F.concat_ws(" ", strip_ws(date_cell), strip_ws(time_cell)))
     text = F.when(date_cell.isNull() | time_cell.isNull(), F.lit(None)).otherwise(text)
+    date_formats, time_formats = tuple(date_formats), tuple(time_formats)
+    if date_formats == SHIFT_DATE_FORMATS and time_formats == SHIFT_TIME_FORMATS:
+        return _standard_shift_bound(text, strip_ws(date_cell), strip_ws(time_cell))
     return F.coalesce(*[_try_ts(text, f"{d} {t}") for d in date_formats for t in time_formats])
 
 
+def _standard_shift_bound(text: Column, date_text: Column, time_text: Column) -> Column:
+    """The default formats, told apart by cheap text tests so each cell is
+    parsed once: at most one format family can match a given text ('/' only
+    in M/d/yyyy, ',' only in MMM d, yyyy; AM/PM only in h:mm a, two colons
+    only in H:mm:ss).  Failed parses are costly, so this avoids eight of the
+    nine attempts."""
+    date_fmt = (
+        F.when(date_text.contains("/"), F.lit(0))
+        .when(date_text.contains(","), F.lit(1))
+        .otherwise(F.lit(2))
+    )
+    upper = F.upper(time_text)
+    time_fmt = (
+        F.when(upper.endswith("AM") | upper.endswith("PM"), F.lit(2))
+        .when(F.size(F.split(time_text, ":")) == 3, F.lit(1))
+        .otherwise(F.lit(0))
+    )
+    dates = ("M/d/yyyy", "MMM d, yyyy", "yyyy-M-d")
+    times = ("H:mm", "H:mm:ss", "h:mm a")
+    out = None
+    for i, d in enumerate(dates):
+        for j, t in enumerate(times):
+            cond = (date_fmt == i) & (time_fmt == j)
+            parsed = _try_ts(text, f"{d} {t}")
+            out = F.when(cond, parsed) if out is None else out.when(cond, parsed)
+    return out
+
+
 def parse_shift_date(date_cell: Column, date_formats: Iterable[str] = SHIFT_DATE_FORMATS) -> Column:
     """A date cell in any accepted format, as a date; null when none parses."""
     text = collapse_ws(date_cell)

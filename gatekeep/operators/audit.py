@@ -96,6 +96,52 @@ def audit_inputs(ledger: DataFrame, prepack: DataFrame, cfg: AuditConfig = DEFAU
     return roster, scans, shifts
 
 
+def scan_side(
+    ledger: DataFrame,
+    prepack: DataFrame,
+    cfg: AuditConfig = DEFAULT,
+    all_bags: bool = False,
+    by: tuple[str, ...] = (),
+) -> tuple[DataFrame, DataFrame | None]:
+    """The part of the audit that depends on the ledger: scanned items per
+    bag, and the active roster's bags (``None`` with ``all_bags``).  It does
+    not depend on the counted, extras or adjustment sheets, so jobs that
+    re-audit after sheet corrections compute it once."""
+    if all_bags:
+        scans = attributable_scans(ledger, prepack)
+        shifts = shift_windows(prepack, cfg)
+        return scanned_by_bag(scans, shifts, cfg), None
+    roster, scans, shifts = audit_inputs(ledger, prepack, cfg, by)
+    roster_bags = (
+        roster.select(*by, bag_key(F.col("bag_number")).alias("bag")).where(F.col("bag").isNotNull()).distinct()
+    )
+    return scanned_by_bag(scans, shifts, cfg, by), roster_bags
+
+
+def audit_from_scans(
+    scanned: DataFrame,
+    roster_bags: DataFrame | None,
+    prepack: DataFrame,
+    counts: DataFrame,
+    extras: DataFrame,
+    adjustments: DataFrame,
+    cfg: AuditConfig = DEFAULT,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """The audit from a precomputed :func:`scan_side` and the four sheets."""
+    items = audit_items(prepack, counts, adjustments, cfg)
+    counted = sheet_by_bag(counts, items)
+    packed = sheet_by_bag(prepack, items)
+    extra = sheet_by_bag(extras, items)
+    adjust = sheet_by_bag(adjustments, items)
+    if roster_bags is None:
+        bags = packed.select("bag").unionByName(counted.select("bag")).distinct()
+    else:
+        bags = counted.select("bag").join(roster_bags, "bag", "inner" if by else "left_semi")
+    disc = bag_discrepancies(bags, counted, scanned, adjust, packed, extra, items, by)
+    return rank_discrepancies(with_total(disc, items, cfg, by), by)
+
+
 def bag_audit(
     ledger: DataFrame,
     prepack: DataFrame,
@@ -118,22 +164,8 @@ def bag_audit(
     """
     if all_bags and by:
         raise ValueError("all_bags audits one ledger; group by is not supported with it")
-    items = audit_items(prepack, counts, adjustments, cfg)
-    counted = sheet_by_bag(counts, items)
-    packed = sheet_by_bag(prepack, items)
-    extra = sheet_by_bag(extras, items)
-    adjust = sheet_by_bag(adjustments, items)
-    if all_bags:
-        scans = attributable_scans(ledger, prepack)
-        shifts = shift_windows(prepack, cfg)
-        bags = packed.select("bag").unionByName(counted.select("bag")).distinct()
-    else:
-        roster, scans, shifts = audit_inputs(ledger, prepack, cfg, by)
-        roster_bags = roster.select(*by, bag_key(F.col("bag_number")).alias("bag")).where(F.col("bag").isNotNull())
-        bags = counted.select("bag").join(roster_bags.distinct(), "bag", "inner" if by else "left_semi")
-    scanned = scanned_by_bag(scans, shifts, cfg, by)
-    disc = bag_discrepancies(bags, counted, scanned, adjust, packed, extra, items, by)
-    return rank_discrepancies(with_total(disc, items, cfg, by), by)
+    scanned, roster_bags = scan_side(ledger, prepack, cfg, all_bags, by)
+    return audit_from_scans(scanned, roster_bags, prepack, counts, extras, adjustments, cfg, by)
 
 
 def discrepancy_series(audit: DataFrame) -> DataFrame:

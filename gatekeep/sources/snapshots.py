@@ -37,16 +37,24 @@ def latest_export_file(tickets: DataFrame, file_col: str = "export_file") -> Dat
     return files.agg(F.max_by(F.col(file_col), version_order(F.col(file_col))).alias(file_col))
 
 
+def latest_export_name(tickets: DataFrame, file_col: str = "export_file") -> str | None:
+    """The newest export file name, resolved once (one string to the driver)."""
+    row = latest_export_file(tickets, file_col).first()
+    return row[0] if row else None
+
+
 def latest_snapshot(tickets: DataFrame, file_col: str = "export_file") -> DataFrame:
     """Every row of the newest export, unchanged; repeated rows stay repeated.
 
-    The newest file name is a one-row scalar subquery, so the filter runs
-    inside the scan stage of the big table and no join or shuffle of ticket
-    rows is needed.  When the table is stored partitioned by export file, the
-    same filter prunes every older partition.
+    The newest file name is resolved first (a narrow scan of one column and a
+    partial aggregate) and then applied as a literal filter.  A literal, unlike
+    a scalar subquery, is pushed into the Parquet reader -- row groups of
+    other exports are skipped by their statistics, and a table partitioned by
+    export file is pruned to one partition -- and every branch of a plan that
+    reads the ledger reuses it instead of re-running the subquery.
     """
-    newest = latest_export_file(tickets, file_col)
-    return tickets.where(F.col(file_col) == newest.scalar())
+    newest = latest_export_name(tickets, file_col)
+    return tickets.where(F.col(file_col) == F.lit(newest))
 
 
 def export_versions(tickets: DataFrame, file_col: str = "export_file") -> DataFrame:
