@@ -203,3 +203,342 @@ SELECT ticket_id, agent, checkin_ts, category FROM scans s WHERE NOT EXISTS (
 LATE_CORRECTIONS_SQL = """SELECT a.seq, a.received_at, CAST(count(*) AS BIGINT) AS overtaken_by
 FROM count_corrections a JOIN count_corrections b ON b.seq > a.seq AND b.received_at < a.received_at
 GROUP BY 1, 2"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + "".join(ctes)
+
+
+_LEDGER = _with(LEDGER_CTE)
+_SCANS = _with(LEDGER_CTE, SHIFTS_CTE)
+
+_ITEM_LABELS = [(label, col) for label, col in ITEMS]
+
+
+def _exact_item_counts() -> str:
+    return ", ".join(f"CAST(count_if(category = '{label}') AS BIGINT) AS {col}" for label, col in _ITEM_LABELS)
+
+
+def _bucket(ts: str, width: int) -> str:
+    return (
+        f"(date_trunc('day', {ts}) + to_minutes(CAST(floor((hour({ts}) * 60 + minute({ts})) / {width}) * {width} AS BIGINT)))"
+    )
+
+
+LATEST_TICKET_SNAPSHOT_SQL = f"WITH {LATEST_TICKETS_CTE} SELECT * FROM latest"
+
+LEDGER_REPORT_SQL = f"""{_LEDGER}
+SELECT ticket_id, status, first_name, last_name, ticket_name, category, checkin_ts, agent FROM ledger
+WHERE status IN ('Checked In', 'Refunded')"""
+
+ARRIVALS_BY_BUCKET_SQL = f"""{_LEDGER}
+SELECT {_bucket('checkin_ts', 30)} AS bucket_start, category AS group_value, count(*) AS arrivals
+FROM ledger WHERE checkin_ts IS NOT NULL GROUP BY 1, 2"""
+
+_MATRIX = """SELECT date_trunc('minute', checkin_ts) AS minute,
+  strftime(date_trunc('minute', checkin_ts), '%Y-%m-%d %I:%M %p') AS minute_label, agent, {counts}
+FROM {source} WHERE checkin_ts IS NOT NULL {extra} GROUP BY 1, 2, 3"""
+
+CHECKIN_MATRIX_SQL = f"{_LEDGER}\n" + _MATRIX.format(
+    counts=_exact_item_counts(), source="ledger", extra="AND status = 'Checked In'"
+)
+ATTRIBUTED_MATRIX_SQL = f"{_SCANS}\n" + _MATRIX.format(counts=_exact_item_counts(), source="scans", extra="")
+
+EXPORT_SLICE_SQL = f"""WITH {LATEST_TICKETS_CTE}
+SELECT ticket_id, ticket_name, status, checkin_text, agent FROM latest
+WHERE ticket_name IN ('Weekend Pass', 'Saturday Only Pass') AND status IN ('Checked In')
+  AND CAST(try_strptime({_collapse('checkin_text')}, '%b %d, %Y %I:%M %p') AS DATE)
+      BETWEEN DATE '2026-06-19' AND DATE '2026-06-20'"""
+
+FACET_VALUES_SQL = f"""{_LEDGER}
+SELECT DISTINCT facet, value FROM (
+  SELECT 'category' AS facet, category AS value FROM ledger
+  UNION ALL SELECT 'ticket_name', ticket_name FROM ledger
+  UNION ALL SELECT 'agent', agent FROM ledger
+  UNION ALL SELECT 'status', status FROM ledger
+  UNION ALL SELECT 'bag', {_bag_key('bag_number')} FROM bag_prepack
+) WHERE value IS NOT NULL"""
+
+LEDGER_KPIS_SQL = f"""{_LEDGER}
+SELECT CAST(count(*) AS BIGINT) AS total,
+  CAST(count_if(coalesce(status = 'Checked In', false)) AS BIGINT) AS in_status,
+  CAST(count_if(coalesce(status = 'Checked In' AND agent = 'Box Office Kiosk', false)) AS BIGINT) AS filtered
+FROM ledger"""
+
+ATTRIBUTION_COVERAGE_SQL = f"""{_SCANS}
+SELECT CAST(count_if(agent IN (SELECT name FROM roster)) AS BIGINT) AS attributed,
+  CAST(count_if(agent NOT IN (SELECT name FROM roster WHERE name IS NOT NULL)) AS BIGINT) AS unmatched
+FROM ledger"""
+
+_SUMMARY_ITEMS = " + ".join(f"CAST({c} AS DECIMAL(38,2))" for c in _ITEM_COLS)
+
+ACCOUNTED_TOTALS_SQL = f"""WITH summary AS ({SCAN_SUMMARY_SQL}),
+n AS ({_SCANS} SELECT count(*) AS n FROM scans)
+SELECT CAST(sum({_SUMMARY_ITEMS}) AS DECIMAL(38,2)) AS grand_total,
+  CAST(trunc(sum({_SUMMARY_ITEMS})) AS BIGINT) AS grand_total_shown,
+  CAST((SELECT n FROM n) - sum({_SUMMARY_ITEMS}) AS DECIMAL(38,2)) AS unidentified
+FROM summary"""
+
+ITEMIZED_BREAKDOWN_SQL = f"""WITH summary AS ({SCAN_SUMMARY_SQL}),
+sums AS (SELECT {", ".join(f"sum({c}) AS {c}" for c in _ITEM_COLS)} FROM summary),
+long AS ({" UNION ALL ".join(f"SELECT '{label}' AS item, CAST({col} AS DECIMAL(38,2)) AS total FROM sums" for label, col in _ITEM_LABELS)})
+SELECT item, CAST(trunc(total) AS BIGINT) AS total FROM long WHERE total > 0"""
+
+DISCREPANCY_SERIES_SQL = f"""WITH audit AS ({BAG_AUDIT_SQL})
+{" UNION ALL ".join(f"SELECT bag, '{c}' AS item, {c} AS value FROM audit" for c in _AUDIT_ITEMS)}"""
+
+CUMULATIVE_SCANS_SQL = f"""{_LEDGER}
+SELECT row_number() OVER (ORDER BY checkin_ts, ticket_id) AS running, ticket_id, checkin_ts, category
+FROM ledger WHERE checkin_ts IS NOT NULL"""
+
+REFUNDED_BUT_SCANNED_SQL = f"""{_LEDGER}
+SELECT DISTINCT ticket_id, ticket_name, agent, checkin_ts, refunded_by, price FROM ledger
+WHERE lower({_strip('status')}) = 'refunded' AND checkin_text IS NOT NULL"""
+
+UNKNOWN_TICKET_NAMES_SQL = f"""{_LEDGER}
+SELECT ticket_name, CAST(count(*) AS BIGINT) AS tickets, CAST(count_if(coalesce(status = 'Checked In', false)) AS BIGINT) AS checked_in
+FROM ledger WHERE category = 'Unknown' GROUP BY 1"""
+
+BAD_PRICE_ROWS_SQL = f"""{_LEDGER}
+SELECT ticket_id, price_text, payment_source FROM ledger WHERE price_text IS NOT NULL AND price IS NULL"""
+
+_ALL_SHIFTS_CTE = f"""all_shifts AS (
+  SELECT * FROM (
+    SELECT sheet_row, lower({_strip('name')}) AS name_key,
+      {_bound('start_date', 'shift_start')} AS start_ts, {_bound('end_date', 'shift_end')} AS end_ts
+    FROM bag_prepack WHERE name IS NOT NULL AND {_strip('name')} <> '')
+  WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL
+)"""
+
+OVERLAPPING_SHIFTS_SQL = f"""WITH {_ALL_SHIFTS_CTE}
+SELECT a.name_key, a.sheet_row AS sheet_row_a, b.sheet_row AS sheet_row_b,
+  greatest(a.start_ts, b.start_ts) AS overlap_start, least(a.end_ts, b.end_ts) AS overlap_end
+FROM all_shifts a JOIN all_shifts b ON a.name_key = b.name_key AND a.sheet_row < b.sheet_row
+WHERE a.end_ts >= a.start_ts AND b.end_ts >= b.start_ts AND a.start_ts <= b.end_ts AND b.start_ts <= a.end_ts"""
+
+MULTI_SHIFT_SCANS_SQL = f"""{_SCANS}
+SELECT ticket_id, agent, checkin_ts, CAST(count(*) AS BIGINT) AS shifts FROM matches
+GROUP BY rid, ticket_id, agent, checkin_ts HAVING count(*) >= 2"""
+
+GATE_SHORTAGES_SQL = f"""WITH audit AS ({BAG_AUDIT_SQL}),
+gates AS (SELECT {_bag_key('bag_number')} AS bag, arg_min(gate, sheet_row) AS gate FROM bag_prepack
+          WHERE {_bag_key('bag_number')} IS NOT NULL GROUP BY 1)
+SELECT g.gate, CAST(count(*) AS BIGINT) AS bags, CAST(count_if(total_discrepancy < 0) AS BIGINT) AS short_bags,
+  CAST(sum(total_discrepancy) AS BIGINT) AS net,
+  CAST(coalesce(sum(CASE WHEN total_discrepancy < 0 THEN total_discrepancy END), 0) AS BIGINT) AS shortage
+FROM audit a LEFT JOIN gates g ON a.bag = g.bag GROUP BY g.gate"""
+
+CASH_BY_AGENT_DAY_SQL = f"""{_LEDGER}
+SELECT agent_key, CAST(checkin_ts AS DATE) AS checkin_date, CAST(count(*) AS BIGINT) AS tickets,
+  CAST(count_if(coalesce(payment_source = 'Cash payment', false)) AS BIGINT) AS cash_tickets, CAST(sum(cash) AS DECIMAL(28,2)) AS cash_total
+FROM ledger WHERE status = 'Checked In' AND checkin_ts IS NOT NULL GROUP BY 1, 2"""
+
+AGENT_HOURLY_SCAN_RATES_SQL = f"""{_LEDGER},
+per_hour AS (SELECT agent_key, date_trunc('hour', checkin_ts) AS hour, count(*) AS n FROM ledger
+             WHERE checkin_ts IS NOT NULL AND agent <> 'Not Checked In' GROUP BY 1, 2)
+SELECT agent_key, CAST(sum(n) AS BIGINT) AS scans, CAST(count(*) AS BIGINT) AS active_hours,
+  CAST(max(n) AS BIGINT) AS peak_scans, min(hour) FILTER (WHERE n = peak) AS peak_hour
+FROM (SELECT *, max(n) OVER (PARTITION BY agent_key) AS peak FROM per_hour) GROUP BY 1"""
+
+UNMATCHED_AGENTS_SQL = f"""{_LEDGER},
+near AS (SELECT lower({_strip('name')}) AS k, min(name) AS near_name FROM bag_prepack WHERE name IS NOT NULL GROUP BY 1)
+SELECT agent, CAST(count(*) AS BIGINT) AS scans, any_value(near_name) AS near_name
+FROM ledger l LEFT JOIN near ON l.agent_key = near.k
+WHERE agent <> 'Not Checked In' AND agent NOT IN (SELECT name FROM bag_prepack WHERE name IS NOT NULL)
+GROUP BY agent"""
+
+CHECKINS_BY_WEEKDAY_SQL = f"""{_LEDGER}
+SELECT checkin_day, category, CAST(count(*) AS BIGINT) AS checkins FROM ledger
+WHERE status = 'Checked In' AND checkin_day IS NOT NULL GROUP BY 1, 2"""
+
+GATE_ARRIVALS_BY_BUCKET_SQL = f"""{_SCANS}
+SELECT shift_gate AS gate, date_trunc('hour', checkin_ts) AS bucket_start, CAST(count(*) AS BIGINT) AS scans
+FROM matches GROUP BY 1, 2"""
+
+OFF_SHIFT_RATE_BY_AGENT_SQL = f"""WITH off AS ({OFF_SHIFT_SCANS_SQL}),
+off_n AS (SELECT agent, count(*) AS n FROM off GROUP BY 1),
+all_n AS ({_SCANS} SELECT agent, count(*) AS n FROM scans GROUP BY 1)
+SELECT a.agent, CAST(a.n AS BIGINT) AS scans, CAST(coalesce(o.n, 0) AS BIGINT) AS off_shift,
+  CAST(coalesce(o.n, 0) AS DOUBLE) / a.n AS rate
+FROM all_n a LEFT JOIN off_n o ON a.agent = o.agent"""
+
+REVENUE_BY_CATEGORY_SQL = f"""{_LEDGER}
+SELECT category, payment_source, CAST(count(*) AS BIGINT) AS tickets, CAST(count(price) AS BIGINT) AS priced,
+  CAST(coalesce(sum(price), 0) AS DECIMAL(28,2)) AS revenue, CAST(coalesce(sum(cash), 0) AS DECIMAL(28,2)) AS cash
+FROM ledger GROUP BY 1, 2"""
+
+_STAMP = r"regexp_extract(export_file, '(\d{8}_\d{6})', 1)"
+
+EXPORT_FILE_INVENTORY_SQL = f"""WITH files AS (
+  SELECT export_file, min(received_at) AS received_at, CAST(count(*) AS BIGINT) AS rows,
+    CAST(count(DISTINCT ticket_id) AS BIGINT) AS tickets,
+    CAST(count(DISTINCT ticket_id) FILTER (WHERE status = 'Checked In') AS BIGINT) AS checked_in,
+    {_STAMP} AS stamp
+  FROM ticket_exports GROUP BY export_file)
+SELECT f.export_file, f.received_at, f.rows, f.tickets, f.checked_in,
+  EXISTS (SELECT 1 FROM files g WHERE g.stamp > f.stamp AND g.received_at < f.received_at) AS late
+FROM files f"""
+
+AGENT_NAME_VARIANTS_SQL = f"""{_LEDGER},
+names AS (
+  SELECT agent_key AS name_key, agent AS raw, 1 AS from_ledger FROM ledger WHERE agent <> 'Not Checked In'
+  UNION ALL SELECT lower({_strip('name')}), name, 0 FROM bag_prepack WHERE name IS NOT NULL)
+SELECT name_key, CAST(count(DISTINCT raw) AS BIGINT) AS spellings,
+  CAST(sum(from_ledger) AS BIGINT) AS ledger_rows, CAST(sum(1 - from_ledger) AS BIGINT) AS bag_rows
+FROM names GROUP BY 1 HAVING count(DISTINCT raw) >= 2"""
+
+KPIS_PER_EXPORT_SQL = """SELECT export_file, CAST(count(*) AS BIGINT) AS total,
+  CAST(count_if(coalesce(status = 'Checked In', false)) AS BIGINT) AS checked_in,
+  CAST(count_if(coalesce(status = 'Refunded', false)) AS BIGINT) AS refunded,
+  CAST(count_if(coalesce(agent, 'Not Checked In') = 'Box Office Kiosk') AS BIGINT) AS kiosk,
+  CAST(count_if(agent IS NULL) AS BIGINT) AS no_agent
+FROM ticket_exports GROUP BY 1"""
+
+DUPLICATE_EXPORT_ROWS_SQL = """SELECT export_file, ticket_id, CAST(count(*) AS BIGINT) AS copies
+FROM ticket_exports GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+_VERSIONS_CTE = f"""versions AS (
+  SELECT export_file, {_STAMP} AS stamp, strptime({_STAMP}, '%Y%m%d_%H%M%S') AS export_time,
+    row_number() OVER (ORDER BY {_STAMP}, export_file) AS rank
+  FROM (SELECT DISTINCT export_file FROM ticket_exports)),
+tv AS (SELECT DISTINCT t.*, v.rank, v.export_time FROM ticket_exports t JOIN versions v USING (export_file))"""
+
+_TRACKED = ("status", "ticket_name", "checkin_text", "agent", "price_text", "payment_source", "refunded_by", "refund_text")
+
+SNAPSHOT_CHANGES_SQL = f"""WITH {_VERSIONS_CTE},
+pairs AS (
+  SELECT v.export_file, p.export_file AS previous_file, v.rank FROM versions v JOIN versions p ON p.rank = v.rank - 1)
+SELECT pr.export_file, pr.previous_file, c.ticket_id, 'added' AS change
+FROM pairs pr JOIN tv c ON c.rank = pr.rank
+WHERE NOT EXISTS (SELECT 1 FROM tv o WHERE o.rank = pr.rank - 1 AND o.ticket_id = c.ticket_id)
+UNION ALL
+SELECT pr.export_file, pr.previous_file, o.ticket_id, 'removed'
+FROM pairs pr JOIN tv o ON o.rank = pr.rank - 1
+WHERE NOT EXISTS (SELECT 1 FROM tv c WHERE c.rank = pr.rank AND c.ticket_id = o.ticket_id)
+UNION ALL
+SELECT pr.export_file, pr.previous_file, c.ticket_id, 'changed'
+FROM pairs pr JOIN tv c ON c.rank = pr.rank JOIN tv o ON o.rank = pr.rank - 1 AND o.ticket_id = c.ticket_id
+WHERE {" OR ".join(f"c.{f} IS DISTINCT FROM o.{f}" for f in _TRACKED)}"""
+
+NEW_CHECKINS_PER_EXPORT_SQL = f"""WITH {_VERSIONS_CTE}
+SELECT c.export_file, c.ticket_id, c.agent, c.checkin_text,
+  try_strptime({_collapse('c.checkin_text')}, '%b %d, %Y %I:%M %p') AS checkin_ts
+FROM tv c WHERE c.checkin_text IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM tv p WHERE p.rank = c.rank - 1 AND p.ticket_id = c.ticket_id AND p.checkin_text IS NOT NULL)"""
+
+TICKET_STATUS_HISTORY_SQL = f"""WITH {_VERSIONS_CTE},
+marked AS (
+  SELECT ticket_id, status, rank, export_time,
+    CASE WHEN lag(rank) OVER w IS NULL OR lag(rank) OVER w <> rank - 1
+           OR lag(status) OVER w IS DISTINCT FROM status THEN 1 ELSE 0 END AS start
+  FROM tv WINDOW w AS (PARTITION BY ticket_id ORDER BY rank)),
+grouped AS (SELECT *, sum(start) OVER (PARTITION BY ticket_id ORDER BY rank) AS grp FROM marked),
+intervals AS (SELECT ticket_id, any_value(status) AS status, min(export_time) AS valid_from, max(rank) AS last
+              FROM grouped GROUP BY ticket_id, grp)
+SELECT i.ticket_id, i.status, i.valid_from, v.export_time AS valid_to
+FROM intervals i LEFT JOIN versions v ON v.rank = i.last + 1"""
+
+BAG_LABELS_SQL = f"""SELECT bag, bag || ' ' || coalesce(name, 'nan') || ': ' || coalesce(shift_start, 'nan') || ' ' ||
+  coalesce(start_date, 'nan') || ' - ' || coalesce(shift_end, 'nan') || ' ' || coalesce(end_date, 'nan') AS label
+FROM (SELECT {_bag_key('bag_number')} AS bag, arg_min(name, sheet_row) AS name, arg_min(shift_start, sheet_row) AS shift_start,
+  arg_min(start_date, sheet_row) AS start_date, arg_min(shift_end, sheet_row) AS shift_end,
+  arg_min(end_date, sheet_row) AS end_date, min(sheet_row) AS first_row
+  FROM bag_prepack WHERE {_bag_key('bag_number')} IS NOT NULL GROUP BY 1)"""
+
+_SHEETS = {
+    "bag_prepack": _ITEM_COLS,
+    "bag_counts": _ITEM_COLS,
+    "bag_extras": _ITEM_COLS,
+    "bag_adjustments": [c for c in _ITEM_COLS if c != "meals"],
+}
+
+
+def _anomalies(table: str, col: str) -> str:
+    num = f"try_cast({_strip(col)} AS DECIMAL(38,10))"
+    blank = f"({col} IS NULL OR {_strip(col)} = '')"
+    return (
+        f"SELECT '{table}' AS sheet, '{col}' AS item, CAST(count_if({blank}) AS BIGINT) AS blank, "
+        f"CAST(count_if(NOT {blank} AND {num} IS NULL) AS BIGINT) AS non_numeric, "
+        f"CAST(count_if({num} IS NOT NULL AND {num} <> trunc({num})) AS BIGINT) AS fractional, "
+        f"CAST(count_if({num} < 0) AS BIGINT) AS negative FROM {table}"
+    )
+
+
+SHEET_CELL_ANOMALIES_SQL = " UNION ALL ".join(_anomalies(t, c) for t, cols in _SHEETS.items() for c in cols)
+
+
+def _conflicts(table: str, cols: list[str]) -> str:
+    cells = ", ".join(_cell_int(c) for c in cols)
+    return f"""SELECT '{table}' AS sheet, bag, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT raw) AS BIGINT) AS raw_forms, count(DISTINCT cells) > 1 AS conflicting
+FROM (SELECT {_bag_key('bag_number')} AS bag, bag_number AS raw, row({cells}) AS cells FROM {table})
+GROUP BY bag HAVING count(*) >= 2 OR bool_or(raw IS DISTINCT FROM bag) OR bag IS NULL"""
+
+
+BAG_KEY_CONFLICTS_SQL = " UNION ALL ".join(_conflicts(t, c) for t, c in _SHEETS.items())
+
+_CLOCK = "try_strptime({c}, '%H:%M')"
+
+
+def _clock_minutes(cell: str, default: int) -> str:
+    t = f"try_strptime({_strip(cell)}, '%H:%M')"
+    return f"coalesce(hour({t}) * 60 + minute({t}), {default})"
+
+
+def _shift_date(cell: str) -> str:
+    text = _collapse(cell)
+    return "coalesce(" + ", ".join(f"CAST(try_strptime({text}, '{d}') AS DATE)" for d in _DATE_FMTS) + ")"
+
+
+ALLOCATION_EXPORT_SQL = f"""{_LEDGER},
+win AS (
+  SELECT *, CASE WHEN e < s THEN e + INTERVAL 1 DAY ELSE e END AS end_ts, s AS start_ts FROM (
+    SELECT sheet_row, bag_number, gate, name, day, shift_start, shift_end, lower({_strip('name')}) AS name_key,
+      CAST({_shift_date('start_date')} AS TIMESTAMP) + to_minutes({_clock_minutes('shift_start', 0)}) AS s,
+      CAST({_shift_date('start_date')} AS TIMESTAMP) + to_minutes({_clock_minutes('shift_end', 23 * 60 + 59)}) AS e
+    FROM bag_prepack)),
+hits AS (
+  SELECT w.sheet_row, l.ticket_name FROM win w JOIN ledger l
+    ON l.agent_key = w.name_key AND l.checkin_ts BETWEEN w.start_ts AND w.end_ts
+  WHERE l.status = 'Checked In' AND l.checkin_ts IS NOT NULL),
+counts AS (
+  SELECT sheet_row, {", ".join(f"count_if(contains(lower({_strip('ticket_name')}), '{label.lower()}')) AS {col}" for label, col in _ITEM_LABELS)}
+  FROM hits GROUP BY 1)
+SELECT coalesce(w.bag_number, 'N/A') AS bag, coalesce(w.gate, 'N/A') AS gate, coalesce(w.name, 'N/A') AS staff,
+  coalesce(w.shift_start, 'nan') || ' - ' || coalesce(w.shift_end, 'nan') AS shift_window, coalesce(w.day, 'N/A') AS day,
+  {", ".join(f"CAST(coalesce(c.{col}, 0) AS BIGINT) AS {col}" for _, col in _ITEM_LABELS)}
+FROM win w LEFT JOIN counts c ON w.sheet_row = c.sheet_row"""
+
+SCAN_GAP_QUANTILES_SQL = f"""{_LEDGER},
+rows_ AS (SELECT agent_key, checkin_ts FROM ledger WHERE checkin_ts IS NOT NULL AND agent <> 'Not Checked In'),
+gaps AS (
+  SELECT agent_key, date_diff('minute', lag(checkin_ts) OVER (PARTITION BY agent_key ORDER BY checkin_ts), checkin_ts) AS gap
+  FROM rows_),
+ranked AS (
+  SELECT agent_key, gap, row_number() OVER (PARTITION BY agent_key ORDER BY gap) AS r,
+    count(*) OVER (PARTITION BY agent_key) AS n
+  FROM gaps WHERE gap IS NOT NULL)
+SELECT agent_key, CAST(n + 1 AS BIGINT) AS scans, CAST(gap AS DOUBLE) AS median_gap
+FROM ranked WHERE r = CAST(ceil(n / 2.0) AS BIGINT)"""
+
+REFRESH_ON_SNAPSHOT_SQL = f"""WITH {LATEST_TICKETS_CTE}, v AS (SELECT DISTINCT export_file FROM latest),
+arrivals AS ({ARRIVALS_BY_BUCKET_SQL})
+SELECT (SELECT export_file FROM v) AS version, * FROM arrivals"""
+
+CORRECTION_DEDUPE_STREAM_SQL = """SELECT min(seq) AS first_seq, CAST(count(*) AS BIGINT) AS copies
+FROM count_corrections GROUP BY payload"""
+
+STREAMING_ARRIVALS_SQL = f"""WITH numbered AS (SELECT *, row_number() OVER () AS rid FROM ticket_exports),
+cat AS (
+  SELECT n.rid, arg_min(r.label, r.priority * 1000000 + r.rule_id) AS category
+  FROM numbered n JOIN category_rules r
+    ON list_bool_and(list_transform(r.needles, lambda x: contains(lower(n.ticket_name), x)))
+  GROUP BY n.rid),
+parsed AS (
+  SELECT n.ticket_id, {_STAMP} || '|' || n.export_file AS version,
+    try_strptime({_collapse('n.checkin_text')}, '%b %d, %Y %I:%M %p') AS checkin_ts, coalesce(c.category, 'Unknown') AS category
+  FROM numbered n LEFT JOIN cat c ON n.rid = c.rid),
+first AS (
+  SELECT ticket_id, arg_min(checkin_ts, version) AS checkin_ts, arg_min(category, version) AS category
+  FROM parsed WHERE checkin_ts IS NOT NULL GROUP BY 1)
+SELECT {_bucket('checkin_ts', 30)} AS bucket_start, category, CAST(count(*) AS BIGINT) AS arrivals FROM first GROUP BY 1, 2"""
