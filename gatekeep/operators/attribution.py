@@ -159,9 +159,23 @@ def scan_summary(scans: DataFrame, shifts: DataFrame, cfg: AuditConfig = DEFAULT
     """Per valid shift: bag, holder, bounds and matched scans per item (cash as
     a sum); then one catch-all row per agent for scans outside every shift,
     whose cash is 0.  Rows come in bag-number order (ties by name), catch-all
-    rows last."""
+    rows last.
+
+    One pass over the scans: a left outer join to the shift days keeps each
+    (scan, shift) match and gives unmatched scans (null times included) one
+    row with no shift, and a single aggregate keyed by the shift -- or, for
+    unmatched rows, by the agent -- produces both kinds of row.
+    """
     cols = cfg.item_columns
-    per_shift = shift_matches(scans, shifts).groupBy("shift_id").agg(*_item_counts(cfg))
+    s = _with_join_keys(scans)
+    days = _shift_days(shifts)
+    joined = s.join(days, _match_condition(s, days), "left")
+    off = F.col("shift_id").isNull()
+    per_key = joined.groupBy(
+        F.when(off, F.lit(None)).otherwise(F.col("shift_id")).alias("shift_id"),
+        F.when(off, F.col("agent")).alias("off_agent"),
+    ).agg(*_item_counts(cfg))
+    per_shift = per_key.where(F.col("shift_id").isNotNull()).drop("off_agent")
     shift_rows = shifts.select("shift_id", "bag_text", "name", "bounds").join(per_shift, "shift_id", "left")
     shift_rows = shift_rows.select(
         F.col("bag_text").alias("bag"),
@@ -173,10 +187,9 @@ def scan_summary(scans: DataFrame, shifts: DataFrame, cfg: AuditConfig = DEFAULT
         ],
         F.lit(0).alias("_section"),
     )
-    off = off_shift_scans(scans, shifts).groupBy("agent").agg(*_item_counts(cfg))
-    off_rows = off.select(
-        F.concat(F.lit(OFF_SHIFT_PREFIX), F.col("agent")).alias("bag"),
-        F.col("agent").alias("name"),
+    off_rows = per_key.where(F.col("shift_id").isNull()).select(
+        F.concat(F.lit(OFF_SHIFT_PREFIX), F.col("off_agent")).alias("bag"),
+        F.col("off_agent").alias("name"),
         F.lit(OFF_SHIFT_BOUNDS).alias("bounds"),
         *[
             (F.lit(0).cast("decimal(18,2)") if c == CASH_COLUMN else F.col(c).cast("bigint")).alias(c)

@@ -117,9 +117,15 @@ def cumulative_scans(ledger: DataFrame) -> DataFrame:
     one row per partition and is broadcast.  Both branches read the same
     shuffle output (exchange reuse), so positions and counts agree.
     """
-    timed = ledger.where(F.col("checkin_ts").isNotNull()).select("ticket_id", "checkin_ts", "category")
+    timed = (
+        ledger.where(F.col("checkin_ts").isNotNull())
+        .select("ticket_id", "checkin_ts", "category")
+        # Repeated rows share (checkin_ts, ticket_id); a per-row tiebreaker
+        # lets the range partitioner split even a huge group of copies.
+        .withColumn("_tie", F.monotonically_increasing_id())
+    )
     ordered = (
-        timed.orderBy(F.col("checkin_ts").asc(), F.col("ticket_id").asc_nulls_last())
+        timed.orderBy(F.col("checkin_ts").asc(), F.col("ticket_id").asc_nulls_last(), F.col("_tie").asc())
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
     )

@@ -89,25 +89,19 @@ def off_shift_rate_by_agent(scans: DataFrame, shifts: DataFrame) -> DataFrame:
 def multi_shift_scans(scans: DataFrame, shifts: DataFrame) -> DataFrame:
     """Scan rows matching two or more shifts; repeated rows stay.
 
-    Exact copies share (ticket_id, checkin_ts, agent), so matches are grouped
-    on that key: distinct shifts give the shift count, and matches divided by
-    shifts gives the number of copies, which are re-emitted.  No row
-    identifier is needed, so the result is deterministic under retries.
+    Each scan row gets its own id before the join, so matches are grouped
+    per row (a group is at most the shifts of one scan) and repeated rows
+    come out as themselves -- no group of copies is gathered or re-emitted
+    by one task, however many copies there are.
     """
-    grouped = (
-        shift_matches(scans, shifts)
-        .groupBy("ticket_id", "agent", "checkin_ts")
-        .agg(F.count("*").alias("_m"), F.count_distinct("shift_id").alias("shifts"))
+    tagged = scans.withColumn("_row", F.monotonically_increasing_id())
+    return (
+        shift_matches(tagged, shifts)
+        .groupBy("_row", "ticket_id", "agent", "checkin_ts")
+        .agg(F.count_distinct("shift_id").alias("shifts"))
         .where(F.col("shifts") >= 2)
+        .drop("_row")
     )
-    copies = (F.col("_m") / F.col("shifts")).cast("int")
-    return grouped.select(
-        "ticket_id",
-        "agent",
-        "checkin_ts",
-        "shifts",
-        F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy"),
-    ).drop("_copy")
 
 
 def overlapping_shifts(shifts: DataFrame) -> DataFrame:

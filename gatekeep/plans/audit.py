@@ -56,16 +56,25 @@ def attribution_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accounted_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grand total of the scan summary's item cells, and unexplained scans."""
+    """Grand total of the scan summary's item cells, and unexplained scans.
+
+    Both totals come from one aggregate over a union of the summary cells
+    and the scan rows, so no join of the two one-row results is needed.
+    """
     _, _, _, scans, shifts = _scan_inputs(spark, tables_dir)
     summary = attr.scan_summary(scans, shifts)
     cells = None
     for c in DEFAULT.item_columns:
         term = F.col(c).cast("decimal(38,2)")
         cells = term if cells is None else cells + term
-    grand = summary.agg(F.coalesce(F.sum(cells), F.lit(0)).cast("decimal(38,2)").alias("grand_total"))
-    n = scans.agg(F.count("*").alias("n"))
-    return grand.join(n, how="cross").select(
+    parts = summary.select(cells.alias("g"), F.lit(0).alias("n")).unionByName(
+        scans.select(F.lit(0).cast("decimal(38,2)").alias("g"), F.lit(1).alias("n"))
+    )
+    totals = parts.agg(
+        F.coalesce(F.sum("g"), F.lit(0)).cast("decimal(38,2)").alias("grand_total"),
+        F.sum("n").alias("n"),
+    )
+    return totals.select(
         "grand_total",
         F.col("grand_total").cast("bigint").alias("grand_total_shown"),
         (F.col("n").cast("decimal(38,2)") - F.col("grand_total")).cast("decimal(38,2)").alias("unidentified"),
