@@ -1,4 +1,10 @@
-"""Text normalisation rules."""
+"""Text normalisation rules.
+
+Each rule exists twice: ``*_sql(expr)`` returns Spark SQL text, so rules
+compose into one expression string, and the plain function returns that text
+as a Column.  Building a whole expression as text costs one call into the
+JVM, where chaining Column methods costs one call per operator.
+"""
 
 from __future__ import annotations
 
@@ -22,24 +28,58 @@ WHITE_SPACE = "".join(
 _OTHER_WS = WHITE_SPACE.replace(" ", "")
 
 
-def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (no regex: btrim over
-    the fixed character set)."""
-    return F.btrim(c, F.lit(WHITE_SPACE))
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly (\\uXXXX escapes
+    for anything outside printable ASCII, quotes and backslashes escaped)."""
+    out = []
+    for ch in text:
+        if ch in ("'", "\\") or not (0x20 <= ord(ch) < 0x7F):
+            out.append(f"\\u{ord(ch):04X}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+_WS_LIT = sql_literal(WHITE_SPACE)
+_OTHER_LIT = sql_literal(_OTHER_WS)
+_SPACES_LIT = sql_literal(" " * len(_OTHER_WS))
+
+
+def strip_sql(e: str) -> str:
+    return f"btrim({e}, {_WS_LIT})"
+
+
+def collapse_sql(e: str) -> str:
+    spaced = f"translate({strip_sql(e)}, {_OTHER_LIT}, {_SPACES_LIT})"
+    # Most cells have no doubled space; the regex runs only for those that do.
+    return f"(CASE WHEN instr({spaced}, '  ') > 0 THEN regexp_replace({spaced}, '  +', ' ') ELSE {spaced} END)"
+
+
+def name_key_sql(e: str) -> str:
+    return f"lower({strip_sql(e)})"
+
+
+def null_tokens_sql(e: str, tokens: tuple[str, ...] = NULL_TOKENS) -> str:
+    listed = ", ".join(sql_literal(t) for t in ("", *tokens))
+    return f"(CASE WHEN {e} IN ({listed}) THEN CAST(NULL AS STRING) ELSE {e} END)"
+
+
+def strip_ws(e: str) -> Column:
+    """Remove leading and trailing Unicode white space (btrim over the fixed
+    character set, no regex)."""
+    return F.expr(strip_sql(e))
 
 
-def collapse_ws(c: Column) -> Column:
+def collapse_ws(e: str) -> Column:
     """Strip, then turn every inner white-space run into one space."""
-    spaced = F.translate(strip_ws(c), _OTHER_WS, " " * len(_OTHER_WS))
-    # Most cells have no doubled space; skip the regex for them.
-    return F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
+    return F.expr(collapse_sql(e))
 
 
-def name_key(c: Column) -> Column:
+def name_key(e: str) -> Column:
     """Case- and padding-blind key of a person's name."""
-    return F.lower(strip_ws(c))
+    return F.expr(name_key_sql(e))
 
 
-def null_tokens(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+def null_tokens(e: str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Null for an empty cell or a placeholder token such as 'N/A'."""
-    return F.when((c == "") | c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
+    return F.expr(null_tokens_sql(e, tokens))

@@ -22,7 +22,7 @@ from gatekeep.config import (
     RESERVE_HOLDER,
     AuditConfig,
 )
-from gatekeep.functions import bag_key, bag_sort_key, name_key, parse_shift_bound, strip_ws
+from gatekeep.functions import bag_key, bag_sort_key, name_key, sql_literal, strip_sql, strip_ws, with_shift_bound
 
 
 def active_roster(prepack: DataFrame, ledger: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -63,8 +63,6 @@ def shift_windows(roster: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
     '<start_date> <shift_start> - <end_date> <shift_end>' label.  An inverted
     window stays and matches nothing.
     """
-    start = parse_shift_bound(F.col("start_date"), F.col("shift_start"), cfg.shift_date_formats, cfg.shift_time_formats)
-    end = parse_shift_bound(F.col("end_date"), F.col("shift_end"), cfg.shift_date_formats, cfg.shift_time_formats)
     bounds = F.concat_ws(
         " ",
         F.coalesce(F.col("start_date"), F.lit("nan")),
@@ -73,19 +71,19 @@ def shift_windows(roster: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
         F.coalesce(F.col("end_date"), F.lit("nan")),
         F.coalesce(F.col("shift_end"), F.lit("nan")),
     )
+    timed = with_shift_bound(roster, "start_ts", "start_date", "shift_start", cfg.shift_date_formats, cfg.shift_time_formats)
+    timed = with_shift_bound(timed, "end_ts", "end_date", "shift_end", cfg.shift_date_formats, cfg.shift_time_formats)
     return (
-        roster.withColumn("start_ts", start)
-        .withColumn("end_ts", end)
-        .where(
+        timed.where(
             F.col("name").isNotNull()
-            & (strip_ws(F.col("name")) != "")
+            & (strip_ws("name") != "")
             & F.col("start_ts").isNotNull()
             & F.col("end_ts").isNotNull()
         )
         .withColumn("shift_id", F.col("sheet_row"))
-        .withColumn("bag", bag_key(F.col("bag_number")))
-        .withColumn("bag_text", strip_ws(F.col("bag_number")))
-        .withColumn("name_key", name_key(F.col("name")))
+        .withColumn("bag", bag_key("bag_number"))
+        .withColumn("bag_text", strip_ws("bag_number"))
+        .withColumn("name_key", name_key("name"))
         .withColumn("bounds", bounds)
     )
 
@@ -145,13 +143,13 @@ def off_shift_scans(scans: DataFrame, shifts: DataFrame, by: tuple[str, ...] = (
 def _item_counts(cfg: AuditConfig, category_col: str = "category", cash_col: str = "cash"):
     """Aggregate expressions: per item, rows whose trimmed category equals the
     label ignoring case; the cash item sums cash instead."""
-    cat = F.lower(strip_ws(F.col(category_col)))
+    cat = f"lower({strip_sql(category_col)})"
     out = []
     for label, col in cfg.items:
         if col == CASH_COLUMN:
-            out.append(F.sum(F.col(cash_col)).alias(col))
+            out.append(F.expr(f"sum({cash_col})").alias(col))
         else:
-            out.append(F.count_if(cat == label.lower()).alias(col))
+            out.append(F.expr(f"count_if({cat} = {sql_literal(label.lower())})").alias(col))
     return out
 
 
@@ -201,7 +199,7 @@ def scan_summary(scans: DataFrame, shifts: DataFrame, cfg: AuditConfig = DEFAULT
         shift_rows.unionByName(off_rows)
         .orderBy(
             "_section",
-            bag_sort_key(F.col("bag")).asc_nulls_last(),
+            bag_sort_key("bag").asc_nulls_last(),
             F.col("name").asc_nulls_last(),
             F.col("bag").asc_nulls_last(),
         )

@@ -54,16 +54,16 @@ def bag_discrepancies(
         ("p_", packed, ["bag"]),
         ("e_", extras, ["bag"]),
     ):
-        side = df.select(*keys, *[F.col(c).alias(f"{prefix}{c}") for c in items])
+        side = df.selectExpr(*keys, *[f"`{c}` AS `{prefix}{c}`" for c in items])
         aligned = aligned.join(side, keys, "left")
 
     def v(prefix, c):
-        return F.coalesce(F.col(f"{prefix}{c}"), F.lit(0).cast("bigint"))
+        return f"coalesce(`{prefix}{c}`, CAST(0 AS BIGINT))"
 
-    return aligned.select(
+    return aligned.selectExpr(
         *by,
         "bag",
-        *[(v("c_", c) + v("s_", c) + v("a_", c) - v("p_", c) - v("e_", c)).alias(c) for c in items],
+        *[f"{v('c_', c)} + {v('s_', c)} + {v('a_', c)} - {v('p_', c)} - {v('e_', c)} AS `{c}`" for c in items],
     )
 
 
@@ -71,10 +71,8 @@ def with_total(disc: DataFrame, items: list[str], cfg: AuditConfig = DEFAULT, by
     """Adds ``total_discrepancy`` (second column): the signed sum of all items
     except the exempt ones.  Surpluses cancel shortages."""
     counted_items = [c for c in items if c not in cfg.total_exempt]
-    total = F.lit(0).cast("bigint")
-    for c in counted_items:
-        total = total + F.col(c)
-    return disc.select(*by, "bag", total.alias("total_discrepancy"), *items)
+    total = " + ".join(["CAST(0 AS BIGINT)", *[f"`{c}`" for c in counted_items]])
+    return disc.selectExpr(*by, "bag", f"{total} AS total_discrepancy", *[f"`{c}`" for c in items])
 
 
 def rank_discrepancies(audit: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -82,7 +80,7 @@ def rank_discrepancies(audit: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return audit.orderBy(
         *by,
         F.col("total_discrepancy").desc(),
-        bag_sort_key(F.col("bag")).asc_nulls_last(),
+        bag_sort_key("bag").asc_nulls_last(),
         F.col("bag").asc(),
     )
 
@@ -113,7 +111,7 @@ def scan_side(
         return scanned_by_bag(scans, shifts, cfg), None
     roster, scans, shifts = audit_inputs(ledger, prepack, cfg, by)
     roster_bags = (
-        roster.select(*by, bag_key(F.col("bag_number")).alias("bag")).where(F.col("bag").isNotNull()).distinct()
+        roster.select(*by, bag_key("bag_number").alias("bag")).where(F.col("bag").isNotNull()).distinct()
     )
     return scanned_by_bag(scans, shifts, cfg, by), roster_bags
 

@@ -83,7 +83,7 @@ def new_checkins_per_export(tickets: DataFrame) -> DataFrame:
         "ticket_id",
         "agent",
         "checkin_text",
-        parse_checkin(F.col("checkin_text")).alias("checkin_ts"),
+        parse_checkin("checkin_text").alias("checkin_ts"),
     )
 
 

@@ -18,7 +18,7 @@ from gatekeep.config import (
     NOT_CHECKED_IN,
     UNKNOWN_CATEGORY,
 )
-from gatekeep.functions import name_key, parse_checkin, parse_price, weekday_name
+from gatekeep.functions import name_key_sql, parse_checkin_sql, price_sql, sql_literal, weekday_sql
 
 
 @dataclass(frozen=True)
@@ -50,23 +50,24 @@ def load_category_rules(rules: DataFrame, limit: int = MAX_CATEGORY_RULES) -> li
     ]
 
 
-def category_expr(name: Column, rules: list[CategoryRule], unknown: str = UNKNOWN_CATEGORY) -> Column:
-    """Label of the first rule (by priority) whose needles all occur in the
-    lower-cased name; ``unknown`` when none does or the name is null."""
-    lowered = F.lower(name)
-    expr = None
+def category_sql(name: str, rules: list[CategoryRule], unknown: str = UNKNOWN_CATEGORY) -> str:
+    """SQL text: label of the first rule (by priority) whose needles all occur
+    in the lower-cased name; ``unknown`` when none does or the name is null."""
+    if not rules:
+        return sql_literal(unknown)
+    branches = []
     for rule in rules:
-        cond = F.lit(True)
-        for needle in rule.needles:
-            cond = cond & lowered.contains(needle)
-        expr = F.when(cond, F.lit(rule.label)) if expr is None else expr.when(cond, F.lit(rule.label))
-    if expr is None:
-        return F.lit(unknown)
-    return F.coalesce(expr.otherwise(F.lit(unknown)), F.lit(unknown))
+        cond = " AND ".join(f"contains(lower({name}), {sql_literal(n)})" for n in rule.needles) or "TRUE"
+        branches.append(f"WHEN {cond} THEN {sql_literal(rule.label)}")
+    return f"coalesce(CASE {' '.join(branches)} ELSE {sql_literal(unknown)} END, {sql_literal(unknown)})"
+
+
+def category_expr(name: str, rules: list[CategoryRule], unknown: str = UNKNOWN_CATEGORY) -> Column:
+    return F.expr(category_sql(name, rules, unknown))
 
 
 def categorize(tickets: DataFrame, rules: list[CategoryRule], name_col: str = "ticket_name") -> DataFrame:
-    return tickets.withColumn("category", category_expr(F.col(name_col), rules))
+    return tickets.withColumn("category", category_expr(name_col, rules))
 
 
 # Columns of the ledger as reports see it.
@@ -90,21 +91,24 @@ LEDGER_COLUMNS = (
 def prepare_ledger(tickets: DataFrame, rules: list[CategoryRule]) -> DataFrame:
     """Ticket rows plus parsed check-in time, weekday, agent key, category,
     price and cash.  Keeps every input column (raw texts stay available for
-    reports that show them); one output row per input row."""
-    agent = F.coalesce(F.col("agent"), F.lit(NOT_CHECKED_IN))
-    checkin_ts = parse_checkin(F.col("checkin_text"))
-    price = parse_price(F.col("price_text"))
-    cash = F.when(
-        (F.col("payment_source") == CASH_PAYMENT) & price.isNotNull(), price
-    ).otherwise(F.lit(0).cast("decimal(18,2)"))
-    return (
-        tickets.withColumn("agent", agent)
-        .withColumn("agent_key", name_key(F.col("agent")))
-        .withColumn("checkin_ts", checkin_ts)
-        .withColumn("checkin_day", weekday_name(F.col("checkin_ts")))
-        .withColumn("category", category_expr(F.col("ticket_name"), rules))
-        .withColumn("price", price)
-        .withColumn("cash", cash.cast("decimal(18,2)"))
+    reports that show them); one output row per input row.  One projection,
+    so it fuses into the scan's code-generated stage."""
+    base = {
+        "agent": f"coalesce(agent, {sql_literal(NOT_CHECKED_IN)})",
+        "checkin_ts": parse_checkin_sql("checkin_text"),
+        "category": category_sql("ticket_name", rules),
+        "price": price_sql("price_text"),
+    }
+    # Two projections: parsed values first, then what derives from them, so
+    # no parse is repeated inside a later expression.
+    kept = [f"`{c}`" for c in tickets.columns if c not in base]
+    parsed = tickets.selectExpr(*kept, *[f"{e} AS {name}" for name, e in base.items()])
+    return parsed.selectExpr(
+        "*",
+        f"{name_key_sql('agent')} AS agent_key",
+        f"{weekday_sql('checkin_ts')} AS checkin_day",
+        f"CAST(CASE WHEN payment_source = {sql_literal(CASH_PAYMENT)} AND price IS NOT NULL "
+        f"THEN price ELSE 0 END AS DECIMAL(18,2)) AS cash",
     )
 
 

@@ -20,7 +20,7 @@ from gatekeep.config import (
     UNKNOWN_CATEGORY,
     AuditConfig,
 )
-from gatekeep.functions import bag_key, strip_ws
+from gatekeep.functions import bag_key, sql_literal, strip_ws
 
 # Columns shown by the ledger table, in display order.
 REPORT_COLUMNS = ("ticket_id", "status", "first_name", "last_name", "ticket_name", "category", "checkin_ts", "agent")
@@ -69,7 +69,7 @@ def arrivals_by_bucket(ledger: DataFrame, width_minutes: int = 30, by: str = "ca
 def item_matrix(rows: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
     """Rows per (minute, agent), one exact-category count column per item,
     newest minute first (by time, not by the 12-hour label), ties by agent."""
-    counts = [F.count_if(F.col("category") == label).alias(col) for label, col in cfg.items]
+    counts = [F.expr(f"count_if(category = {sql_literal(label)})").alias(col) for label, col in cfg.items]
     return (
         rows.where(F.col("checkin_ts").isNotNull())
         .groupBy(minute_of(F.col("checkin_ts")).alias("minute"), "agent")
@@ -88,7 +88,7 @@ def facet_values(ledger: DataFrame, prepack: DataFrame) -> DataFrame:
     """Sorted distinct filter choices per facet (exact text)."""
     facets = ("category", "ticket_name", "agent", "status")
     per_ledger = ledger.select(*facets).unpivot([], list(facets), "facet", "value")
-    bags = prepack.select(F.lit("bag").alias("facet"), bag_key(F.col("bag_number")).alias("value"))
+    bags = prepack.select(F.lit("bag").alias("facet"), bag_key("bag_number").alias("value"))
     return (
         per_ledger.unionByName(bags)
         .where(F.col("value").isNotNull())
@@ -250,7 +250,7 @@ def bad_price_rows(ledger: DataFrame) -> DataFrame:
 def refunded_but_scanned(ledger: DataFrame) -> DataFrame:
     """Refunded tickets that carry a check-in; exact copies once."""
     return (
-        ledger.where((F.lower(strip_ws(F.col("status"))) == "refunded") & F.col("checkin_text").isNotNull())
+        ledger.where((F.lower(strip_ws("status")) == "refunded") & F.col("checkin_text").isNotNull())
         .select("ticket_id", "ticket_name", "agent", "checkin_ts", "refunded_by", "price")
         .dropDuplicates(["ticket_id"])
     )
@@ -258,7 +258,7 @@ def refunded_but_scanned(ledger: DataFrame) -> DataFrame:
 
 def approx_distinct_attendees(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct (first, last) name pairs checked in per day, by HyperLogLog++."""
-    who = F.concat_ws("\u0000", F.lower(strip_ws(F.col("first_name"))), F.lower(strip_ws(F.col("last_name"))))
+    who = F.concat_ws("\u0000", F.lower(strip_ws("first_name")), F.lower(strip_ws("last_name")))
     return (
         ledger.where(
             (F.col("status") == CHECKED_IN)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatekeep.config import DEFAULT, AuditConfig
-from gatekeep.functions import bag_key, cell_int
+from gatekeep.functions import bag_key, bag_key_sql, cell_int_sql
 
 
 def item_columns_of(sheet: DataFrame, cfg: AuditConfig = DEFAULT) -> list[str]:
@@ -23,7 +23,7 @@ def item_columns_of(sheet: DataFrame, cfg: AuditConfig = DEFAULT) -> list[str]:
 
 def keyed_rows(sheet: DataFrame, key_col: str = "bag_number") -> DataFrame:
     """Sheet rows with the canonical ``bag`` key; rows without a key drop."""
-    return sheet.withColumn("bag", bag_key(F.col(key_col))).where(F.col("bag").isNotNull())
+    return sheet.withColumn("bag", bag_key(key_col)).where(F.col("bag").isNotNull())
 
 
 def sheet_by_bag(
@@ -39,14 +39,9 @@ def sheet_by_bag(
     one row per bag and map task crosses the shuffle.
     """
     present = set(sheet.columns)
-    cells = [
-        (cell_int(F.col(c)) if c in present else F.lit(0).cast("bigint")).alias(c) for c in items
-    ]
-    kept = [F.col(c).alias(c) for c in keep]
-    rows = keyed_rows(sheet, key_col).select("bag", "sheet_row", *kept, *cells)
-    payload = F.struct(*[F.col(c) for c in (*keep, *items)])
-    return (
-        rows.groupBy("bag")
-        .agg(F.min_by(payload, F.col("sheet_row")).alias("_first"))
-        .select("bag", *[F.col(f"_first.{c}").alias(c) for c in (*keep, *items)])
-    )
+    cells = [f"{cell_int_sql(f'`{c}`') if c in present else 'CAST(0 AS BIGINT)'} AS `{c}`" for c in items]
+    kept = [f"`{c}`" for c in keep]
+    rows = sheet.selectExpr(f"{bag_key_sql(f'`{key_col}`')} AS bag", "sheet_row", *kept, *cells).where("bag IS NOT NULL")
+    fields = ", ".join(f"`{c}`" for c in (*keep, *items))
+    first = rows.groupBy("bag").agg(F.expr(f"min_by(struct({fields}), sheet_row)").alias("_first"))
+    return first.selectExpr("bag", *[f"_first.`{c}` AS `{c}`" for c in (*keep, *items)])

@@ -23,7 +23,7 @@ def unmatched_agents(ledger: DataFrame, prepack: DataFrame) -> DataFrame:
     names = prepack.select(F.col("name").alias("agent")).where(F.col("agent").isNotNull()).distinct()
     near = (
         prepack.where(F.col("name").isNotNull())
-        .groupBy(name_key(F.col("name")).alias("agent_key"))
+        .groupBy(name_key("name").alias("agent_key"))
         .agg(F.min("name").alias("near_name"))
     )
     per_agent = (
@@ -47,7 +47,7 @@ def agent_name_variants(ledger: DataFrame, prepack: DataFrame) -> DataFrame:
     )
     bag_names = (
         prepack.where(F.col("name").isNotNull())
-        .groupBy(name_key(F.col("name")).alias("name_key"), F.col("name").alias("raw"))
+        .groupBy(name_key("name").alias("name_key"), F.col("name").alias("raw"))
         .agg(F.count("*").alias("bag_rows"))
         .withColumn("ledger_rows", F.lit(0).cast("bigint"))
     )

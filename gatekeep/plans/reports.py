@@ -129,7 +129,7 @@ def export_slice(
 ) -> DataFrame:
     """Chosen ticket names, statuses and check-in dates of the newest export."""
     tickets = latest_snapshot(tables(spark, tables_dir).ticket_exports)
-    day = F.to_date(parse_checkin(F.col("checkin_text")))
+    day = F.to_date(parse_checkin("checkin_text"))
     cond = (
         select_values(F.col("ticket_name"), ticket_names)
         & select_values(F.col("status"), statuses)

@@ -1,14 +1,13 @@
 import datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from gatekeep.functions import (
     bag_key,
     cell_int,
     clock_window,
     name_key,
     parse_checkin,
+    parse_checkin_sql,
     parse_price,
     parse_shift_bound,
     weekday_name,
@@ -17,7 +16,7 @@ from gatekeep.functions import (
 
 def one_col(spark, values, expr):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_checkin_times(spark):
@@ -37,7 +36,7 @@ def test_checkin_times(spark):
 
 
 def test_weekday(spark):
-    got = one_col(spark, ["Jun 19, 2026 9:05 AM", None], lambda c: weekday_name(parse_checkin(c)))
+    got = one_col(spark, ["Jun 19, 2026 9:05 AM", None], lambda c: weekday_name(parse_checkin_sql(c)))
     assert got == ["friday", None]
 
 
@@ -71,7 +70,7 @@ def test_shift_bounds_all_formats(spark):
         (None, "14:00"),
     ]
     df = spark.createDataFrame(rows, "d string, t string")
-    got = [r[0] for r in df.select(parse_shift_bound(F.col("d"), F.col("t"))).collect()]
+    got = [r[0] for r in df.select(parse_shift_bound("d", "t")).collect()]
     want = datetime.datetime(2026, 6, 19, 14, 0)
     assert got == [want, want, want, None, None]
 
@@ -84,7 +83,7 @@ def test_clock_window_overnight_and_defaults(spark):
         ("someday", "09:00", "12:00"),
     ]
     df = spark.createDataFrame(rows, "d string, s string, e string")
-    start, end = clock_window(F.col("d"), F.col("s"), F.col("e"))
+    start, end = clock_window("d", "s", "e")
     got = [(r[0], r[1]) for r in df.select(start, end).collect()]
     d = datetime.datetime
     assert got == [
