@@ -20,16 +20,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The event's tables in one folder, read lazily by name."""
+    """The event's tables in one folder, read lazily by name.  Each table is
+    opened once per instance (opening reads the Parquet footers)."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.dir = tables_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.dir, name)
+        return self.sheet(name)
 
     def sheet(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.dir, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.dir, name)
+        return self._opened[name]
