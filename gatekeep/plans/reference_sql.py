@@ -542,3 +542,72 @@ first AS (
   SELECT ticket_id, arg_min(checkin_ts, version) AS checkin_ts, arg_min(category, version) AS category
   FROM parsed WHERE checkin_ts IS NOT NULL GROUP BY 1)
 SELECT {_bucket('checkin_ts', 30)} AS bucket_start, category, CAST(count(*) AS BIGINT) AS arrivals FROM first GROUP BY 1, 2"""
+
+
+def _editable_labels(locked: tuple[str, ...], sheet_cols: list[str]) -> str:
+    labels = [lab for lab, col in ITEMS if col in sheet_cols and not any(x in lab.lower() for x in locked)]
+    return "[" + ", ".join(f"'{lab}'" for lab in labels) + "]"
+
+
+_LOCKED = ("first", "upgrades", "meals")
+_ALL_COLS = _ITEM_COLS
+_ADJ_COLS = [c for c in _ITEM_COLS if c != "meals"]
+
+VALIDATE_CORRECTIONS_SQL = f"""WITH c AS (
+  SELECT seq, payload, coalesce(json_valid(payload), false) AS valid FROM count_corrections),
+o AS (SELECT *, valid AND json_type(CASE WHEN valid THEN payload END) = 'OBJECT' AS is_obj FROM c),
+p AS (
+  SELECT seq, payload, is_obj,
+    CASE WHEN is_obj AND json_type(payload, '$.worksheet') IN ('UBIGINT', 'BIGINT') THEN
+      CASE CAST(json_extract(payload, '$.worksheet') AS BIGINT)
+        WHEN 41002773 THEN 'Counted' WHEN 90221554 THEN 'Extras' WHEN 67734019 THEN 'Auditor' END END AS destination,
+    CASE WHEN is_obj THEN {_bag_key("json_extract_string(payload, '$.bag_number')")} END AS bag,
+    CASE WHEN is_obj THEN list_filter(json_keys(payload), lambda k: starts_with(k, 'ticket_')) END AS tkeys
+  FROM o),
+keys AS (
+  SELECT DISTINCT 'Counted' AS destination, {_bag_key('bag_number')} AS bag FROM bag_counts
+  UNION SELECT DISTINCT 'Extras', {_bag_key('bag_number')} FROM bag_extras
+  UNION SELECT DISTINCT 'Auditor', {_bag_key('bag_number')} FROM bag_adjustments),
+checked AS (
+  SELECT p.*, k.bag IS NOT NULL AS known,
+    CASE p.destination WHEN 'Counted' THEN {_editable_labels(_LOCKED, _ALL_COLS)}
+      WHEN 'Extras' THEN {_editable_labels(_LOCKED, _ALL_COLS)} ELSE {_editable_labels((), _ADJ_COLS)} END AS editable,
+    CASE p.destination WHEN 'Counted' THEN 0 ELSE -100 END AS minimum
+  FROM p LEFT JOIN keys k ON p.destination = k.destination AND p.bag = k.bag)
+SELECT seq, destination, bag,
+  reason IS NULL AS ok, reason
+FROM (
+  SELECT seq, destination, bag,
+    CASE WHEN NOT is_obj THEN 'bad json'
+      WHEN destination IS NULL THEN 'unknown worksheet'
+      WHEN NOT known THEN 'unknown bag'
+      WHEN len(list_filter(tkeys, lambda k: NOT list_contains(editable, substr(k, 8)))) > 0 THEN 'item not editable'
+      WHEN len(list_filter(tkeys, lambda k: json_type(payload, '$."' || k || '"') NOT IN ('UBIGINT', 'BIGINT'))) > 0
+        THEN 'not an integer'
+      WHEN len(list_filter(tkeys, lambda k: CAST(json_extract(payload, '$."' || k || '"') AS BIGINT) < minimum)) > 0
+        THEN 'below minimum'
+    END AS reason
+  FROM checked)"""
+
+
+def _sheet_long(table: str, destination: str, cols: list[str]) -> str:
+    wide = _sheet(table, cols, cols)
+    parts = " UNION ALL ".join(f"SELECT '{destination}' AS destination, bag, '{c}' AS item, {c} AS value FROM w" for c in cols)
+    return f"(WITH w AS ({wide}) {parts})"
+
+
+_LABEL_TO_COL = "CASE " + " ".join(f"WHEN lab = '{lab}' THEN '{col}'" for lab, col in ITEMS) + " END"
+
+APPLY_CORRECTIONS_SQL = f"""WITH v AS ({VALIDATE_CORRECTIONS_SQL}),
+okc AS (SELECT c.seq, v.destination, v.bag, c.payload FROM v JOIN count_corrections c ON v.seq = c.seq WHERE v.ok),
+entries AS (
+  SELECT destination, bag, seq, substr(k, 8) AS lab, CAST(json_extract(payload, '$."' || k || '"') AS BIGINT) AS value
+  FROM okc, unnest(list_filter(json_keys(payload), lambda k: starts_with(k, 'ticket_'))) AS t(k)),
+latest AS (
+  SELECT destination, bag, {_LABEL_TO_COL} AS item, arg_max(value, seq) AS value FROM entries GROUP BY 1, 2, 3),
+cells AS (
+  SELECT * FROM {_sheet_long('bag_counts', 'Counted', _ALL_COLS)}
+  UNION ALL SELECT * FROM {_sheet_long('bag_extras', 'Extras', _ALL_COLS)}
+  UNION ALL SELECT * FROM {_sheet_long('bag_adjustments', 'Auditor', _ADJ_COLS)})
+SELECT c.destination, c.bag, c.item, CAST(coalesce(l.value, c.value) AS BIGINT) AS value
+FROM cells c LEFT JOIN latest l ON c.destination = l.destination AND c.bag = l.bag AND c.item = l.item"""
