@@ -45,3 +45,15 @@ def sheet_by_bag(
     fields = ", ".join(f"`{c}`" for c in (*keep, *items))
     first = rows.groupBy("bag").agg(F.expr(f"min_by(struct({fields}), sheet_row)").alias("_first"))
     return first.selectExpr("bag", *[f"_first.`{c}` AS `{c}`" for c in (*keep, *items)])
+
+
+def select_bags(sheet: DataFrame, bags=None, key_col: str = "bag_number") -> DataFrame:
+    """Rows of a sheet whose canonical bag key is among ``bags`` (a list of
+    keys, or a DataFrame with a ``bag`` column, joined as a left semi join);
+    ``None`` keeps every row with a key."""
+    keyed = keyed_rows(sheet, key_col)
+    if bags is None:
+        return keyed.drop("bag")
+    if isinstance(bags, DataFrame):
+        return keyed.join(bags.select("bag").distinct(), "bag", "left_semi").drop("bag")
+    return keyed.where(F.col("bag").isin(*list(bags))).drop("bag")
