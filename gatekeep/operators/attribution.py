@@ -175,25 +175,25 @@ def scan_summary(scans: DataFrame, shifts: DataFrame, cfg: AuditConfig = DEFAULT
     ).agg(*_item_counts(cfg))
     per_shift = per_key.where(F.col("shift_id").isNotNull()).drop("off_agent")
     shift_rows = shifts.select("shift_id", "bag_text", "name", "bounds").join(per_shift, "shift_id", "left")
-    shift_rows = shift_rows.select(
-        F.col("bag_text").alias("bag"),
+    def typed(c):
+        return "DECIMAL(18,2)" if c == CASH_COLUMN else "BIGINT"
+
+    shift_rows = shift_rows.selectExpr(
+        "bag_text AS bag",
         "name",
         "bounds",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("decimal(18,2)" if c == CASH_COLUMN else "bigint").alias(c)
-            for c in cols
-        ],
-        F.lit(0).alias("_section"),
+        *[f"CAST(coalesce(`{c}`, 0) AS {typed(c)}) AS `{c}`" for c in cols],
+        "0 AS _section",
     )
-    off_rows = per_key.where(F.col("shift_id").isNull()).select(
-        F.concat(F.lit(OFF_SHIFT_PREFIX), F.col("off_agent")).alias("bag"),
-        F.col("off_agent").alias("name"),
-        F.lit(OFF_SHIFT_BOUNDS).alias("bounds"),
+    off_rows = per_key.where(F.col("shift_id").isNull()).selectExpr(
+        f"concat({sql_literal(OFF_SHIFT_PREFIX)}, off_agent) AS bag",
+        "off_agent AS name",
+        f"{sql_literal(OFF_SHIFT_BOUNDS)} AS bounds",
         *[
-            (F.lit(0).cast("decimal(18,2)") if c == CASH_COLUMN else F.col(c).cast("bigint")).alias(c)
+            (f"CAST(0 AS DECIMAL(18,2)) AS `{c}`" if c == CASH_COLUMN else f"CAST(`{c}` AS BIGINT) AS `{c}`")
             for c in cols
         ],
-        F.lit(1).alias("_section"),
+        "1 AS _section",
     )
     return (
         shift_rows.unionByName(off_rows)
@@ -214,11 +214,7 @@ def scanned_by_bag(
     the bag's shifts; cash summed, then truncated to whole dollars."""
     matches = shift_matches(scans, shifts.where(F.col("bag").isNotNull()), carry=("bag",), by=by)
     agg = matches.groupBy(*by, "bag").agg(*_item_counts(cfg))
-    return agg.select(
-        *by,
-        "bag",
-        *[F.col(c).try_cast("bigint").alias(c) for c in cfg.item_columns],
-    )
+    return agg.selectExpr(*by, "bag", *[f"try_cast(`{c}` AS BIGINT) AS `{c}`" for c in cfg.item_columns])
 
 
 def attribution_coverage(ledger: DataFrame, roster: DataFrame) -> DataFrame:
