@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatekeep.llm.fingerprints import near_duplicates
 from gatekeep.llm.packing import pack_documents
 from gatekeep.llm.token_files import read_documents, write_token_files
 from gatekeep.llm.tokens import tokenizer_file
@@ -28,3 +29,10 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     manifest = write_token_files(docs, folder, tokenizer_file(), end_id=1).collect()  # one row per file
     return read_documents(spark, manifest).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) ids_crc32")
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the component that near fingerprints put it in."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), words=3, radius=2).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) fingerprint", "component_id"
+    )
