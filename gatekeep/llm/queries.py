@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatekeep.llm.embeddings import link_embeddings
 from gatekeep.llm.fingerprints import near_duplicates
 from gatekeep.llm.packing import pack_documents
 from gatekeep.llm.token_files import read_documents, write_token_files
@@ -36,3 +37,9 @@ def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, tables_dir, "documents"), words=3, radius=2).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) fingerprint", "component_id"
     )
+
+
+def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's links to near-equal ones of its label, and whether it is the one kept of them."""
+    linked = link_embeddings(_table(spark, tables_dir, "embeddings"), threshold=0.98)
+    return linked.selectExpr("*", "vec_id = component_id kept")
