@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatekeep.llm.embeddings import link_embeddings
 from gatekeep.llm.fingerprints import near_duplicates
 from gatekeep.llm.packing import pack_documents
+from gatekeep.llm.repeats import remove_repeats
 from gatekeep.llm.token_files import read_documents, write_token_files
 from gatekeep.llm.tokens import tokenizer_file
 from gatekeep.session import scratch_path
@@ -43,3 +44,14 @@ def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding's links to near-equal ones of its label, and whether it is the one kept of them."""
     linked = link_embeddings(_table(spark, tables_dir, "embeddings"), threshold=0.98)
     return linked.selectExpr("*", "vec_id = component_id kept")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document earlier documents repeat, and a checksum of the words that stay."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, length=13).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        r"sha2(trim(regexp_replace(coalesce(text, ''), '[ \\t-\\r]+', ' ')), 256) kept_sha256",
+    )
