@@ -10,13 +10,20 @@ import pyarrow as pa
 BLOCK_BYTES = 4_000_000
 
 
+def blocks_of(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``size`` bytes; a longer text has one of its own."""
+    first, held = 0, 0
+    for i, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= size or i == len(texts):
+            yield texts[first:i]
+            first, held = i, 0
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of about :data:`BLOCK_BYTES` of text, with the texts as UTF-8 bytes (null: empty)."""
+    """Slices of record batches with their texts as UTF-8 bytes (null: empty), of about :data:`BLOCK_BYTES`."""
     for batch in batches:
-        texts = batch.column(column).cast(pa.binary()).fill_null(b"").to_pylist()
-        first, held = 0, 0
-        for i, text in enumerate(texts, 1):
-            held += len(text)
-            if held >= BLOCK_BYTES or i == len(texts):
-                yield batch.slice(first, i - first), texts[first:i]
-                first, held = i, 0
+        first = 0
+        for texts in blocks_of(batch.column(column).cast(pa.binary()).fill_null(b"").to_pylist()):
+            yield batch.slice(first, len(texts)), texts
+            first += len(texts)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatekeep.llm.embeddings import link_embeddings
 from gatekeep.llm.fingerprints import near_duplicates
+from gatekeep.llm.languages import learn_languages, predict_languages
 from gatekeep.llm.packing import pack_documents
+from gatekeep.llm.pages import extract_pages
 from gatekeep.llm.repeats import remove_repeats
 from gatekeep.llm.token_files import read_documents, write_token_files
 from gatekeep.llm.tokens import tokenizer_file
+from gatekeep.llm.toxicity import learn_toxicity, toxicity
 from gatekeep.session import scratch_path
 
 
@@ -17,6 +20,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out(parts: int, part: int) -> str:
+    """SQL that is true for the documents kept from training; a missing id counts as learnable."""
+    return f"coalesce(crc32(cast(doc_id as string)) % {parts} = {part}, false)"
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, with a checksum of each piece."""
     pieces = pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file(), end_id=2)
@@ -55,3 +63,25 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         "n_removed",
         r"sha2(trim(regexp_replace(coalesce(text, ''), '[ \\t-\\r]+', ' ')), 256) kept_sha256",
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _table(spark, tables_dir, "documents")
+    models = learn_languages(docs.where(f"not {_held_out(4, 2)}"))
+    return predict_languages(docs, models).selectExpr(
+        "doc_id", f"{_held_out(4, 2)} held_out", "lang_pred", "score", "languages"
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    parts = learn_toxicity(docs, _table(spark, tables_dir, "labels").where(f"not {_held_out(5, 0)}"))
+    scored = docs.select("doc_id", toxicity("text", parts).alias("score"))
+    return scored.selectExpr("doc_id", f"{_held_out(5, 0)} held_out", "score", "int(score >= 0.5) predicted")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page and its length in characters."""
+    return extract_pages(_table(spark, tables_dir, "pages")).selectExpr("*", "cast(length(text) as long) n_chars")
