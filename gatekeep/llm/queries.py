@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gatekeep.llm.embeddings import link_embeddings
 from gatekeep.llm.fingerprints import near_duplicates
 from gatekeep.llm.languages import learn_languages, predict_languages
+from gatekeep.llm.leaks import find_leaks
 from gatekeep.llm.packing import pack_documents
 from gatekeep.llm.pages import extract_pages
 from gatekeep.llm.repeats import remove_repeats
+from gatekeep.llm.shards import shard_by_bytes
 from gatekeep.llm.token_files import read_documents, write_token_files
 from gatekeep.llm.tokens import tokenizer_file
 from gatekeep.llm.toxicity import learn_toxicity, toxicity
@@ -85,3 +87,15 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page and its length in characters."""
     return extract_pages(_table(spark, tables_dir, "pages")).selectExpr("*", "cast(length(text) as long) n_chars")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, also with other numbers, names or units."""
+    return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 16 contiguous shards of nearly equal bytes."""
+    return shard_by_bytes(_table(spark, tables_dir, "documents"), 16).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "cast(null as int) grown_shard"
+    )
