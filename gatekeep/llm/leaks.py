@@ -88,12 +88,14 @@ _NUMBERS, _UNITS = Lookup(_hashes_of(NUMBERS)), Lookup(_hashes_of(UNITS))
 def templates(texts: list[bytes]) -> Templates:
     """Read texts as templates.
 
-    A word with a digit, or a number word, is a number.  A capital inside a
-    sentence starts a name, and names in a row are one.  Case and punctuation
+    A word with a digit, or a number word, is a number.  A capital before
+    a small letter inside a sentence starts a name, and names in a row are one.  Case and punctuation
     do not count.
     """
     words = Words(texts)
-    core = _CORE[words.bytes]
+    lower = [text.decode().lower().encode() for text in texts]
+    lower = [x if len(x) == len(text) else text for x, text in zip(lower, texts)]  # rare letters change their length
+    core = _CORE[np.frombuffer(b"\n".join([*lower, b""]), np.uint8)]
     place = np.concatenate(([0], np.cumsum(core > 0)))
     letters = core[core > 0]
     starts, ends = place[words.starts], place[words.ends]
@@ -102,10 +104,10 @@ def templates(texts: list[bytes]) -> Templates:
     same_text = np.append(False, text_of[1:] == text_of[:-1])[: len(some)]
     digits = np.concatenate(([0], np.cumsum(_DIGIT[letters])))
     number = digits[ends] > digits[starts]
-    begin = words.bytes[words.starts[some]]
+    begin, second = (words.bytes[words.starts[some] + i] for i in (0, 1))
     closed = np.append(True, _STOP[words.bytes[words.ends[some] - 1]][:-1])[: len(some)]
     new_line = words.bytes[words.starts[some] - 1] == 10
-    name = (begin >= 65) & (begin <= 90) & same_text & ~closed & ~new_line & ~number
+    name = (begin >= 65) & (begin <= 90) & (second >= 97) & same_text & ~closed & ~new_line & ~number
     heads = np.flatnonzero(~(name & np.append(False, name[:-1])[: len(some)]))
     ends = ends[np.append(heads[1:], len(some)) - 1] if len(heads) else ends
     starts, text_of, same_text = starts[heads], text_of[heads], same_text[heads]
