@@ -75,7 +75,7 @@ def mixtures(counts: np.ndarray, chances: np.ndarray, rounds: int = 8, penalty:
     that costs less log likelihood than ``penalty`` times the log of the number
     of grams, which every language in the set is charged.
     """
-    counts, chances = counts.astype(np.float32), chances.astype(np.float32)
+    counts, chances = counts.astype(np.float32) + np.float32(1e-6), chances.astype(np.float32)  # no row is all zero
     n = np.maximum(counts.sum(1, keepdims=True), 1)
     charge = penalty * np.log(n[:, 0] + 1)
 

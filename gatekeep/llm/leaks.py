@@ -88,7 +88,7 @@ _NUMBERS, _UNITS = Lookup(_hashes_of(NUMBERS)), Lookup(_hashes_of(UNITS))
 def templates(texts: list[bytes]) -> Templates:
     """Read texts as templates.
 
-    A word with a digit, or a number word, is a number.  A capital before
+    A word that begins with a digit, or a number word, is a number.  A capital before
     a small letter inside a sentence starts a name, and names in a row are one.  Case and punctuation
     do not count.
     """
@@ -102,8 +102,7 @@ def templates(texts: list[bytes]) -> Templates:
     some = np.flatnonzero(ends > starts)
     starts, ends, text_of = starts[some], ends[some], words.text_of[some]
     same_text = np.append(False, text_of[1:] == text_of[:-1])[: len(some)]
-    digits = np.concatenate(([0], np.cumsum(_DIGIT[letters])))
-    number = digits[ends] > digits[starts]
+    number = _DIGIT[letters[starts]]
     begin, second = (words.bytes[words.starts[some] + i] for i in (0, 1))
     closed = np.append(True, _STOP[words.bytes[words.ends[some] - 1]][:-1])[: len(some)]
     new_line = words.bytes[words.starts[some] - 1] == 10
@@ -165,7 +164,10 @@ class Index:
         for a, b in met:
             slots = np.flatnonzero(self.items.kinds[b : b + length])
             mine, theirs = read.values[a + slots].tolist(), self.items.values[b + slots].tolist()
-            if all(there.get(y, x) == x and back.get(x, y) == y for x, y in zip(mine, theirs)):
+            pairs = set(zip(mine, theirs))
+            if len(set(mine)) == len(set(theirs)) == len(pairs) and all(
+                there.get(y, x) == x and back.get(x, y) == y for x, y in pairs
+            ):
                 there.update(zip(theirs, mine))
                 back.update(zip(mine, theirs))
                 windows.add(b)

@@ -125,7 +125,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
         order = np.lexsort((ids, check, hashes))
         hashes, check, ids = hashes[order], check[order], ids[order]
         new = np.flatnonzero(_starts(hashes, check))
-        last = np.append(new[1:], len(hashes)) - 1
+        last = np.append(new, len(hashes))[1:] - 1
         columns = hashes[new], check[new], ids[new], ids[last] > ids[new]
         return _rows("_range int, _chunk int, hashes binary, checks binary, ids binary, several binary", [
             (i, key[0].as_py(), squeeze(columns[0][part], True), *(squeeze(c[part]) for c in columns[1:]))

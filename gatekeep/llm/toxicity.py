@@ -114,14 +114,24 @@ def calibrate(odds: np.ndarray, toxic: np.ndarray, weights: np.ndarray, rounds:
     """Slope and offset that turn log odds into well-founded ones, by weighted logistic regression."""
     n = np.bincount(toxic, minlength=2)
     target = np.where(toxic == 1, (n[1] + 1) / (n[1] + 2), 1 / (n[0] + 2))  # smoothed, as few rows may part cleanly
-    scale = max(np.abs(odds).max(), 1e-9)
-    x, fit = np.stack((odds / scale, np.ones(len(odds))), 1), np.array([scale, 0.0])
+    middle, spread = odds.mean(), max(odds.std(), 1e-9)
+    x = np.stack(((odds - middle) / spread, np.ones(len(odds))), 1)
+
+    def loss(fit: np.ndarray) -> float:
+        z = x @ fit
+        return float(weights @ (np.logaddexp(0, z) - target * z)) + 1e-3 * float(fit @ fit)
+
+    fit = np.array([1.0, 0.0])
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
-        slope = x.T @ (weights * (p - target)) + 1e-3 * (fit - [scale, 0])
-        bend = (x * (weights * np.maximum(p * (1 - p), 1e-4))[:, None]).T @ x + 1e-3 * np.eye(2)
-        fit = fit - np.clip(np.linalg.solve(bend, slope), -scale, scale)
-    return max(fit[0] / scale, 1e-6), fit[1]
+        p = 1 / (1 + np.exp(-np.clip(x @ fit, -500, 500)))
+        slope = x.T @ (weights * (p - target)) + 2e-3 * fit
+        bend = (x * (weights * p * (1 - p))[:, None]).T @ x + 2e-3 * np.eye(2)
+        step = np.linalg.solve(bend, slope)
+        while loss(fit - step) > loss(fit) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        fit = fit - step
+    factor = max(fit[0], 1e-6) / spread
+    return factor, fit[1] - factor * middle
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> np.ndarray:
