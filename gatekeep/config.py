@@ -108,9 +108,6 @@ DESTINATIONS: tuple[Destination, ...] = (
 # The four inventory sheets, by table name.
 SHEET_TABLES = ("bag_prepack", "bag_counts", "bag_extras", "bag_adjustments")
 
-# Largest rule list compiled into one expression; a classifier is configuration.
-MAX_CATEGORY_RULES = 5000
-
 
 @dataclass(frozen=True)
 class AuditConfig:

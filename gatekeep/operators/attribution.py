@@ -220,8 +220,7 @@ def scanned_by_bag(
 def attribution_coverage(ledger: DataFrame, roster: DataFrame) -> DataFrame:
     """One row: ledger rows whose agent is a roster holder, and all others."""
     holders = roster.select(F.col("name").alias("agent")).distinct().withColumn("_held", F.lit(True))
-    tagged = ledger.join(holders, "agent", "left")
-    return tagged.agg(
-        F.count_if(F.col("_held").isNotNull()).alias("attributed"),
-        F.count_if(F.col("_held").isNull()).alias("unmatched"),
+    per_agent = ledger.groupBy("agent").agg(F.count("*").alias("_n"))  # a busy agent joins as one row
+    return per_agent.join(holders, "agent", "left").selectExpr(
+        "coalesce(sum(if(_held, _n, 0)), 0) attributed", "coalesce(sum(if(_held, 0, _n)), 0) unmatched"
     )

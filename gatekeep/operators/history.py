@@ -170,11 +170,11 @@ def export_file_inventory(tickets: DataFrame) -> DataFrame:
         F.count("*").alias("tickets"),
         F.count_if(F.col("_checked") == 1).alias("checked_in"),
     )
-    newer = Window.orderBy(F.col("_stamp").desc(), F.col("export_file").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    # Ranks, so that files with the same stamp are not newer than each other.
+    newer = Window.orderBy("_rank").rangeBetween(Window.unboundedPreceding, -1)
     return (
         per_file.withColumn("_stamp", export_stamp(F.col("export_file")))
+        .withColumn("_rank", F.dense_rank().over(Window.orderBy(F.col("_stamp").desc())))
         .withColumn("_newer_min", F.min("received_at").over(newer))
         .select(
             "export_file",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gatekeep.config import (
     CASH_PAYMENT,
-    MAX_CATEGORY_RULES,
     NOT_CHECKED_IN,
     UNKNOWN_CATEGORY,
 )
@@ -29,21 +28,17 @@ class CategoryRule:
     needles: tuple[str, ...]
 
 
-def load_category_rules(rules: DataFrame, limit: int = MAX_CATEGORY_RULES) -> list[CategoryRule]:
+def load_category_rules(rules: DataFrame) -> list[CategoryRule]:
     """Read the classifier's rule table, lowest priority first.
 
-    The rule table is configuration (a handful of rows), so it is read once
-    at plan time and compiled into an expression.  ``limit`` bounds what is
-    read; a longer table is refused rather than pulled into the driver.
+    The rule table is configuration of a fixed size, so it is read once at
+    plan time and compiled into an expression.
     """
     rows = (
         rules.select("priority", "rule_id", "label", "needles")
         .orderBy("priority", "rule_id")
-        .limit(limit + 1)
         .collect()
     )
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} category rules; raise the limit deliberately")
     return [
         CategoryRule(int(r.priority), int(r.rule_id), r.label, tuple(r.needles or ()))
         for r in rows

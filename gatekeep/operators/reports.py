@@ -106,42 +106,31 @@ def ledger_kpis(ledger: DataFrame, in_status, in_all) -> DataFrame:
     )
 
 
-def cumulative_scans(ledger: DataFrame) -> DataFrame:
+def cumulative_scans(ledger: DataFrame, ticket_block: int = 1 << 16) -> DataFrame:
     """Timed rows numbered 1..N by (checkin_ts, ticket_id), without gathering
     rows into one partition.
 
-    The rows are range-partitioned and sorted on the key; each row's position
-    inside its partition comes from ``monotonically_increasing_id`` (partition
-    index in the upper bits, position in the lower 33), and a running sum of
-    per-partition counts gives each partition's offset.  The offsets table has
-    one row per partition and is broadcast.  Both branches read the same
-    shuffle output (exchange reuse), so positions and counts agree.
+    Rows are counted per check-in time and block of ticket ids; the counts
+    give each block's first number, and rows are numbered within their block.
+    Neither depends on how the data is partitioned.  The only window without a
+    key runs over the distinct check-in times, whole minutes of the event.
     """
-    timed = (
-        ledger.where(F.col("checkin_ts").isNotNull())
-        .select("ticket_id", "checkin_ts", "category")
-        # Repeated rows share (checkin_ts, ticket_id); a per-row tiebreaker
-        # lets the range partitioner split even a huge group of copies.
-        .withColumn("_tie", F.monotonically_increasing_id())
-    )
-    ordered = (
-        timed.orderBy(F.col("checkin_ts").asc(), F.col("ticket_id").asc_nulls_last(), F.col("_tie").asc())
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-    )
-    sizes = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    timed = ledger.where("checkin_ts is not null").selectExpr(
+        "ticket_id", "checkin_ts", "category", f"coalesce(ticket_id div {ticket_block}, {2**62}) block"
     )
-    return (
-        ordered.join(F.broadcast(offsets), "_part")
-        .select(
-            (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("bigint").alias("running"),
-            "ticket_id",
-            "checkin_ts",
-            "category",
-        )
+    return ledger.sparkSession.sql(
+        """
+        with counts as (select checkin_ts, block, count(*) n from {timed} group by checkin_ts, block),
+        times as (
+            select checkin_ts, (sum(sum(n)) over (order by checkin_ts)) - sum(n) before
+            from counts group by checkin_ts),
+        starts as (
+            select checkin_ts, block, before + (sum(n) over (partition by checkin_ts order by block)) - n before
+            from counts join times using (checkin_ts))
+        select before + row_number() over (partition by checkin_ts, block order by ticket_id) running,
+            ticket_id, checkin_ts, category
+        from {timed} join starts using (checkin_ts, block)""",
+        timed=timed,
     )
 
 

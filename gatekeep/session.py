@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A correction form that repeats a key counts with the last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -25,18 +27,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as ``spark.checkpoint.dir`` names it.
+    """The cluster's shared checkpoint folder as a full URI, as ``spark.checkpoint.dir`` names it.
 
     Streaming progress, staged tables and lineage cuts all live under it, so
-    they survive the loss of any executor.  Raises when the setting is absent:
-    a machine-local folder would not be visible to other executors.
+    they survive the loss of any executor.  Where the setting is absent, a
+    folder in the warehouse takes its place, which executors share as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark._jvm.org.apache.hadoop.fs.Path(root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
+    uri = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
