@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 #: UTF-8 bytes of text that a task works on at once.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 
 def blocks_of(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:

@@ -90,7 +90,7 @@ class LevelPacker:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, max_open: int = 2048
+    docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, max_open: int = 1024
 ) -> DataFrame:
     """Pieces of all documents, laid out in sequences of at most ``size`` tokens.
 
@@ -144,12 +144,13 @@ def pack_documents(
                 n_docs += 1
             if packer.n_open > max_open:
                 done += packer.settle()
-                yield rows(done)
+                for i in range(0, len(done), 512):
+                    yield rows(done[i : i + 512])
                 done = []
                 doc_ids.clear()
                 tokens.clear()
         done += packer.settle()
-        for i in range(0, len(done), 1024):
-            yield rows(done[i : i + 1024])
+        for i in range(0, len(done), 512):
+            yield rows(done[i : i + 512])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)

@@ -26,7 +26,7 @@ class TextEncoder:
     encode whole texts.  At most about ``max_words`` words are remembered.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
