@@ -48,10 +48,24 @@ def active_roster(prepack: DataFrame, ledger: DataFrame, by: tuple[str, ...] = (
     return prepack.join(agents.unionByName(reserve).distinct(), "name", "inner")
 
 
-def attributable_scans(ledger: DataFrame, roster: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Ledger rows whose agent exactly equals a roster holder (left semi join)."""
-    holders = roster.select(*by, F.col("name").alias("agent")).distinct()
-    return ledger.join(holders, [*by, "agent"], "left_semi")
+def attributable_scans(ledger: DataFrame, prepack: DataFrame) -> DataFrame:
+    """Ledger rows whose agent exactly equals a holder in the packed sheet
+    (left semi join).  Such a holder is on the active roster by definition, so
+    the ledger need not be read again to find out."""
+    return ledger.join(prepack.select(F.col("name").alias("agent")).distinct(), "agent", "left_semi")
+
+
+def scan_counts(scans: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Scans counted (``n``), with their cash summed, per agent, check-in time
+    and category.
+
+    Check-in times are whole minutes, so the rows that go into the join with
+    the shifts are bounded by the length of the event and not by the number of
+    tickets, and a busy agent's scans are counted where they are read.
+    """
+    return scans.groupBy(*by, "agent", "agent_key", "checkin_ts", "category").agg(
+        F.count("*").alias("n"), F.sum("cash").alias("cash")
+    )
 
 
 def shift_windows(roster: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
@@ -141,15 +155,15 @@ def off_shift_scans(scans: DataFrame, shifts: DataFrame, by: tuple[str, ...] = (
 
 
 def _item_counts(cfg: AuditConfig, category_col: str = "category", cash_col: str = "cash"):
-    """Aggregate expressions: per item, rows whose trimmed category equals the
-    label ignoring case; the cash item sums cash instead."""
+    """Aggregate expressions over :func:`scan_counts`: per item, scans whose
+    trimmed category equals the label ignoring case; the cash item sums cash instead."""
     cat = f"lower({strip_sql(category_col)})"
     out = []
     for label, col in cfg.items:
         if col == CASH_COLUMN:
             out.append(F.expr(f"sum({cash_col})").alias(col))
         else:
-            out.append(F.expr(f"count_if({cat} = {sql_literal(label.lower())})").alias(col))
+            out.append(F.expr(f"sum(if({cat} = {sql_literal(label.lower())}, n, 0L))").alias(col))
     return out
 
 
@@ -159,13 +173,13 @@ def scan_summary(scans: DataFrame, shifts: DataFrame, cfg: AuditConfig = DEFAULT
     whose cash is 0.  Rows come in bag-number order (ties by name), catch-all
     rows last.
 
-    One pass over the scans: a left outer join to the shift days keeps each
+    One pass over the counted scans: a left outer join to the shift days keeps each
     (scan, shift) match and gives unmatched scans (null times included) one
     row with no shift, and a single aggregate keyed by the shift -- or, for
     unmatched rows, by the agent -- produces both kinds of row.
     """
     cols = cfg.item_columns
-    s = _with_join_keys(scans)
+    s = _with_join_keys(scan_counts(scans))
     days = _shift_days(shifts)
     joined = s.join(days, _match_condition(s, days), "left")
     off = F.col("shift_id").isNull()
@@ -212,7 +226,7 @@ def scanned_by_bag(
 ) -> DataFrame:
     """Per canonical bag (and ``by`` group): matched scans per item over all
     the bag's shifts; cash summed, then truncated to whole dollars."""
-    matches = shift_matches(scans, shifts.where(F.col("bag").isNotNull()), carry=("bag",), by=by)
+    matches = shift_matches(scan_counts(scans, by), shifts.where(F.col("bag").isNotNull()), carry=("bag",), by=by)
     agg = matches.groupBy(*by, "bag").agg(*_item_counts(cfg))
     return agg.selectExpr(*by, "bag", *[f"try_cast(`{c}` AS BIGINT) AS `{c}`" for c in cfg.item_columns])
 

@@ -15,12 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatekeep.config import DEFAULT, AuditConfig
-from gatekeep.functions import bag_key, bag_sort_key
+from gatekeep.config import CASH_COLUMN, DEFAULT, AuditConfig
+from gatekeep.functions import bag_sort_key, shift_date_sql
 from gatekeep.operators.attribution import (
     active_roster,
     attributable_scans,
+    scan_counts,
     scanned_by_bag,
+    shift_matches,
     shift_windows,
 )
 from gatekeep.operators.sheets import item_columns_of, sheet_by_bag
@@ -44,14 +46,14 @@ def bag_discrepancies(
     by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Align the five per-bag tables on ``bags`` (left joins, absent = 0) and
-    compute the signed discrepancy per item.  ``scanned`` is keyed by the
-    ``by`` columns and bag; the sheets by bag alone."""
+    compute the signed discrepancy per item.  ``scanned`` and ``packed`` are
+    keyed by the ``by`` columns and bag; the other sheets by bag alone."""
     aligned = bags
     for prefix, df, keys in (
         ("c_", counted, ["bag"]),
         ("s_", scanned, [*by, "bag"]),
         ("a_", adjustments, ["bag"]),
-        ("p_", packed, ["bag"]),
+        ("p_", packed, [*by, "bag"]),
         ("e_", extras, ["bag"]),
     ):
         side = df.selectExpr(*keys, *[f"`{c}` AS `{prefix}{c}`" for c in items])
@@ -75,10 +77,9 @@ def with_total(disc: DataFrame, items: list[str], cfg: AuditConfig = DEFAULT, by
     return disc.selectExpr(*by, "bag", f"{total} AS total_discrepancy", *[f"`{c}`" for c in items])
 
 
-def rank_discrepancies(audit: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def rank_discrepancies(audit: DataFrame) -> DataFrame:
     """Largest surplus first, worst shortage last; ties by bag number, then text."""
     return audit.orderBy(
-        *by,
         F.col("total_discrepancy").desc(),
         bag_sort_key("bag").asc_nulls_last(),
         F.col("bag").asc(),
@@ -89,9 +90,7 @@ def audit_inputs(ledger: DataFrame, prepack: DataFrame, cfg: AuditConfig = DEFAU
     """Roster, scans and valid shifts of the audit, from one ledger (or one
     per ``by`` group)."""
     roster = active_roster(prepack, ledger, by)
-    scans = attributable_scans(ledger, roster, by)
-    shifts = shift_windows(roster, cfg)
-    return roster, scans, shifts
+    return roster, attributable_scans(ledger, prepack), shift_windows(roster, cfg)
 
 
 def scan_side(
@@ -100,44 +99,45 @@ def scan_side(
     cfg: AuditConfig = DEFAULT,
     all_bags: bool = False,
     by: tuple[str, ...] = (),
-) -> tuple[DataFrame, DataFrame | None]:
+) -> tuple[DataFrame, DataFrame]:
     """The part of the audit that depends on the ledger: scanned items per
-    bag, and the active roster's bags (``None`` with ``all_bags``).  It does
-    not depend on the counted, extras or adjustment sheets, so jobs that
-    re-audit after sheet corrections compute it once."""
-    if all_bags:
-        scans = attributable_scans(ledger, prepack)
-        shifts = shift_windows(prepack, cfg)
-        return scanned_by_bag(scans, shifts, cfg), None
+    bag, and the stock packed per bag of the active roster.  It does not
+    depend on the counted, extras or adjustment sheets, so jobs that re-audit
+    after sheet corrections compute it once.
+
+    With ``all_bags`` the packed stock also has the bags off the roster; their
+    holders made no scan.
+    """
     roster, scans, shifts = audit_inputs(ledger, prepack, cfg, by)
-    roster_bags = (
-        roster.select(*by, bag_key("bag_number").alias("bag")).where(F.col("bag").isNotNull()).distinct()
-    )
-    return scanned_by_bag(scans, shifts, cfg, by), roster_bags
+    items = item_columns_of(prepack, cfg)
+    packed = sheet_by_bag(roster, items, by=by)
+    if all_bags:
+        packed = packed.unionByName(sheet_by_bag(prepack, items).join(packed.select("bag"), "bag", "left_anti"))
+    return scanned_by_bag(scans, shifts, cfg, by), packed
 
 
 def audit_from_scans(
     scanned: DataFrame,
-    roster_bags: DataFrame | None,
-    prepack: DataFrame,
+    packed: DataFrame,
     counts: DataFrame,
     extras: DataFrame,
     adjustments: DataFrame,
     cfg: AuditConfig = DEFAULT,
+    all_bags: bool = False,
     by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The audit from a precomputed :func:`scan_side` and the four sheets."""
-    items = audit_items(prepack, counts, adjustments, cfg)
+    """The audit from a precomputed :func:`scan_side` and the other three sheets."""
+    items = audit_items(packed, counts, adjustments, cfg)
     counted = sheet_by_bag(counts, items)
-    packed = sheet_by_bag(prepack, items)
-    extra = sheet_by_bag(extras, items)
-    adjust = sheet_by_bag(adjustments, items)
-    if roster_bags is None:
-        bags = packed.select("bag").unionByName(counted.select("bag")).distinct()
+    bags = packed.select(*by, "bag")
+    if all_bags:
+        bags = bags.unionByName(counted.select("bag")).distinct()
     else:
-        bags = counted.select("bag").join(roster_bags, "bag", "inner" if by else "left_semi")
-    disc = bag_discrepancies(bags, counted, scanned, adjust, packed, extra, items, by)
-    return rank_discrepancies(with_total(disc, items, cfg, by), by)
+        bags = bags.join(counted.select("bag"), "bag", "left_semi")
+    disc = bag_discrepancies(
+        bags, counted, scanned, sheet_by_bag(adjustments, items), packed, sheet_by_bag(extras, items), items, by
+    )
+    return with_total(disc, items, cfg, by)
 
 
 def bag_audit(
@@ -154,16 +154,47 @@ def bag_audit(
 
     By default a bag is audited when it is counted and on the active roster
     (its holder appears in the ledger, or it is a reserve bag).  With
-    ``all_bags`` every bag that is packed or counted is audited, and scans
-    are attributed through every valid shift of the packed sheet.
+    ``all_bags`` every bag that is packed or counted is audited.
 
     With ``by`` (for example ``("export_file",)`` over a ledger of every
-    export) one audit is computed per group in the same plan.
+    export) one audit is computed per group in the same plan, unsorted.
     """
     if all_bags and by:
         raise ValueError("all_bags audits one ledger; group by is not supported with it")
-    scanned, roster_bags = scan_side(ledger, prepack, cfg, all_bags, by)
-    return audit_from_scans(scanned, roster_bags, prepack, counts, extras, adjustments, cfg, by)
+    scanned, packed = scan_side(ledger, prepack, cfg, all_bags, by)
+    audit = audit_from_scans(scanned, packed, counts, extras, adjustments, cfg, all_bags, by)
+    return audit if by else rank_discrepancies(audit)
+
+
+def cash_reconciliation(
+    ledger: DataFrame,
+    prepack: DataFrame,
+    counts: DataFrame,
+    extras: DataFrame,
+    adjustments: DataFrame,
+    cfg: AuditConfig = DEFAULT,
+) -> DataFrame:
+    """Per audited bag: the cash it should hold after its shifts (packed, added
+    and taken) against the cash counted and adjusted; a negative difference is
+    missing money.  Takings keep their cents."""
+    roster, scans, shifts = audit_inputs(ledger, prepack, cfg)
+    matches = shift_matches(scan_counts(scans), shifts.where("bag is not null"), carry=("bag",))
+    return ledger.sparkSession.sql(
+        """
+        select bag, p.name holder, p.cash opening, coalesce(e.cash, 0) added,
+            cast(coalesce(s.cash, 0) as decimal(28,2)) taken,
+            cast(opening + added + taken as decimal(28,2)) expected,
+            c.cash counted, coalesce(a.cash, 0) adjusted,
+            cast(c.cash + coalesce(a.cash, 0) - expected as decimal(28,2)) difference
+        from {packed} p join {counted} c using (bag) left join {extras} e using (bag)
+            left join {adjustments} a using (bag)
+            left join (select bag, sum(cash) cash from {matches} group by bag) s using (bag)""",
+        packed=sheet_by_bag(roster, [CASH_COLUMN], keep=("name",)),
+        counted=sheet_by_bag(counts, [CASH_COLUMN]),
+        extras=sheet_by_bag(extras, [CASH_COLUMN]),
+        adjustments=sheet_by_bag(adjustments, [CASH_COLUMN]),
+        matches=matches,
+    )
 
 
 def discrepancy_series(audit: DataFrame) -> DataFrame:
@@ -187,3 +218,22 @@ def gate_shortages(audit: DataFrame, prepack: DataFrame) -> DataFrame:
             ).cast("bigint").alias("shortage"),
         )
     )
+
+
+def audit_by_gate_day(audit: DataFrame, prepack: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
+    """Audit rolled up per gate and day (``level`` 'day'), and per shift within
+    the day ('shift').  Gate, shift and day are those of the bag's first packed
+    row; an overnight shift counts on the day it starts."""
+    first = sheet_by_bag(prepack, [], keep=("gate", "shift", "start_date"))
+    items = [c for c in audit.columns if c not in ("bag", "total_discrepancy")]
+    rows = audit.join(first, "bag", "left").selectExpr(
+        "*", f"{shift_date_sql('start_date', cfg.shift_date_formats)} event_day"
+    )
+    return audit.sparkSession.sql(
+        f"""
+        select if(grouping(shift) = 1, 'day', 'shift') level, gate, event_day, shift,
+            count(*) bags, count_if(total_discrepancy < 0) short_bags, sum(total_discrepancy) net,
+            sum(least(total_discrepancy, 0)) shortage, {", ".join(f"sum(`{c}`) `{c}`" for c in items)}
+        from {{rows}} group by grouping sets ((gate, event_day), (gate, event_day, shift))""",
+        rows=rows,
+    )

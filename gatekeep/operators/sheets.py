@@ -31,8 +31,9 @@ def sheet_by_bag(
     items: list[str],
     keep: tuple[str, ...] = (),
     key_col: str = "bag_number",
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per canonical bag key: the lowest ``sheet_row`` wins.
+    """One row per canonical bag key (and ``by`` group): the lowest ``sheet_row`` wins.
 
     Columns: ``bag``, each of ``keep`` as text, each item as bigint (absent
     item columns read as 0).  ``min_by`` runs as a partial aggregate, so only
@@ -41,17 +42,17 @@ def sheet_by_bag(
     present = set(sheet.columns)
     cells = [f"{cell_int_sql(f'`{c}`') if c in present else 'CAST(0 AS BIGINT)'} AS `{c}`" for c in items]
     kept = [f"`{c}`" for c in keep]
-    rows = sheet.selectExpr(f"{bag_key_sql(f'`{key_col}`')} AS bag", "sheet_row", *kept, *cells).where("bag IS NOT NULL")
+    rows = sheet.selectExpr(*by, f"{bag_key_sql(f'`{key_col}`')} AS bag", "sheet_row", *kept, *cells)
     fields = ", ".join(f"`{c}`" for c in (*keep, *items))
-    first = rows.groupBy("bag").agg(F.expr(f"min_by(struct({fields}), sheet_row)").alias("_first"))
-    return first.selectExpr("bag", *[f"_first.`{c}` AS `{c}`" for c in (*keep, *items)])
+    first = rows.where("bag IS NOT NULL").groupBy(*by, "bag").agg(F.expr(f"min_by(struct({fields}), sheet_row)").alias("_first"))
+    return first.selectExpr(*by, "bag", *[f"_first.`{c}` AS `{c}`" for c in (*keep, *items)])
 
 
-def select_bags(sheet: DataFrame, bags=None, key_col: str = "bag_number") -> DataFrame:
+def select_bags(sheet: DataFrame, bags=None, key_col: str = "bag_number", without=()) -> DataFrame:
     """Rows of a sheet whose canonical bag key is among ``bags`` (a list of
-    keys, or a DataFrame with a ``bag`` column, joined as a left semi join);
-    ``None`` keeps every row with a key."""
-    keyed = keyed_rows(sheet, key_col)
+    keys, or a DataFrame with a ``bag`` column, joined as a left semi join)
+    and not among the keys in ``without``; ``None`` keeps every row with a key."""
+    keyed = keyed_rows(sheet, key_col).where(~F.col("bag").isin(*without))
     if bags is None:
         return keyed.drop("bag")
     if isinstance(bags, DataFrame):

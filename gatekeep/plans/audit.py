@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatekeep.config import DEFAULT
+from gatekeep.config import CHECKED_IN, DEFAULT
 from gatekeep.operators import attribution as attr
 from gatekeep.operators import audit as aud
+from gatekeep.operators.ledger import filter_ledger
+from gatekeep.operators.sheets import select_bags
 from gatekeep.plans.common import latest_ledger, tables
 
 
@@ -103,3 +105,34 @@ def gate_shortages(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     audit = aud.bag_audit(latest_ledger(t), t.bag_prepack, t.bag_counts, t.bag_extras, t.bag_adjustments)
     return aud.gate_shortages(audit, t.bag_prepack)
+
+
+def bag_audit_for_selection(
+    spark: SparkSession,
+    tables_dir: str,
+    categories=None,
+    agents=None,
+    statuses=(CHECKED_IN,),
+    bags=None,
+    without_bags=tuple(str(n) for n in range(1, 13)),
+) -> DataFrame:
+    """The audit over the selected part of the ledger and the selected bags.
+
+    ``None`` selects everything and an empty collection nothing.  By default
+    checked-in tickets are audited, without the box office's bags 1 to 12.
+    """
+    t = tables(spark, tables_dir)
+    ledger = filter_ledger(latest_ledger(t), categories, agents, statuses)
+    prepack = select_bags(t.bag_prepack, bags, without=without_bags)
+    return aud.bag_audit(ledger, prepack, t.bag_counts, t.bag_extras, t.bag_adjustments)
+
+
+def cash_bag_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per audited bag, the cash it should hold against the cash counted."""
+    t = tables(spark, tables_dir)
+    return aud.cash_reconciliation(latest_ledger(t), t.bag_prepack, t.bag_counts, t.bag_extras, t.bag_adjustments)
+
+
+def bag_audit_by_gate_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit roll-up per gate and day, and per shift within the day."""
+    return aud.audit_by_gate_day(bag_audit(spark, tables_dir), tables(spark, tables_dir).bag_prepack)

@@ -129,38 +129,25 @@ def _audit_sql(all_bags: bool) -> str:
     scope = (
         "bags AS (SELECT bag FROM packed UNION SELECT bag FROM counted)"
         if all_bags
-        else f"bags AS (SELECT bag FROM counted WHERE bag IN (SELECT {_bag_key('bag_number')} FROM roster))"
+        else "bags AS (SELECT bag FROM counted WHERE bag IN (SELECT bag FROM roster_packed))"
     )
     diff = ",\n    ".join(
         f"coalesce(c.{i},0) + coalesce(s.{i},0) + coalesce(a.{i},0) - coalesce(p.{i},0) - coalesce(e.{i},0) AS {i}"
         for i in items
     )
     total = " + ".join(i for i in items if i not in TOTAL_EXEMPT)
-    if all_bags:
-        scan_source = f""",
-all_scans AS (SELECT * FROM ledger WHERE agent IN (SELECT name FROM bag_prepack)),
-all_shifts AS (
-  SELECT * FROM (
-    SELECT {_bag_key('bag_number')} AS bag, lower({_strip('name')}) AS name_key,
-      {_bound('start_date', 'shift_start')} AS start_ts, {_bound('end_date', 'shift_end')} AS end_ts
-    FROM bag_prepack WHERE name IS NOT NULL AND {_strip('name')} <> '')
-  WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL AND bag IS NOT NULL
-),
-audit_matches AS (
-  SELECT s.*, sh.bag AS shift_bag FROM all_scans s JOIN all_shifts sh
-    ON s.agent_key = sh.name_key AND s.checkin_ts BETWEEN sh.start_ts AND sh.end_ts
-)"""
-    else:
-        scan_source = ",\naudit_matches AS (SELECT * FROM matches WHERE shift_bag IS NOT NULL)"
-    return f"""WITH {LEDGER_CTE}{SHIFTS_CTE}{scan_source},
+    return f"""WITH {LEDGER_CTE}{SHIFTS_CTE},
 counted AS ({_sheet('bag_counts', items, items)}),
-packed AS ({_sheet('bag_prepack', items, items)}),
+roster_packed AS ({_sheet('roster', items, items)}),
+packed AS (
+  SELECT * FROM roster_packed
+  UNION ALL SELECT * FROM ({_sheet('bag_prepack', items, items)}) WHERE bag NOT IN (SELECT bag FROM roster_packed)),
 extra AS ({_sheet('bag_extras', items, items)}),
 adjust AS ({_sheet('bag_adjustments', items, items)}),
 scanned AS (
   SELECT shift_bag AS bag,
     {_item_aggs(True)}
-  FROM audit_matches GROUP BY 1
+  FROM matches WHERE shift_bag IS NOT NULL GROUP BY 1
 ),
 {scope},
 disc AS (
