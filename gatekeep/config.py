@@ -108,6 +108,15 @@ DESTINATIONS: tuple[Destination, ...] = (
 # The four inventory sheets, by table name.
 SHEET_TABLES = ("bag_prepack", "bag_counts", "bag_extras", "bag_adjustments")
 
+# The same sheets in that order, by the tab name that fetched bodies carry.
+SHEET_TABS = ("prepack", "counted", "extras", "auditor")
+
+# Columns of the sheets that say whose bag it is and when it was out.
+SHIFT_COLUMNS = ("bag_number", "name", "start_date", "shift_start", "end_date", "shift_end")
+
+# Items without a column in the auditor's sheet, and so never audited.
+UNAUDITED = ("meals",)
+
 
 @dataclass(frozen=True)
 class AuditConfig:

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatekeep.config import CHECKED_IN, KIOSK_AGENT, NOT_CHECKED_IN
-from gatekeep.functions import parse_checkin
-from gatekeep.sources.snapshots import export_stamp, export_versions
+from gatekeep.config import CASH_COLUMN, CHECKED_IN, DEFAULT, KIOSK_AGENT, NOT_CHECKED_IN, AuditConfig
+from gatekeep.functions import collapse_sql, parse_checkin, sql_literal, strip_sql
+from gatekeep.operators.ledger import CategoryRule, category_sql, prepare_ledger
+from gatekeep.operators.sheets import sheet_by_bag
+from gatekeep.sources.snapshots import export_stamp, export_versions, version_order
 
 # Ticket fields whose change counts as a change of the ticket.
 TRACKED_FIELDS = (
@@ -196,3 +198,95 @@ def kpis_per_export(tickets: DataFrame) -> DataFrame:
         F.count_if(agent == KIOSK_AGENT).alias("kiosk"),
         F.count_if(F.col("agent").isNull()).alias("no_agent"),
     )
+
+
+def last_known_tickets(tickets: DataFrame) -> DataFrame:
+    """One row per ticket: its columns in the newest export that shows it, and
+    the ``first_file`` that did.
+
+    The input may hold rows of an earlier result, so a kept table is brought up
+    to date with ``last_known_tickets(kept.unionByName(export, allowMissingColumns=True))``,
+    in any order of exports and with an export merged twice.
+    """
+    first = "coalesce(first_file, export_file)" if "first_file" in tickets.columns else "export_file"
+    kept = [c for c in tickets.columns if c not in ("ticket_id", "first_file")]
+    return (
+        tickets.withColumn("_first", F.expr(first))
+        .groupBy("ticket_id")
+        .agg(
+            F.min_by("_first", version_order(F.col("_first"))).alias("first_file"),
+            F.max_by(F.struct(*kept), version_order(F.col("export_file"))).alias("_last"),
+        )
+        .select("ticket_id", "first_file", "_last.*")
+    )
+
+
+def ticket_register(known: DataFrame, newest: str | None, rules: list[CategoryRule]) -> DataFrame:
+    """:func:`last_known_tickets` in ledger terms; ``gone`` marks tickets that
+    the ``newest`` export no longer shows."""
+    return prepare_ledger(known, rules).select(
+        "ticket_id",
+        "first_file",
+        F.col("export_file").alias("last_file"),
+        (F.col("export_file") != F.lit(newest)).alias("gone"),
+        "status",
+        "first_name",
+        "last_name",
+        "ticket_name",
+        "category",
+        "checkin_ts",
+        "agent",
+        "refunded_by",
+        parse_checkin("refund_text").alias("refund_ts"),
+        "cash",
+    )
+
+
+def stock_outlook(
+    tickets: DataFrame, rules: list[CategoryRule], prepack: DataFrame, extras: DataFrame, cfg: AuditConfig = DEFAULT
+) -> DataFrame:
+    """Per export and item: stock left after the tickets checked in, against
+    the tickets still to arrive; a negative surplus means the item runs out."""
+    items = [(label, column) for label, column in cfg.items if column != CASH_COLUMN]
+    columns = [column for _, column in items]
+    stock = sheet_by_bag(prepack, columns).unionByName(sheet_by_bag(extras, columns))
+    supply = stock.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns)).unpivot([], columns, "item", "supply")
+    labels = ", ".join(f"{sql_literal(label.lower())}, {sql_literal(column)}" for label, column in items)
+    states = tickets.selectExpr(
+        "export_file",
+        "ticket_id",
+        f"map({labels})[lower({category_sql('ticket_name', rules)})] item",
+        "checkin_text is not null arrived",
+        f"checkin_text is null and coalesce(lower({strip_sql('status')}) <> 'refunded', true) expected",
+    ).distinct()
+    return tickets.sparkSession.sql(
+        f"""
+        with counts as (
+            select export_file, item, count_if(arrived) handed_out, count_if(expected) outstanding
+            from {{states}} group by export_file, item),
+        lines as (select export_file, explode(map_values(map({labels}))) item from (select distinct export_file from counts))
+        select export_file, item, supply, coalesce(handed_out, 0L) handed_out, supply - coalesce(handed_out, 0L) remaining,
+            coalesce(outstanding, 0L) outstanding, supply - coalesce(handed_out, 0L) - coalesce(outstanding, 0L) surplus
+        from lines join {{supply}} using (item) left join counts using (export_file, item)""",
+        states=states,
+        supply=supply,
+    )
+
+
+def ticket_transfer_chain(holders: DataFrame) -> DataFrame:
+    """Every change of a ticket's attendee name between exports, numbered in
+    order.  Exports without a name are passed over; letter case does not count.
+
+    Both windows are per ticket, which has a few rows per export at most; a
+    repeated row equals its predecessor and so makes no change.
+    """
+    name = collapse_sql("concat_ws(' ', holder_first_name, holder_last_name)")
+    known = holders.selectExpr("ticket_id", "export_file", f"{name} to_name").where("to_name <> ''")
+    in_order = Window.partitionBy("ticket_id").orderBy(version_order(F.col("export_file")))
+    return (
+        known.withColumn("previous_file", F.lag("export_file").over(in_order))
+        .withColumn("from_name", F.lag("to_name").over(in_order))
+        .where("lower(from_name) <> lower(to_name)")
+        .withColumn("step", F.row_number().over(in_order).cast("bigint"))
+        .select("ticket_id", "step", "previous_file", "export_file", "from_name", "to_name")
+    )

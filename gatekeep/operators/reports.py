@@ -275,3 +275,22 @@ def arrival_time_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFra
         .agg(F.count("*").alias("rows"), q.alias("q"))
         .select("category", "rows", back(0).alias("p10"), back(1).alias("p50"), back(2).alias("p90"))
     )
+
+
+def arrival_curves(ledger: DataFrame, width_minutes: int = 30) -> DataFrame:
+    """Arrivals per bucket and ticket name, with the total of that name and of
+    all names up to the bucket's end.
+
+    Rows are counted first; the running sums go over buckets, whose number
+    depends on the length of the event only.
+    """
+    return ledger.sparkSession.sql(
+        """
+        with totals as (
+            select bucket_start, sum(sum(arrivals)) over (order by bucket_start) running_total
+            from {arrivals} group by bucket_start)
+        select bucket_start, group_value ticket_name, arrivals,
+            sum(arrivals) over (partition by group_value order by bucket_start) name_total, running_total
+        from {arrivals} join totals using (bucket_start)""",
+        arrivals=arrivals_by_bucket(ledger, width_minutes, "ticket_name"),
+    )

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatekeep.config import NOT_CHECKED_IN
+from gatekeep.config import NOT_CHECKED_IN, RESERVE_HOLDER
 from gatekeep.functions import name_key
-from gatekeep.operators.attribution import off_shift_scans, shift_matches
+from gatekeep.operators.attribution import off_shift_scans, scan_counts, shift_matches
 from gatekeep.operators.reports import hour_of
 from gatekeep.operators.sheets import sheet_by_bag
 
@@ -155,3 +155,37 @@ def bag_gate(prepack: DataFrame) -> DataFrame:
     """Gate of each bag's first packed row."""
     return sheet_by_bag(prepack, [], keep=("gate",))
 
+
+
+def gate_staff_load(scans: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Per gate and clock hour: people on shift, those of them without a scan
+    there in that hour, and scans per person; reserve bags are left out.
+
+    Shifts are cut to the hours between the first and the last scan, so a
+    mistyped end date adds no hours.
+    """
+    staffed = shifts.where(F.col("name") != RESERVE_HOLDER)
+    return scans.sparkSession.sql(
+        """
+        with matched as (
+            select gate, name_key, cast(date_trunc('hour', checkin_ts) as timestamp_ntz) hour_start, sum(n) scans
+            from {matches} group by all),
+        present as (
+            select gate, name_key,
+                greatest(cast(date_trunc('hour', start_ts) as timestamp_ntz), (select min(hour_start) from matched)) first,
+                least(cast(date_trunc('hour', end_ts - interval 1 microsecond) as timestamp_ntz),
+                    (select max(hour_start) from matched)) last
+            from {shifts} where start_ts < end_ts and exists (select 1 from matched)),
+        people as (
+            select gate, name_key, hour_start, scans, false on_shift from matched
+            union all
+            select gate, name_key, explode(sequence(first, last, interval 1 hour)), 0L, true
+            from present where first <= last),
+        per_person as (
+            select gate, name_key, hour_start, sum(scans) scans, bool_or(on_shift) on_shift from people group by all)
+        select gate, hour_start, count_if(on_shift) staff, count_if(on_shift and scans = 0) idle, sum(scans) scans,
+            sum(scans) / nullif(count_if(on_shift), 0) scans_per_staff
+        from per_person group by gate, hour_start""",
+        matches=shift_matches(scan_counts(scans), staffed, carry=("gate", "name_key")),
+        shifts=staffed.select("gate", "name_key", "start_ts", "end_ts"),
+    )

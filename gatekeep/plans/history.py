@@ -8,6 +8,7 @@ from gatekeep.operators import history as hist
 from gatekeep.operators.audit import bag_audit
 from gatekeep.operators.ledger import prepare_ledger
 from gatekeep.plans.common import rules_of, tables
+from gatekeep.sources.snapshots import latest_export_name
 
 
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +43,21 @@ def bag_audit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bag_audit(
         ledger, t.bag_prepack, t.bag_counts, t.bag_extras, t.bag_adjustments, by=("export_file",)
     )
+
+
+def ticket_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticket ever exported, as last seen."""
+    t = tables(spark, tables_dir)
+    known = hist.last_known_tickets(t.ticket_exports)
+    return hist.ticket_register(known, latest_export_name(t.ticket_exports), rules_of(t))
+
+
+def stock_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock left against tickets still to arrive, for every export."""
+    t = tables(spark, tables_dir)
+    return hist.stock_outlook(t.ticket_exports, rules_of(t), t.bag_prepack, t.bag_extras)
+
+
+def ticket_transfer_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of attendee names, to find resold tickets."""
+    return hist.ticket_transfer_chain(tables(spark, tables_dir).ticket_holders)

@@ -598,3 +598,103 @@ cells AS (
   UNION ALL SELECT * FROM {_sheet_long('bag_adjustments', 'Auditor', _ADJ_COLS)})
 SELECT c.destination, c.bag, c.item, CAST(coalesce(l.value, c.value) AS BIGINT) AS value
 FROM cells c LEFT JOIN latest l ON c.destination = l.destination AND c.bag = l.bag AND c.item = l.item"""
+
+
+# The audit of checked-in tickets without the bags 1 to 12.
+BAG_AUDIT_FOR_SELECTION_SQL = BAG_AUDIT_SQL.replace(
+    "numbered AS (SELECT *, row_number() OVER () AS rid FROM latest)",
+    "numbered AS (SELECT *, row_number() OVER () AS rid FROM latest WHERE status = 'Checked In')",
+).replace(
+    "SELECT * FROM bag_prepack\n  WHERE name IN (SELECT agent FROM ledger) OR name = 'EXTRAS'",
+    f"SELECT * FROM bag_prepack\n  WHERE (name IN (SELECT agent FROM ledger) OR name = 'EXTRAS')\n"
+    f"    AND {_bag_key('bag_number')} NOT IN ({', '.join(repr(str(n)) for n in range(1, 13))})",
+)
+
+CASH_BAG_RECONCILIATION_SQL = f"""WITH audit AS ({BAG_AUDIT_SQL}),
+roster_rows AS (SELECT arg_min(coalesce(name, ''), sheet_row) AS holder, {_bag_key('bag_number')} AS bag,
+    arg_min({_cell_int('cash')}, sheet_row) AS opening
+  FROM bag_prepack WHERE name = 'EXTRAS' OR name IN (
+    SELECT coalesce(agent, 'Not Checked In') FROM ticket_exports
+    WHERE export_file = (SELECT arg_max(export_file, {_STAMP}) FROM ticket_exports))
+  GROUP BY 2),
+e AS ({_sheet('bag_extras', ['cash'], ['cash'])}), c AS ({_sheet('bag_counts', ['cash'], ['cash'])}),
+a AS ({_sheet('bag_adjustments', ['cash'], ['cash'])}),
+s AS (WITH {LEDGER_CTE}{SHIFTS_CTE} SELECT shift_bag AS bag, sum(cash) AS cash FROM matches GROUP BY 1)
+SELECT bag, holder, opening, coalesce(e.cash, 0) AS added, coalesce(s.cash, 0) AS taken,
+  opening + coalesce(e.cash, 0) + coalesce(s.cash, 0) AS expected, c.cash AS counted, coalesce(a.cash, 0) AS adjusted,
+  c.cash + coalesce(a.cash, 0) - opening - coalesce(e.cash, 0) - coalesce(s.cash, 0) AS difference
+FROM audit JOIN roster_rows USING (bag) JOIN c USING (bag) LEFT JOIN e USING (bag) LEFT JOIN a USING (bag)
+  LEFT JOIN s USING (bag)"""
+
+_FIRST_ROW = f"""SELECT {_bag_key('bag_number')} AS bag, unnest(arg_min({{'gate': gate, 'shift': shift,
+    'event_day': coalesce({', '.join(f"try_strptime({_collapse('start_date')}, '{f}')" for f in _DATE_FMTS)})::DATE}}, sheet_row))
+  FROM bag_prepack GROUP BY 1"""
+_ROLL_UP = """count(*) AS bags, count_if(total_discrepancy < 0) AS short_bags, sum(total_discrepancy) AS net,
+  sum(least(total_discrepancy, 0)) AS shortage, """ + ", ".join(f"sum({c}) AS {c}" for c in _AUDIT_ITEMS)
+
+BAG_AUDIT_BY_GATE_DAY_SQL = f"""WITH audit AS ({BAG_AUDIT_SQL}),
+rows AS (SELECT * FROM audit LEFT JOIN ({_FIRST_ROW}) USING (bag))
+SELECT 'day' AS level, gate, event_day, NULL AS shift, {_ROLL_UP} FROM rows GROUP BY gate, event_day
+UNION ALL SELECT 'shift', gate, event_day, shift, {_ROLL_UP} FROM rows GROUP BY gate, event_day, shift"""
+
+GATE_STAFF_LOAD_SQL = f"""{_SCANS},
+m AS (SELECT shift_gate AS gate, agent_key, date_trunc('hour', checkin_ts) AS h FROM matches
+  JOIN shifts USING (shift_id) WHERE name <> 'EXTRAS'),
+hours AS (SELECT unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM m),
+staffed AS (SELECT DISTINCT gate, name_key, h FROM shifts JOIN hours
+  ON start_ts < end_ts AND start_ts < h + INTERVAL 1 HOUR AND end_ts > h WHERE name <> 'EXTRAS'),
+slots AS (SELECT gate, h FROM m UNION SELECT gate, h FROM staffed)
+SELECT *, scans / nullif(staff, 0) AS scans_per_staff FROM (
+SELECT gate, h AS hour_start,
+  (SELECT count(*) FROM staffed s WHERE s.h = o.h AND s.gate IS NOT DISTINCT FROM o.gate) AS staff,
+  (SELECT count(*) FROM staffed s WHERE s.h = o.h AND s.gate IS NOT DISTINCT FROM o.gate AND NOT EXISTS (
+     SELECT 1 FROM m WHERE m.h = s.h AND m.gate IS NOT DISTINCT FROM s.gate AND m.agent_key = s.name_key)) AS idle,
+  (SELECT count(*) FROM m WHERE m.h = o.h AND m.gate IS NOT DISTINCT FROM o.gate) AS scans
+FROM slots o)"""
+
+ARRIVAL_CURVES_SQL = f"""{_LEDGER},
+b AS (SELECT time_bucket(INTERVAL 15 MINUTE, checkin_ts) AS t, ticket_name FROM ledger
+  WHERE checkin_ts IS NOT NULL AND category IN ('Weekend', 'Saturday', 'Sunday') AND status IN ('Checked In', 'Refunded'))
+SELECT t AS bucket_start, ticket_name, count(*) AS arrivals,
+  (SELECT count(*) FROM b x WHERE x.t <= b.t AND x.ticket_name IS NOT DISTINCT FROM b.ticket_name) AS name_total,
+  (SELECT count(*) FROM b x WHERE x.t <= b.t) AS running_total
+FROM b GROUP BY t, ticket_name"""
+
+# The ledger of the rows that show each ticket last.
+_LAST_SEEN = LEDGER_CTE.replace(LATEST_TICKETS_CTE, f"""
+latest AS (SELECT DISTINCT * EXCLUDE (received_at) FROM ticket_exports
+  QUALIFY {_STAMP} = max({_STAMP}) OVER (PARTITION BY ticket_id))""").replace(
+    "checkin_text, price_text, refunded_by", "checkin_text, refund_text, refunded_by, export_file"
+)
+TICKET_REGISTER_SQL = f"""WITH {_LAST_SEEN}
+SELECT ticket_id, first_file, export_file AS last_file, export_file <> (SELECT max_by(export_file, {_STAMP}) FROM ticket_exports) AS gone,
+  status, first_name, last_name, ticket_name, category, checkin_ts, agent, refunded_by,
+  try_strptime({_collapse('refund_text')}, '%b %d, %Y %I:%M %p') AS refund_ts, cash
+FROM ledger JOIN (SELECT ticket_id, min_by(export_file, {_STAMP}) AS first_file FROM ticket_exports GROUP BY 1) USING (ticket_id)"""
+
+_STOCK_ITEMS = [(label, c) for label, c in ITEMS if c != CASH_COLUMN]
+_EVERY_EXPORT = LEDGER_CTE.replace(
+    LATEST_TICKETS_CTE, "latest AS (SELECT DISTINCT * EXCLUDE (received_at) FROM ticket_exports)"
+).replace("checkin_text, price_text", "checkin_text, export_file")
+STOCK_OUTLOOK_SQL = f"""WITH {_EVERY_EXPORT},
+items AS (SELECT unnest({[label.lower() for label, _ in _STOCK_ITEMS]}) AS label, unnest({[c for _, c in _STOCK_ITEMS]}) AS item),
+stock AS (UNPIVOT (
+  {_sheet('bag_prepack', [c for _, c in _STOCK_ITEMS], [c for _, c in _STOCK_ITEMS])}
+  UNION ALL {_sheet('bag_extras', [c for _, c in _STOCK_ITEMS], [c for _, c in _STOCK_ITEMS])}
+) ON {', '.join(c for _, c in _STOCK_ITEMS)} INTO NAME item VALUE v),
+supplies AS (SELECT item, sum(v) AS supply FROM stock GROUP BY 1)
+SELECT f.export_file, item, any_value(supply) AS supply, count(checkin_text) AS handed_out,
+  any_value(supply) - count(checkin_text) AS remaining,
+  count_if(ticket_id IS NOT NULL AND checkin_text IS NULL AND coalesce(lower({_strip('status')}) <> 'refunded', true)) AS outstanding,
+  any_value(supply) - count(checkin_text)
+    - count_if(ticket_id IS NOT NULL AND checkin_text IS NULL AND coalesce(lower({_strip('status')}) <> 'refunded', true)) AS surplus
+FROM (SELECT DISTINCT export_file FROM ticket_exports) f CROSS JOIN items JOIN supplies USING (item)
+  LEFT JOIN ledger l ON l.export_file = f.export_file AND lower(l.category) = label GROUP BY 1, 2"""
+
+TICKET_TRANSFER_CHAIN_SQL = f"""WITH named AS (
+  SELECT DISTINCT ticket_id, export_file, {_STAMP} AS stamp,
+    {_collapse("concat_ws(' ', holder_first_name, holder_last_name)")} AS to_name FROM ticket_holders),
+steps AS (SELECT *, lag(export_file) OVER w AS previous_file, lag(to_name) OVER w AS from_name
+  FROM named WHERE to_name <> '' WINDOW w AS (PARTITION BY ticket_id ORDER BY stamp))
+SELECT ticket_id, row_number() OVER (PARTITION BY ticket_id ORDER BY stamp) AS step, previous_file, export_file, from_name, to_name
+FROM steps WHERE lower(from_name) <> lower(to_name)"""

@@ -45,6 +45,19 @@ def arrivals_by_bucket(spark: SparkSession, tables_dir: str, width_minutes: int
     return rep.arrivals_by_bucket(latest_ledger(tables(spark, tables_dir)), width_minutes, by)
 
 
+def arrival_curves(
+    spark: SparkSession,
+    tables_dir: str,
+    categories=("Weekend", "Saturday", "Sunday"),
+    agents=None,
+    statuses=(CHECKED_IN, "Refunded"),
+    width_minutes: int = 15,
+) -> DataFrame:
+    """Arrivals and running totals per ticket name, for the selected tickets."""
+    ledger = filter_ledger(latest_ledger(tables(spark, tables_dir)), categories, agents, statuses)
+    return rep.arrival_curves(ledger, width_minutes)
+
+
 def checkin_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.checkin_matrix(latest_ledger(tables(spark, tables_dir)))
 
@@ -68,7 +81,11 @@ def ledger_kpis(
     agents=(KIOSK_AGENT,),
     categories=None,
 ) -> DataFrame:
-    ledger = latest_ledger(tables(spark, tables_dir))
+    return selection_kpis(latest_ledger(tables(spark, tables_dir)), statuses, agents, categories)
+
+
+def selection_kpis(ledger: DataFrame, statuses=(CHECKED_IN,), agents=(KIOSK_AGENT,), categories=None) -> DataFrame:
+    """All rows of a ledger, those in the statuses, and those that pass every selection."""
     in_status = select_values(F.col("status"), statuses)
     in_all = in_status & select_values(F.col("agent"), agents) & select_values(F.col("category"), categories)
     return rep.ledger_kpis(ledger, in_status, in_all)
@@ -158,6 +175,11 @@ def gate_arrivals_by_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff.gate_arrivals_by_bucket(*_scans_and_shifts(spark, tables_dir))
 
 
+def gate_staff_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scans per person on shift, per gate and hour."""
+    return staff.gate_staff_load(*_scans_and_shifts(spark, tables_dir))
+
+
 def off_shift_rate_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff.off_shift_rate_by_agent(*_scans_and_shifts(spark, tables_dir))
 

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = (
     "ticket_exports",
+    "ticket_holders",
     "bag_prepack",
     "bag_counts",
     "bag_extras",
