@@ -106,21 +106,23 @@ def ledger_kpis(ledger: DataFrame, in_status, in_all) -> DataFrame:
     )
 
 
-def cumulative_scans(ledger: DataFrame, ticket_block: int = 1 << 16) -> DataFrame:
-    """Timed rows numbered 1..N by (checkin_ts, ticket_id), without gathering
-    rows into one partition.
+def cumulative_scans(ledger: DataFrame, ticket_block: int = 1 << 16, by: str = "category") -> DataFrame:
+    """Timed rows numbered 1..N by (checkin_ts, ticket_id), with their category
+    or ticket name (``by``), without gathering rows into one partition.
 
     Rows are counted per check-in time and block of ticket ids; the counts
     give each block's first number, and rows are numbered within their block.
     Neither depends on how the data is partitioned.  The only window without a
     key runs over the distinct check-in times, whole minutes of the event.
     """
+    if by not in ("category", "ticket_name"):
+        raise ValueError("by must be 'category' or 'ticket_name'")
     timed = ledger.where("checkin_ts is not null").selectExpr(
-        "ticket_id", "checkin_ts", "category", f"coalesce(ticket_id div {ticket_block}, {2**62}) block"
+        "ticket_id", "checkin_ts", by, f"coalesce(ticket_id div {ticket_block}, {2**62}) block"
     )
     return ledger.sparkSession.sql(
-        """
-        with counts as (select checkin_ts, block, count(*) n from {timed} group by checkin_ts, block),
+        f"""
+        with counts as (select checkin_ts, block, count(*) n from {{timed}} group by checkin_ts, block),
         times as (
             select checkin_ts, (sum(sum(n)) over (order by checkin_ts)) - sum(n) before
             from counts group by checkin_ts),
@@ -128,8 +130,8 @@ def cumulative_scans(ledger: DataFrame, ticket_block: int = 1 << 16) -> DataFram
             select checkin_ts, block, before + (sum(n) over (partition by checkin_ts order by block)) - n before
             from counts join times using (checkin_ts))
         select before + row_number() over (partition by checkin_ts, block order by ticket_id) running,
-            ticket_id, checkin_ts, category
-        from {timed} join starts using (checkin_ts, block)""",
+            ticket_id, checkin_ts, {by}
+        from {{timed}} join starts using (checkin_ts, block)""",
         timed=timed,
     )
 

@@ -41,8 +41,18 @@ def ledger_report(
     return rep.ledger_report(ledger, sort_by, ascending)
 
 
-def arrivals_by_bucket(spark: SparkSession, tables_dir: str, width_minutes: int = 30, by: str = "category") -> DataFrame:
-    return rep.arrivals_by_bucket(latest_ledger(tables(spark, tables_dir)), width_minutes, by)
+def arrivals_by_bucket(
+    spark: SparkSession,
+    tables_dir: str,
+    width_minutes: int = 30,
+    by: str = "category",
+    categories=None,
+    agents=None,
+    statuses=None,
+) -> DataFrame:
+    """Arrivals per time bucket, of all tickets or the selected ones."""
+    ledger = filter_ledger(latest_ledger(tables(spark, tables_dir)), categories, agents, statuses)
+    return rep.arrivals_by_bucket(ledger, width_minutes, by)
 
 
 def arrival_curves(
@@ -91,8 +101,12 @@ def selection_kpis(ledger: DataFrame, statuses=(CHECKED_IN,), agents=(KIOSK_AGEN
     return rep.ledger_kpis(ledger, in_status, in_all)
 
 
-def cumulative_scans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rep.cumulative_scans(latest_ledger(tables(spark, tables_dir)))
+def cumulative_scans(
+    spark: SparkSession, tables_dir: str, categories=None, agents=None, statuses=None, by: str = "category"
+) -> DataFrame:
+    """Numbered check-ins of all tickets or the selected ones, labelled by category or ticket name."""
+    ledger = filter_ledger(latest_ledger(tables(spark, tables_dir)), categories, agents, statuses)
+    return rep.cumulative_scans(ledger, by=by)
 
 
 def checkins_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Odd inputs with results written out by hand.  All rows are made up for the tests."""
 
+import datetime
 import json
+import random
 
 from gatekeep.config import EXPORT_HEADERS
 from gatekeep.operators import attribution, corrections, history, reports
 from gatekeep.sources import sheet_bodies
 from gatekeep.sources.exports import ingest_exports, read_ticket_table
+from gatekeep.plans import reports as plans
 from gatekeep.session import configure
+from gatekeep.streaming import jobs
 
 
 def test_running_numbers_do_not_depend_on_partitions(spark):
@@ -79,3 +83,55 @@ def test_coverage_counts_rows(spark):
     ledger = spark.createDataFrame([("Ana",)] * 3 + [("Bo",), (None,)], "agent string")
     roster = spark.createDataFrame([("Ana",), ("Ana",)], "name string")
     assert tuple(attribution.attribution_coverage(ledger, roster).first()) == (3, 2)
+
+
+def test_late_corrections_equal_brute_force(spark):
+    random.seed(7)
+    start = datetime.datetime(2026, 6, 19, 10)
+    rows = [(seq, start + datetime.timedelta(seconds=seq * 5 + random.choice([0, 0, 40, 900, 9000]))) for seq in range(3, 500)]
+    rows += [rows[40], rows[40], (17, start), (None, start), (600, None), (601, start), (602, start)]
+    table = spark.createDataFrame(rows, "seq long, received_at timestamp_ntz")
+    known = [(seq, at) for seq, at in rows if seq is not None and at is not None]
+    want = [(seq, at, sum(s > seq and a < at for s, a in known)) for seq, at in known]
+    got = corrections.late_corrections(table).collect()
+    assert sorted(map(tuple, got)) == sorted(row for row in want if row[2])
+    assert corrections.late_corrections(table.limit(0)).collect() == []
+
+
+def test_correction_drafts(spark):
+    def sheet(columns, rows):
+        return spark.createDataFrame(rows, f"sheet_row long, bag_number string, {columns}")
+
+    packed = sheet("name string", [(2, "7.0", "Ana"), (3, "7", "Bo"), (4, "9", None)])
+    sheets = {
+        "Counted": sheet("notes string, saturday string, meals string", [(3, "7", "b", "1", "1"), (2, " 7 ", None, "12.9", "5")]),
+        "Extras": sheet("notes string, saturday string", [(2, "8", "top-up", "-3.5"), (3, None, "", "4")]),
+        "Auditor": sheet("notes string, first_flush string", [(2, "9", "", "many")]),
+    }
+    drafts = corrections.correction_drafts(sheets, packed)
+    assert drafts.columns == ["destination", "bag", "item", "holder", "notes", "quantity"]
+    assert sorted(map(tuple, drafts.collect())) == [
+        ("Auditor", "9", "first_flush", None, "", 0),
+        ("Counted", "7", "saturday", "Ana", "", 12),
+        ("Extras", "8", "saturday", "Not assigned", "top-up", -3),
+    ]
+
+
+def test_running_numbers_of_chosen_tickets(spark, small):
+    every = plans.cumulative_scans(spark, small).where("category = 'Saturday'").orderBy("running").collect()
+    chosen = plans.cumulative_scans(spark, small, categories=["Saturday"], by="ticket_name").orderBy("running").collect()
+    assert [r.ticket_id for r in chosen] == [r.ticket_id for r in every] != []
+    assert [r.running for r in chosen] == list(range(1, len(every) + 1))
+    assert all("saturday" in r.ticket_name.lower() for r in chosen)
+
+
+def test_first_submission_that_arrives_late_is_the_one_kept(spark, tmp_path):
+    # Correction forms made up for this test: seq 1 arrives after its copy, seq 3.
+    for rows in ([(3, "a"), (4, "b")], [(1, "a"), (5, "b")]):
+        spark.createDataFrame(rows, "seq long, payload string").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema("seq long, payload string").parquet(str(tmp_path / "in"))
+        jobs.start_correction_dedupe(stream, str(tmp_path / "state"), str(tmp_path / "progress")).awaitTermination()
+    kept = jobs.read_kept_corrections(spark, str(tmp_path / "state")).collect()
+    assert sorted(map(tuple, kept)) == [(1, "a"), (4, "b")]
+    counted = jobs.read_correction_dedupe(spark, str(tmp_path / "state")).collect()
+    assert sorted(map(tuple, counted)) == [(1, 2), (4, 2)]

@@ -195,6 +195,5 @@ def test_every_report_runs(spark, env):
         reports.unmatched_agents, reports.agent_name_variants, reports.bag_labels,
         history.snapshot_changes, history.new_checkins_per_export, history.export_file_inventory,
         history.kpis_per_export, history.duplicate_export_rows, corrections.correction_payloads,
-        corrections.correction_drafts,
     ):
         assert job(spark, d).count() >= 0
