@@ -96,7 +96,8 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     drop_bits = np.uint64(64 - max(20, math.ceil(math.log2((size + 1) * CELLS_PER_BYTE))))
     docs = docs.drop("n_words", "n_removed")
     names = docs.columns
-    chunked = docs.selectExpr("*", f"cast(pmod(xxhash64(doc_id, octet_length(text)), {n_chunks}) as int) _chunk")
+    chunk_column = f"chunk_of_{max(names, key=len)}"  # longer than any column of docs, so never one of them
+    chunked = docs.selectExpr("*", f"cast(pmod(xxhash64(doc_id, octet_length(text)), {n_chunks}) as int) `{chunk_column}`")
 
     def sketch(key: tuple, table: pa.Table) -> pa.Table:
         cells = np.concatenate([b[-1] for b in _window_blocks(table, length)]) >> drop_bits
@@ -176,7 +177,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
             out.append(pa.table(kept | {"n_words": pa.array(words.counts), "n_removed": pa.array(n_removed)}))
         return pa.concat_tables(out)
 
-    by_chunk = chunked.groupBy("_chunk")
+    by_chunk = chunked.groupBy(f"`{chunk_column}`")
     sketches = by_chunk.applyInArrow(sketch, "_range int, _chunk int, cells binary")
     shared = sketches.groupBy("_range").applyInArrow(repeated, "_chunk int, cells binary")
     windows = by_chunk.cogroup(shared.groupBy("_chunk")).applyInArrow(
