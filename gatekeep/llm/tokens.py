@@ -23,7 +23,8 @@ class TextEncoder:
     Where the tokenizer drops white space and treats every word alone, each
     distinct word is encoded once and its ids are reused, which gives the same
     ids as encoding the whole text, several times faster.  Other tokenizers
-    encode whole texts.  At most about ``max_words`` words are remembered.
+    encode whole texts.  At most about ``max_words`` words are remembered; then
+    all but the first fifth of them, which common words are among, are forgotten.
     """
 
     def __init__(self, path: str, max_words: int = 300_000):
@@ -39,15 +40,19 @@ class TextEncoder:
         self._last = np.zeros(self.vocabulary, bool)  # ids that end a word, if the vocabulary marks them
         if self._by_word and suffix:
             self._last[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self._codes: dict[bytes, int] = {}
+        self._flat = np.zeros(0, np.uint32)
+        self._ends = np.zeros(1, np.int64)
         self._forget()
 
     def _ids(self, texts) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self._codes: dict[bytes, int] = defaultdict(count().__next__)
-        self._flat = np.zeros(0, np.uint32)
-        self._ends = np.zeros(1, np.int64)
+        kept = list(islice(self._codes, self._max_words // 5))
+        self._codes = defaultdict(count(len(kept)).__next__, zip(kept, range(len(kept))))
+        self._ends = self._ends[: len(kept) + 1].copy()
+        self._flat = self._flat[: self._ends[-1]].copy()
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of UTF-8 texts in a row (uint32), and how many each text has."""
@@ -70,13 +75,15 @@ class TextEncoder:
     def _learn(self, new: list[str]) -> None:
         if not new:
             return
-        plain = np.fromiter(map(str.isalpha, new), bool, len(new)) & self._last.any()
+        # Runs of ids up to one that ends a word: letters are one, a mark after them is another.
+        runs = np.fromiter((1 if w.isalpha() else 2 * (w[-1] in ",.;:!?" and w[:-1].isalpha()) for w in new), np.int64, len(new))
+        plain = (runs > 0) & self._last.any()
         sizes = np.zeros(len(new), np.int64)
         joined = [w for w, is_plain in zip(new, plain) if is_plain]
         flat = self._row(" ".join(joined[i : i + 200]) for i in range(0, len(joined), 200))
         ends = np.flatnonzero(self._last[flat]) + 1
-        if len(ends) == len(joined):  # one word is one run of ids up to an id that ends a word
-            sizes[plain] = np.diff(ends, prepend=0)
+        if len(ends) == runs[plain].sum():
+            sizes[plain] = np.diff(ends[np.cumsum(runs[plain]) - 1], prepend=0)
         else:
             plain[:], flat = False, self._row(())
         others = self._ids(w for w, is_plain in zip(new, plain) if not is_plain)
