@@ -10,6 +10,7 @@ stands for one other name.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -85,12 +86,12 @@ class Templates(NamedTuple):
 _NUMBERS, _UNITS = Lookup(_hashes_of(NUMBERS)), Lookup(_hashes_of(UNITS))
 
 
-def templates(texts: list[bytes]) -> Templates:
-    """Read texts as templates.
+def readings(texts: list[bytes]) -> list[Templates]:
+    """Read texts as templates in three ways, which differ in what is a name.
 
-    A word that begins with a digit, or a number word, is a number.  A capital before
-    a small letter inside a sentence starts a name, and names in a row are one.  Case and punctuation
-    do not count.
+    A word that begins with a digit, or a number word, is a number.  Names begin with a capital before a
+    small letter, and names in a row are one.  The first reading has no names, so that case doesn't
+    count; the second has those inside sentences; the third also takes a sentence's first word for one.
     """
     words = Words(texts)
     lower = [text.decode().lower().encode() for text in texts]
@@ -101,30 +102,32 @@ def templates(texts: list[bytes]) -> Templates:
     starts, ends = place[words.starts], place[words.ends]
     some = np.flatnonzero(ends > starts)
     starts, ends, text_of = starts[some], ends[some], words.text_of[some]
-    same_text = np.append(False, text_of[1:] == text_of[:-1])[: len(some)]
     number = _DIGIT[letters[starts]]
     begin, second = (words.bytes[words.starts[some] + i] for i in (0, 1))
     closed = np.append(True, _STOP[words.bytes[words.ends[some] - 1]][:-1])[: len(some)]
-    new_line = words.bytes[words.starts[some] - 1] == 10
-    name = (begin >= 65) & (begin <= 90) & (second >= 97) & same_text & ~closed & ~new_line & ~number
-    heads = np.flatnonzero(~(name & np.append(False, name[:-1])[: len(some)]))
-    ends = ends[np.append(heads[1:], len(some)) - 1] if len(heads) else ends
-    starts, text_of, same_text = starts[heads], text_of[heads], same_text[heads]
-    values = _LETTERS.hashes(letters, starts, ends)
-    kinds = np.where(number[heads], NUMBER, np.where(name[heads], NAME, LITERAL)).astype(np.uint8)
-    kinds[_NUMBERS.present(values)] = NUMBER
-    units = _UNITS.present(values)
-    kinds[units[same_text[units] & (kinds[units - 1] == NUMBER)]] = UNIT
-    hashes = np.where(kinds == LITERAL, values, kinds)
-    return Templates(hashes, kinds, values, np.searchsorted(text_of, np.arange(len(texts) + 1)))
+    opening = closed | (words.bytes[words.starts[some] - 1] == 10) | (np.diff(text_of, prepend=-1) > 0)
+    capital = (begin >= 65) & (begin <= 90) & (second >= 97) & ~number
 
+    def read(name: np.ndarray) -> Templates:
+        heads = np.flatnonzero(~(name & np.append(False, name[:-1])[: len(some)] & ~opening))
+        until = ends[np.append(heads[1:], len(some)) - 1] if len(heads) else ends
+        owner = text_of[heads]
+        values = _LETTERS.hashes(letters, starts[heads], until)
+        kinds = np.where(number[heads], NUMBER, np.where(name[heads], NAME, LITERAL)).astype(np.uint8)
+        kinds[_NUMBERS.present(values)] = NUMBER
+        units = _UNITS.present(values)
+        kinds[units[(np.diff(owner, prepend=-1)[units] == 0) & (kinds[units - 1] == NUMBER)]] = UNIT
+        hashes = np.where(kinds == LITERAL, values, kinds)
+        return Templates(hashes, kinds, values, np.searchsorted(owner, np.arange(len(texts) + 1)))
 
-class Index:
-    """The windows of some benchmark items, by window length."""
+    return [read(name) for name in (np.zeros(len(some), bool), capital & ~opening, capital)]
 
-    def __init__(self, item_ids: list[int], texts: list[bytes]):
-        self.items = templates(texts)
-        self.item_ids = item_ids
+
+class Windows:
+    """The windows of some benchmark items in one reading, by window length."""
+
+    def __init__(self, items: Templates):
+        self.items = items
         sizes = np.diff(self.items.first)
         self.lengths = np.where(sizes >= SHORTEST, np.minimum(sizes, WINDOW), 0)
         self.needed = np.minimum(sizes, SHARED) - self.lengths + 1
@@ -138,10 +141,8 @@ class Index:
                 at = at[own][order]
                 self.by_length[length] = Lookup(hashes[own]), at, item_of[at]
 
-    def search(self, texts: list[bytes]) -> list[list[tuple[int, int]]]:
-        """For each text its items, with the number of windows they share."""
-        found: list[list[tuple[int, int]]] = [[] for _ in texts]
-        read = templates(texts)
+    def search(self, read: Templates) -> Iterator[tuple[int, int, int]]:
+        """Texts, the items in them, and the number of windows they share."""
         for length, (lookup, places, item_of) in self.by_length.items():
             at, hashes = read.windows(length)
             hit = lookup.present(hashes)
@@ -155,8 +156,7 @@ class Index:
             for (text, item), met in pairs.items():
                 n = self._consistent(read, met, length)
                 if n >= self.needed[item]:
-                    found[text].append((self.item_ids[item], n))
-        return found
+                    yield text, item, n
 
     def _consistent(self, read: Templates, met: list[tuple[int, int]], length: int) -> int:
         """How many of an item's windows a text has whose slots are filled alike."""
@@ -174,6 +174,22 @@ class Index:
         return len(windows)
 
 
+class Index:
+    """Some benchmark items in every reading."""
+
+    def __init__(self, item_ids: list[int], texts: list[bytes]):
+        self.item_ids = item_ids
+        self.readings = [Windows(items) for items in readings(texts)]
+
+    def search(self, texts: list[bytes]) -> list[list[tuple[int, int]]]:
+        """For each text its items, with the number of windows they share in the reading that shares most."""
+        found: list[dict[int, int]] = [{} for _ in texts]
+        for windows, read in zip(self.readings, readings(texts)):
+            for text, item, n in windows.search(read):
+                found[text][item] = max(n, found[text].get(item, 0))
+        return [[(self.item_ids[item], n) for item, n in items.items()] for items in found]
+
+
 def index_benchmark(benchmark: DataFrame) -> list[Index]:
     """The benchmark (item_id, text) as search indexes of at most about :data:`ITEMS` items each."""
     items = benchmark.selectExpr("cast(item_id as long) item_id", "text").where("text is not null").distinct()

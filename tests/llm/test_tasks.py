@@ -98,6 +98,18 @@ def test_reworded_slots_are_found_and_must_agree():
     assert literal.search([b"xx THE CAT sat, on the mat and looked at the moon for a while", b"the cat sat on the mat"]) == [[(1, 6 + 1)], []]
 
 
+def found_items(items, texts):
+    """The places in ``items`` of those that each text has."""
+    found = leaks.Index(list(range(len(items))), [x.encode() for x in items]).search([x.encode() for x in texts])
+    return [sorted(i for i, _ in x) for x in found]
+
+
+def test_items_are_found_in_any_case_and_position():
+    apples = "Tom has 12 apples and eats 5. How many apples are left?"
+    copies = [QUESTION.lower(), QUESTION.upper(), f"Q) {apples}", f'He said "so" {apples}', apples.replace("Tom", "Anna").replace("12", "15")]
+    assert found_items([QUESTION, apples], copies) == [[0], [0], [1], [1], [1]]
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(30):
