@@ -2,9 +2,9 @@
 
 Texts are read as templates: numbers, the units after them and names become
 typed slots, all other words stay as they are.  Windows of template words are
-looked up in a hash table of the benchmark's windows; windows that meet must
-then fill their slots alike throughout a question, so that one name always
-stands for one other name.
+looked up in a hash table of the benchmark's windows.  Where windows meet, the
+question is laid over the text and its slots must be filled alike, so that one
+name always stands for one other name.
 """
 
 from __future__ import annotations
@@ -66,12 +66,17 @@ def _hashes_of(words: str) -> np.ndarray:
     return _LETTERS.hashes(table.bytes, table.starts, table.ends)
 
 
+#: An item's windows that a text has in one place, each with its slots' values in the item and in the text.
+Place = dict[int, frozenset[tuple[int, int]]]
+
+
 class Templates(NamedTuple):
-    """Template words of some texts: their hashes, kinds and values, and each text's first one."""
+    """Template words of some texts: their hashes, kinds, values and capitals, and each text's first one."""
 
     hashes: np.ndarray
     kinds: np.ndarray
     values: np.ndarray
+    capitals: np.ndarray
     first: np.ndarray
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +123,7 @@ def readings(texts: list[bytes]) -> list[Templates]:
         units = _UNITS.present(values)
         kinds[units[(np.diff(owner, prepend=-1)[units] == 0) & (kinds[units - 1] == NUMBER)]] = UNIT
         hashes = np.where(kinds == LITERAL, values, kinds)
-        return Templates(hashes, kinds, values, np.searchsorted(owner, np.arange(len(texts) + 1)))
+        return Templates(hashes, kinds, values, capital[heads], np.searchsorted(owner, np.arange(len(texts) + 1)))
 
     return [read(name) for name in (np.zeros(len(some), bool), capital & ~opening, capital)]
 
@@ -150,28 +155,51 @@ class Windows:
             here = np.repeat(at[hit], high - low)
             entry = np.repeat(low, high - low) + np.arange(len(here)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
             text_of = np.searchsorted(read.first, here, "right") - 1
-            pairs = defaultdict(list)
-            for text, item, a, b in zip(text_of.tolist(), item_of[entry].tolist(), here.tolist(), places[entry].tolist()):
-                pairs[text, item].append((a, b))
-            for (text, item), met in pairs.items():
-                n = self._consistent(read, met, length)
+            starts = defaultdict(set)
+            for text, item, start in zip(text_of.tolist(), item_of[entry].tolist(), (here - places[entry]).tolist()):
+                starts[text, item].add(start)
+            for (text, item), shifts in starts.items():
+                n = most_alike([self._alike(read, text, item, shift, length) for shift in sorted(shifts)])
                 if n >= self.needed[item]:
                     yield text, item, n
 
-    def _consistent(self, read: Templates, met: list[tuple[int, int]], length: int) -> int:
-        """How many of an item's windows a text has whose slots are filled alike."""
-        there, back, windows = {}, {}, set()
-        for a, b in met:
-            slots = np.flatnonzero(self.items.kinds[b : b + length])
-            mine, theirs = read.values[a + slots].tolist(), self.items.values[b + slots].tolist()
-            pairs = set(zip(mine, theirs))
-            if len(set(mine)) == len(set(theirs)) == len(pairs) and all(
-                there.get(y, x) == x and back.get(x, y) == y for x, y in pairs
-            ):
-                there.update(zip(theirs, mine))
-                back.update(zip(mine, theirs))
-                windows.add(b)
-        return len(windows)
+    def _alike(self, read: Templates, text: int, item: int, shift: int, length: int) -> Place:
+        """The windows that an item and a text share where the item's words lie ``shift`` words further in the text."""
+        items = self.items
+        first = max(items.first[item], read.first[text] - shift)
+        last = min(items.first[item + 1], read.first[text + 1] - shift)
+        own, other = slice(first, last), slice(first + shift, last + shift)
+        names = items.capitals[own] & read.capitals[other]  # either may be a name or just open a sentence
+        slots = names | (items.kinds[own] != LITERAL)
+        new = items.values[own] != read.values[other]
+        odd = new & ~names & (items.hashes[own] != read.hashes[other])
+        n_odd, n_new = (np.concatenate(([0], np.cumsum(x))) for x in (odd, new))
+        at = np.flatnonzero((n_odd[length:] == n_odd[:-length]) & (2 * (n_new[length:] - n_new[:-length]) <= length))
+        slot = np.flatnonzero(slots)
+        low, high = np.searchsorted(slot, at), np.searchsorted(slot, at + length)
+        pairs = list(zip(items.values[own][slot].tolist(), read.values[other][slot].tolist()))
+        return {int(first + i): frozenset(pairs[a:b]) for i, a, b in zip(at.tolist(), low.tolist(), high.tolist())}
+
+
+def most_alike(places: list[Place]) -> int:
+    """The most windows whose slots are filled alike: equal slots of the item by equal words of the text.
+
+    Each place where the item may lie is tried with its own fillings; windows
+    missing there are taken from the nearest places that agree with them.
+    """
+    total, best = len(set().union(*places)), 0
+    for i in sorted(range(len(places)), key=lambda i: -len(places[i])):
+        fill: dict[int, int] = {}
+        windows: set[int] = set()
+        for j in sorted(range(len(places)), key=lambda j: abs(i - j)):
+            if len(windows) == total:
+                return total
+            for window, pairs in places[j].items():
+                if window not in windows and len(dict(pairs)) == len(pairs) and all(fill.get(x, y) == y for x, y in pairs):
+                    fill.update(pairs)
+                    windows.add(window)
+        best = max(best, len(windows))
+    return best
 
 
 class Index:

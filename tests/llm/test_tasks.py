@@ -110,6 +110,13 @@ def test_items_are_found_in_any_case_and_position():
     assert found_items([QUESTION, apples], copies) == [[0], [0], [1], [1], [1]]
 
 
+def test_slots_are_compared_in_each_place_alone():
+    curie = "In which year did Marie Curie win the Nobel Prize for her work?"
+    boxes = "A shop sells 3 boxes and 4 pens to each child who comes in before noon"
+    texts = [f"In which year did Albert Einstein win the Nobel Prize? {curie}", boxes.replace("3", "5").replace("4", "5")]
+    assert found_items([curie, boxes], texts) == [[0], [1]]
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(30):
