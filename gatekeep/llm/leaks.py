@@ -22,7 +22,7 @@ from gatekeep.llm.batches import blocks_of
 from gatekeep.llm.words import Rolling, Words
 
 WINDOW = 8
-#: Items with fewer template words are too short to tell from chance.
+#: Items with fewer words are too short to tell from chance, except where they stand alone.
 SHORTEST = 5
 #: Words that a document and an item must share in a row of windows, or all of a shorter item.
 SHARED = 13
@@ -43,6 +43,8 @@ for _bytes in (range(48, 58), range(97, 123), range(128, 256)):
 _CORE[65:91] = _CORE[97:123]
 _DIGIT = np.isin(np.arange(256), np.arange(48, 58))
 _STOP = np.isin(np.arange(256), np.frombuffer(b".!?:;", np.uint8))
+_BEFORE = np.isin(np.arange(256), np.frombuffer(b".!?:;)]}\"'*|>", np.uint8))
+_QUOTE = np.isin(np.arange(256), np.frombuffer(b"\"'([{*", np.uint8))
 _LETTERS, _WORDS = Rolling(0xB5AD4ECEDA1CE2A9), Rolling(0x8CB92BA72F3D8DD7)
 
 
@@ -71,12 +73,13 @@ Place = dict[int, frozenset[tuple[int, int]]]
 
 
 class Templates(NamedTuple):
-    """Template words of some texts: their hashes, kinds, values and capitals, and each text's first one."""
+    """Template words of some texts: their hashes, kinds and values, which have capitals or begin a phrase, and each text's first."""
 
     hashes: np.ndarray
     kinds: np.ndarray
     values: np.ndarray
     capitals: np.ndarray
+    opens: np.ndarray
     first: np.ndarray
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +90,11 @@ class Templates(NamedTuple):
         at = at[2 * (slots[at + length] - slots[at]) <= length]
         return at, _WORDS.hashes(self.hashes, at, at + length)
 
+    def literal(self) -> Templates:
+        """The same words without slots."""
+        none = np.zeros(len(self.hashes), np.uint8)
+        return self._replace(hashes=self.values, kinds=none, capitals=none > 0)
+
 
 _NUMBERS, _UNITS = Lookup(_hashes_of(NUMBERS)), Lookup(_hashes_of(UNITS))
 
@@ -111,6 +119,9 @@ def readings(texts: list[bytes]) -> list[Templates]:
     begin, second = (words.bytes[words.starts[some] + i] for i in (0, 1))
     closed = np.append(True, _STOP[words.bytes[words.ends[some] - 1]][:-1])[: len(some)]
     opening = closed | (words.bytes[words.starts[some] - 1] == 10) | (np.diff(text_of, prepend=-1) > 0)
+    line = np.cumsum(words.bytes == 10)[words.starts[some]]
+    marked = np.append(True, _BEFORE[words.bytes[words.ends[some] - 1]][:-1])[: len(some)]
+    opens = marked | _QUOTE[begin] | (np.diff(line, prepend=-1) > 0)
     capital = (begin >= 65) & (begin <= 90) & (second >= 97) & ~number
 
     def read(name: np.ndarray) -> Templates:
@@ -123,19 +134,23 @@ def readings(texts: list[bytes]) -> list[Templates]:
         units = _UNITS.present(values)
         kinds[units[(np.diff(owner, prepend=-1)[units] == 0) & (kinds[units - 1] == NUMBER)]] = UNIT
         hashes = np.where(kinds == LITERAL, values, kinds)
-        return Templates(hashes, kinds, values, capital[heads], np.searchsorted(owner, np.arange(len(texts) + 1)))
+        return Templates(hashes, kinds, values, capital[heads], opens[heads], np.searchsorted(owner, np.arange(len(texts) + 1)))
 
     return [read(name) for name in (np.zeros(len(some), bool), capital & ~opening, capital)]
 
 
 class Windows:
-    """The windows of some benchmark items in one reading, by window length."""
+    """The windows of some benchmark items in one reading, by window length.
+
+    ``scarce`` are the items in which slots leave too few windows to look up, or one only.
+    """
 
-    def __init__(self, items: Templates):
+    def __init__(self, items: Templates, chosen: np.ndarray | None = None):
         self.items = items
         sizes = np.diff(self.items.first)
-        self.lengths = np.where(sizes >= SHORTEST, np.minimum(sizes, WINDOW), 0)
+        self.lengths = np.where(sizes >= SHORTEST if chosen is None else chosen, np.minimum(sizes, WINDOW), 0)
         self.needed = np.minimum(sizes, SHARED) - self.lengths + 1
+        n_windows = np.zeros(len(sizes), np.int64)
         self.by_length = {}
         item_of = np.repeat(np.arange(len(sizes)), sizes)
         for length in sorted(set(self.lengths.tolist()) - {0}):
@@ -145,6 +160,8 @@ class Windows:
             if len(order):
                 at = at[own][order]
                 self.by_length[length] = Lookup(hashes[own]), at, item_of[at]
+                n_windows += np.bincount(item_of[at], minlength=len(sizes))
+        self.scarce = (n_windows < self.needed) | (sizes <= WINDOW)
 
     def search(self, read: Templates) -> Iterator[tuple[int, int, int]]:
         """Texts, the items in them, and the number of windows they share."""
@@ -174,7 +191,12 @@ class Windows:
         new = items.values[own] != read.values[other]
         odd = new & ~names & (items.hashes[own] != read.hashes[other])
         n_odd, n_new = (np.concatenate(([0], np.cumsum(x))) for x in (odd, new))
-        at = np.flatnonzero((n_odd[length:] == n_odd[:-length]) & (2 * (n_new[length:] - n_new[:-length]) <= length))
+        met = n_odd[length:] == n_odd[:-length]
+        if not self.scarce[item]:
+            met &= 2 * (n_new[length:] - n_new[:-length]) <= length
+        if items.first[item + 1] - items.first[item] < SHORTEST:
+            met &= read.opens[first + shift] and (last + shift == read.first[text + 1] or read.opens[last + shift])
+        at = np.flatnonzero(met)
         slot = np.flatnonzero(slots)
         low, high = np.searchsorted(slot, at), np.searchsorted(slot, at + length)
         pairs = list(zip(items.values[own][slot].tolist(), read.values[other][slot].tolist()))
@@ -203,16 +225,19 @@ def most_alike(places: list[Place]) -> int:
 
 
 class Index:
-    """Some benchmark items in every reading."""
+    """Some benchmark items in every reading; those of few windows also word for word."""
 
     def __init__(self, item_ids: list[int], texts: list[bytes]):
         self.item_ids = item_ids
         self.readings = [Windows(items) for items in readings(texts)]
+        plain = self.readings[0]
+        self.readings.append(Windows(plain.items.literal(), plain.scarce))
 
     def search(self, texts: list[bytes]) -> list[list[tuple[int, int]]]:
         """For each text its items, with the number of windows they share in the reading that shares most."""
         found: list[dict[int, int]] = [{} for _ in texts]
-        for windows, read in zip(self.readings, readings(texts)):
+        read_as = readings(texts)
+        for windows, read in zip(self.readings, [*read_as, read_as[0].literal()]):
             for text, item, n in windows.search(read):
                 found[text][item] = max(n, found[text].get(item, 0))
         return [[(self.item_ids[item], n) for item, n in items.items()] for items in found]
@@ -231,7 +256,9 @@ def leaked_items(text: Column | str, index: Index) -> Column:
 
     A text has an item if windows over :data:`SHARED` words in all, or over all
     words of a shorter item, are in both with their slots filled alike.  Items
-    of fewer than :data:`SHORTEST` words are never found.
+    that are mostly slots must have the same words and values.  So must items of
+    fewer than :data:`SHORTEST` words, which also have to stand alone: between
+    the ends of sentences, brackets, quotation marks or lines.
     """
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("n_windows", pa.int64())]))
 

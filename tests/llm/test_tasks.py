@@ -117,6 +117,12 @@ def test_slots_are_compared_in_each_place_alone():
     assert found_items([curie, boxes], texts) == [[0], [1]]
 
 
+def test_short_items_and_items_full_of_numbers_are_found():
+    items = ["What is 15 + 27 + 38 + 41?", "Tell me what you get from adding 15, 27, 38, 41 and 62", "What is 2+2?", "Days in 3 weeks are how many?"]
+    texts = [f"Here: {items[0]}", items[1].replace("15", "16"), f"Q) {items[2].lower()} 4", f"12) {items[3]}", "so what is 2+2? or what is 15 + 27 + 38 + 42"]
+    assert found_items([*items, ""], texts) == [[0], [1], [2], [3], []]
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(30):
