@@ -137,7 +137,7 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
         hashes = [unsqueeze(x, True) for x in table["hashes"].to_pylist()]
         chunk = np.repeat(table["_chunk"].to_numpy(), [len(x) for x in hashes])
         check, ids, several = (np.concatenate([unsqueeze(x) for x in table[c].to_pylist()]) for c in ("checks", "ids", "several"))
-        hashes = np.concatenate(hashes)
+        hashes, ids = np.concatenate(hashes), ids.view(np.int64)  # ids may be negative
         order = np.lexsort((ids, check, hashes))
         hashes, check, ids, chunk, several = (x[order] for x in (hashes, check, ids, chunk, several))
         starts = _starts(hashes, check)

@@ -103,6 +103,13 @@ def test_repeats_equal_brute_force(docs, monkeypatch, chunk):
     assert [r.text for r in rows if r.doc_id == 2] == ["other  words\nand more"]
 
 
+def test_repeats_stay_with_the_smallest_of_negative_ids(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 100)
+    rows = [(i, f"number {i} {PASSAGE}", "en") for i in (-(2**62), -5, -1, 0, 7, 2**40)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, lang string"), length=13).collect()
+    assert {r.doc_id for r in found if r.n_removed == 0} == {-(2**62)}
+
+
 def test_leaks_and_the_documents_without(spark, docs):
     benchmark = spark.createDataFrame([(9, PASSAGE), (9, PASSAGE), (8, None), (7, "")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(i, 9) for i in (1, 2, 3, None)}
