@@ -24,7 +24,7 @@ INLINE = frozenset(
     " span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text is never part of an article.
+#: Elements whose text is seldom part of an article.
 APART = frozenset("nav footer aside form menu dialog button select head".split())
 #: Words in class, id or role that mark boilerplate.
 APART_NAMES = frozenset(
@@ -32,7 +32,11 @@ APART_NAMES = frozenset(
     " cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice popup promo related"
     " search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Marks that sites also give to what surrounds or makes up an article.
+LAYOUT = frozenset("form widget sidebar header menu modal dialog popup search share social toolbar aside".split())
 ARTICLE = frozenset("article main".split())
+#: What a mark costs the text inside, more than any text wins back, unless much of the page has that mark.
+MARKED = 12.0
 
 
 class Block(NamedTuple):
@@ -43,14 +47,27 @@ class Block(NamedTuple):
     content: float
 
 
-def _leaning(tag: str, attributes: str, inside: float) -> float:
-    """How an element moves its text towards content (positive) or boilerplate."""
-    if tag in APART or tag == "header" and inside <= 0:
-        return -12.0
-    names = {w for m in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if "=" in attributes else ()
-    if APART_NAMES.intersection(names):
-        return -12.0
-    return 5.0 if tag in ARTICLE and inside == 0 else 0.0
+def _marks(tag: str, attributes: str, in_article: bool) -> frozenset[str]:
+    """What marks an element as boilerplate: its tag, and words of its class, id and role."""
+    if tag in ARTICLE or tag in ("html", "body"):
+        return frozenset()
+    names = {w for m in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if "=" in attributes else set()
+    own = {tag} if tag in APART or tag == "header" and not in_article else set()
+    return APART_NAMES.intersection(names) | own
+
+
+def _costs(texts: list[tuple[int, frozenset[str]]]) -> dict[str, float]:
+    """What each mark costs, given the length of every block's text outside links and its marks.
+
+    The more of the page's text has a mark, the less the mark tells: nothing from
+    nine tenths of it on, or half for the marks in :data:`LAYOUT`.
+    """
+    total = sum(n for n, _ in texts) or 1
+    share: dict[str, float] = {}
+    for n, marks in texts:
+        for mark in marks:
+            share[mark] = share.get(mark, 0.0) + n / total
+    return {m: MARKED * (1 - min(x / (0.5 if m in LAYOUT else 0.9), 1.0) ** 6) for m, x in share.items()}
 
 
 def blocks(html: str) -> list[Block]:
@@ -60,7 +77,8 @@ def blocks(html: str) -> list[Block]:
     it is content: long texts are, lists of links are not.
     """
     found: list[Block] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]  # tag, number, sum of leanings
+    around: list[tuple[int, frozenset[str], bool]] = []  # for each block: text outside links, marks, in an article
+    stack: list[tuple[str, int, frozenset[str], bool]] = [("", 0, frozenset(), False)]  # tag, number, marks, in an article
     parts: list[str] = []
     n_elements, linked, in_link, at = 0, 0, False, 0
 
@@ -68,8 +86,9 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            leaning = stack[-1][2] + min(len(text) / 60, 4.0) - 4.5 * min(linked / len(text), 1.0) + 0.3
+            leaning = min(len(text) / 60, 4.0) - 4.5 * min(linked / len(text), 1.0) + 0.3
             found.append(Block(text, stack[-1][1], leaning))
+            around.append((max(len(text) - linked, 0), *stack[-1][2:]))
         parts.clear()
         linked = 0
 
@@ -102,10 +121,16 @@ def blocks(html: str) -> list[Block]:
             del stack[1:]
         if tag not in VOID:
             n_elements += 1
-            inside = stack[-1][2]
-            stack.append((tag, n_elements, inside + _leaning(tag, markup[4], inside)))
+            marks, in_article = stack[-1][2:]
+            own = _marks(tag, markup[4], in_article)
+            stack.append((tag, n_elements, marks | own if own else marks, in_article or tag in ARTICLE))
     add(html[at:])
     flush()
+    costs = _costs([x[:2] for x in around])
+    for i, (_, marks, in_article) in enumerate(around):
+        cost = max((costs[m] for m in marks), default=0.0)
+        article = 5.0 * (1 - cost / MARKED) if in_article else 0.0
+        found[i] = found[i]._replace(content=found[i].content + article - cost)
     return found
 
 

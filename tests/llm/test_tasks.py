@@ -143,6 +143,16 @@ def test_article_without_what_surrounds_it():
     assert main_text("<p") == "<p" and main_text("<!-- x") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<body><form id=aspnetForm>{}</form>", "<body class='has-sidebar'>{}", "<body><article class='post comments-open'>{}</article>",
+    "<body><div class='elementor-widget'>{}</div>", "<body><div class='cookies-set'>{}</div>",
+])
+def test_marks_around_the_whole_article_do_not_empty_it(page):
+    text = "<p>" + "Words enough to be the content of a page, with more of them. " * 3
+    html = page.format(f"<nav><a href=/>Home</a></nav>{text * 4}") + "<footer>All rights reserved by the owner of the site</footer>"
+    assert main_text(html).count("Words") == 12 and "Home" not in main_text(html) and "rights" not in main_text(html)
+
+
 def test_mixture_finds_both_languages():
     chances = np.array([[0.7, 0.1, 0.1, 0.1], [0.1, 0.7, 0.1, 0.1], [0.1, 0.1, 0.7, 0.1]])
     shares = mixtures(np.array([[700, 100, 100, 100], [400, 400, 100, 100], [0, 0, 0, 0]]), chances)
