@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
 
@@ -52,31 +53,65 @@ def margins(points: np.ndarray, codebook: np.ndarray) -> np.ndarray:
     return (to - to.min(1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
 
 
-def visited_cells(unit: np.ndarray, codebooks: list[np.ndarray], radius: float, recall: float) -> np.ndarray:
-    """For each unit vector, which cells of the product grid to search (vectors x cells).
+def nearest_cells(first: list[float], second: list[float], reach: float) -> Iterator[tuple[int, int]]:
+    """Pairs of places in two ascending lists by ascending sum, up to ``reach`` (the multi-sequence algorithm)."""
+    heap = [(first[0] + second[0], 0, 0)] if first and second else []
+    while heap and heap[0][0] <= reach:
+        _, i, j = heapq.heappop(heap)
+        yield i, j
+        if j + 1 < len(second):
+            heapq.heappush(heap, (first[i] + second[j + 1], i, j + 1))
+        if j == 0 and i + 1 < len(first):
+            heapq.heappush(heap, (first[i + 1] + second[0], i + 1, 0))
+
+
+def visited_cells(unit: np.ndarray, codebooks: list[np.ndarray], radius: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which cells of the product grid to search for which unit vector: the vectors' places and the cells.
 
     Both halves' codewords are taken in order of their margins, the sums of
-    squares ascending, as a multi-sequence traversal does.  It goes on until
+    squares ascending, by a multi-sequence traversal.  It goes on until
     the cells left out hold a neighbour at ``radius`` in a random direction
     with a probability below 1 - ``recall``.
     """
-    half = unit.shape[1] // 2
     spread = radius / math.sqrt(unit.shape[1])
-    first, second = (margins(x, c) ** 2 for x, c in zip((unit[:, :half], unit[:, half:]), codebooks))
-    n_cells = first.shape[1] * second.shape[1]
+    n_cells = len(codebooks[0]) * len(codebooks[1])
     reach = 2 * spread**2 * math.log(max(n_cells / (4 * (1 - recall)), 1))
-    return ((first[:, :, None] + second[:, None, :]) <= reach).reshape(len(unit), n_cells)
-
-
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """The lists as rows of unit length; shorter ones end in zeros."""
-    sizes = lists.value_lengths().to_numpy()
-    out = np.zeros((len(lists), width))
-    out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy()
+    sides = []
+    for half, codebook in zip(np.hsplit(unit, 2), codebooks):
+        margin = margins(half, codebook) ** 2
+        row, code = np.nonzero(margin <= reach)
+        order = np.lexsort((margin[row, code], row))
+        cuts = np.searchsorted(row, np.arange(len(unit) + 1)).tolist()
+        sides.append((margin[row, code][order].tolist(), code[order].tolist(), cuts))
+    (near, code, cuts), (near_2, code_2, cuts_2) = sides
+    visitor, visited = [], []
+    for k in range(len(unit)):
+        a, b = cuts[k], cuts_2[k]
+        for i, j in nearest_cells(near[a : cuts[k + 1]], near_2[b : cuts_2[k + 1]], reach):
+            visitor.append(k)
+            visited.append(code[a + i] * len(codebooks[1]) + code_2[b + j])
+    return np.array(visitor, np.int64), np.array(visited, np.int64)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of one length as rows of unit length; an odd length gets a zero at the end."""
+    width = len(lists.flatten()) // len(lists)
+    out = np.zeros((len(lists), width + width % 2))
+    out[:, :width] = lists.flatten().to_numpy().reshape(-1, width)
     out /= np.abs(out).max(1, keepdims=True)  # so that squares neither vanish nor overflow
     return out / np.sqrt((out**2).sum(1, keepdims=True))
 
 
+def fit_codebooks(distinct: DataFrame, sample: int) -> dict[int, list[np.ndarray]]:
+    """Codebooks of both halves for each length of ``embedding`` that has more vectors than one cell should hold."""
+    found = {}
+    for length, n in distinct.groupBy("length").count().where(f"count > {PER_CELL}").collect():
+        some = distinct.where(f"length = {length}").orderBy("h").limit(sample).select("embedding").toPandas()["embedding"]
+        size = min(MAX_CODEWORDS, math.ceil(math.sqrt(n / PER_CELL)) + 1)
+        found[length] = [train_codebook(x, size) for x in np.hsplit(_matrix(pa.array(some, pa.list_(pa.float64()))), 2)]
+    return found
+
+
 def link_embeddings(vectors: DataFrame, threshold: float = 0.98, recall: float = 0.999, sample: int = 4096) -> DataFrame:
     """vec_id, n_links and component_id of every row of ``vectors`` (vec_id, label, embedding).
 
@@ -87,7 +122,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.98, recall: float =
     nor do embeddings of different lengths link.
 
     Equal embeddings are compared once and counted as often as they occur.
-    The codebooks are fitted on at most ``sample`` embeddings; all are indexed.
+    The codebooks are fitted on at most ``sample`` embeddings of each length; all are indexed.
     Crowded cells are compared in blocks of about :data:`BLOCK` by as many.
     """
     spark = vectors.sparkSession
@@ -98,34 +133,34 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.98, recall: float =
     ).selectExpr("*", f"{VALID} valid", "xxhash64(label, embedding) h", "xxhash64(embedding, label, 7) g")
     rows.where("valid").createOrReplaceTempView("valid_embeddings")
     spark.sql(
-        "select h, g, min(vec_id) first, count(*) copies, any_value(label) label, any_value(embedding) embedding"
+        "select h, g, min(vec_id) first, count(*) copies, any_value(label) label, any_value(embedding) embedding,"
+        " size(any_value(embedding)) length"
         " from valid_embeddings group by h, g"
     ).selectExpr("monotonically_increasing_id() node", "*").write.parquet(f"{folder}/distinct")
     spark.catalog.dropTempView("valid_embeddings")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    n, width = distinct.selectExpr("count(*)", "coalesce(max(size(embedding)), 2)").first()
-    width += width % 2
-    some = distinct.orderBy("h").limit(sample).select("embedding").toPandas()["embedding"]
-    unit = _matrix(pa.array(some, pa.list_(pa.float64())), width) if n else np.ones((1, width))
-    size = min(MAX_CODEWORDS, math.ceil(math.sqrt(max(n, 1) / PER_CELL)) + 1)
-    codebooks = [train_codebook(x, size) for x in np.hsplit(unit, 2)]
+    codebooks_of = fit_codebooks(distinct, sample)
     radius = math.sqrt(2 - 2 * threshold)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in (whole.slice(i, 1024) for i in range(0, len(whole), 1024)):
-                unit = _matrix(batch.column("embedding"), width)
-                own = [squared_distances(x, c).argmin(1) for x, c in zip(np.hsplit(unit, 2), codebooks)]
-                visitor, visited = np.nonzero(visited_cells(unit, codebooks, radius, recall))
-                row = np.concatenate((np.arange(len(unit)), visitor))
-                cell = np.concatenate((own[0] * len(codebooks[1]) + own[1], visited))
-                out = batch.take(pa.array(row))
-                yield out.append_column("cell", pa.array(cell, pa.int32())).append_column(
-                    "visits", pa.array(np.arange(len(row)) >= len(unit))
-                )
+            lengths = whole.column("length").to_numpy()
+            for length in np.unique(lengths).tolist():
+                alike = whole.take(pa.array(np.flatnonzero(lengths == length)))
+                codebooks = codebooks_of.get(length, [np.zeros((1, (length + 1) // 2))] * 2)
+                for batch in (alike.slice(i, 1024) for i in range(0, len(alike), 1024)):
+                    unit = _matrix(batch.column("embedding"))
+                    own = [squared_distances(x, c).argmin(1) for x, c in zip(np.hsplit(unit, 2), codebooks)]
+                    visitor, visited = visited_cells(unit, codebooks, radius, recall)
+                    row = np.concatenate((np.arange(len(unit)), visitor))
+                    cell = np.concatenate((own[0] * len(codebooks[1]) + own[1], visited))
+                    out = batch.take(pa.array(row))
+                    yield out.append_column("cell", pa.array(cell, pa.int32())).append_column(
+                        "visits", pa.array(np.arange(len(row)) >= len(unit))
+                    )
 
     fields = f"node long, copies long, label {kind}, length int, embedding array<double>"
-    distinct.selectExpr("node", "copies", "label", "size(embedding) length", "embedding").mapInArrow(
+    distinct.selectExpr("node", "copies", "label", "length", "embedding").mapInArrow(
         index, f"{fields}, cell int, visits boolean"
     ).createOrReplaceTempView("indexed_embeddings")
     blocks = spark.sql(f"""
@@ -148,7 +183,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.98, recall: float =
                 members = batch.column("members").slice(i, 1).flatten()
                 node, copies, visits, embedding = members.flatten()
                 node, copies = node.to_numpy(), copies.to_numpy()
-                unit = _matrix(embedding, width)
+                unit = _matrix(embedding)
                 visits = visits.to_numpy(zero_copy_only=False)
                 visitors, homes = np.flatnonzero(visits), np.flatnonzero(~visits)
                 near = unit[visitors] @ unit[homes].T >= threshold

@@ -127,6 +127,18 @@ def test_shards_are_contiguous_and_even(spark):
     assert all([r.slot for r in rows if r.shard == k] == list(range(sum(r.shard == k for r in rows))) for k in range(4))
 
 
+def test_one_long_embedding_does_not_hide_links_of_short_ones(spark):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(1500, 8)) * np.geomspace(1, 0.2, 8)
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    near = base + 0.19 * (step := rng.normal(size=base.shape)) / np.linalg.norm(step, axis=1, keepdims=True)
+    vectors = np.vstack((base, near / np.linalg.norm(near, axis=1, keepdims=True)))
+    rows = [*((i, 1, v.tolist()) for i, v in enumerate(vectors)), (9_999, 1, rng.normal(size=1536).tolist())]
+    found = link_embeddings(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")).collect()
+    links = int((vectors @ vectors.T >= 0.98).sum()) - len(vectors)
+    assert 0.998 * links <= sum(r.n_links for r in found) <= links
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = np.repeat(rng.normal(size=(60, 16)), 5, axis=0)

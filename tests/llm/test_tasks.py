@@ -2,12 +2,13 @@
 
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 import xxhash
 
-from gatekeep.llm import leaks, repeats, toxicity
+from gatekeep.llm import embeddings, leaks, repeats, toxicity
 from gatekeep.llm.components import merge_labels
 from gatekeep.llm.fingerprints import near_pairs, simhash
 from gatekeep.llm.languages import mixtures
@@ -153,6 +154,22 @@ def test_marks_around_the_whole_article_do_not_empty_it(page):
     assert main_text(html).count("Words") == 12 and "Home" not in main_text(html) and "rights" not in main_text(html)
 
 
+def test_traversal_visits_the_cells_in_reach_without_the_whole_grid():
+    rng = np.random.default_rng(4)
+    unit = rng.normal(size=(256, 16))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    codebooks = [rng.normal(size=(400, 8)) / 4 for _ in range(2)]
+    tracemalloc.start()
+    visitor, visited = embeddings.visited_cells(unit, codebooks, 0.2, 0.999)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    first, second = (embeddings.margins(x, c) ** 2 for x, c in zip(np.hsplit(unit, 2), codebooks))
+    reach = 2 * 0.2**2 / 16 * np.log(400**2 / (4 * 0.001))
+    expected = {(k, c) for k in range(256) for c in np.flatnonzero(first[k][:, None] + second[k] <= reach).tolist()}
+    assert set(zip(visitor.tolist(), visited.tolist())) == expected and len(visitor) == len(expected)
+    assert peak < 256 * 400**2 * 8 / 2
+
+
 def test_mixture_finds_both_languages():
     chances = np.array([[0.7, 0.1, 0.1, 0.1], [0.1, 0.7, 0.1, 0.1], [0.1, 0.1, 0.7, 0.1]])
     shares = mixtures(np.array([[700, 100, 100, 100], [400, 400, 100, 100], [0, 0, 0, 0]]), chances)
