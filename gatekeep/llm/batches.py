@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: UTF-8 bytes of text that a task works on at once.
 BLOCK_BYTES = 1_000_000
+_GAP = re.compile(rb"(?<=[^ \t-\r])[ \t-\r]")
 
 
 def blocks_of(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
@@ -20,10 +24,22 @@ def blocks_of(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[list[byte
             first, held = i, 0
 
 
+def stretches(text: bytes, size: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """The text in parts of about ``size`` bytes, each cut off where white space follows a word."""
+    first = 0
+    while len(text) - first > size and (gap := _GAP.search(text, first + size)):
+        yield text[first : gap.start()]
+        first = gap.start()
+    yield text[first:] if first else text
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of record batches with their texts as UTF-8 bytes (null: empty), of about :data:`BLOCK_BYTES`."""
     for batch in batches:
-        first = 0
-        for texts in blocks_of(batch.column(column).cast(pa.binary()).fill_null(b"").to_pylist()):
-            yield batch.slice(first, len(texts)), texts
-            first += len(texts)
+        texts = batch.column(column).cast(pa.binary())
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+        first = before = 0
+        while first < len(texts):
+            upto = min(int(np.searchsorted(ends, before + BLOCK_BYTES)) + 1, len(texts))
+            yield batch.slice(first, upto - first), texts.slice(first, upto - first).fill_null(b"").to_pylist()
+            first, before = upto, int(ends[upto - 1])

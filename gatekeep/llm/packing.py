@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from gatekeep.llm.batches import text_blocks
-from gatekeep.llm.tokens import TextEncoder
+from gatekeep.llm.tokens import shared_encoder
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -108,7 +108,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = TextEncoder(tokenizer), LevelPacker(size)
+        encoder, packer = shared_encoder(tokenizer), LevelPacker(size)
         doc_ids: dict[int, int | None] = {}
         tokens: dict[int, np.ndarray] = {}
         sequence = TaskContext.get().partitionId() << 33

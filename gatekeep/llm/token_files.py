@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from gatekeep.llm.batches import text_blocks
-from gatekeep.llm.tokens import TextEncoder
+from gatekeep.llm.tokens import shared_encoder
 
 ROWS = 256
 MANIFEST_SCHEMA = "part int, path string, n_tokens long, n_documents long"
@@ -50,7 +50,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         width = 16 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 32
         schema = file_schema(length, width)
         store, root = fs.FileSystem.from_uri(folder)

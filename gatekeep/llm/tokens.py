@@ -1,15 +1,26 @@
-"""Token ids of texts, by a public tokenizer file and the ``tokenizers`` library."""
+"""Token ids of texts, by public tokenizer files.
+
+Tokenizers that never join letters across white space give a word the same ids
+wherever it stands.  Each distinct word is then encoded once and its ids are
+looked up by the word's hash, which is several times faster than encoding whole
+texts and gives the same ids.
+"""
 
 from __future__ import annotations
 
 import os
-from collections import defaultdict
-from itertools import chain, count, islice
+from collections.abc import Callable
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
+from gatekeep.llm.batches import blocks_of, stretches
+from gatekeep.llm.words import Rolling, Words
+
 #: Texts that show whether a tokenizer treats each white-space separated word on its own.
 _PROBE = ("It's 12,5 km", "  It's\t12,5\n\nkm ")
+_HASH = Rolling(0x9E3779B97F4A7C15)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -17,82 +28,112 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def flat_ids(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one row, and how many each had."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())), sizes
+
+
+class IdTable:
+    """Ids of stretches of text by the stretches' 64-bit hashes.
+
+    ``encode`` gets the stretches that are new and returns their ids in a row
+    and how many each has.  Beyond ``most`` stretches the table starts anew,
+    which bounds its memory to about 40 bytes for each.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int):
+        self._encode, self._most = encode, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self._keys, self._number = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._ends, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the stretches of ``data`` in a row (uint32), and how many each stretch has."""
+        keys, first, place = np.unique(_HASH.hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self._keys) > self._most:
+            self._forget()
+        at = np.searchsorted(self._keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self._keys)
+        new[inside] = self._keys[at[inside]] != keys[inside]
+        if new.any():
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            row = data.tobytes()
+            ids, sizes = self._encode([row[a:b] for a, b in spans])
+            number = np.arange(len(self._keys), len(self._keys) + len(sizes), dtype=np.int32)
+            self._keys, self._number = (np.insert(x, at[new], y) for x, y in ((self._keys, keys[new]), (self._number, number)))
+            self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(sizes)))
+            self._ids = np.concatenate((self._ids, ids))
+            at = np.searchsorted(self._keys, keys)
+        number = self._number[at][place]
+        begin, sizes = self._ends[number], self._ends[number + 1] - self._ends[number]
+        upto = np.cumsum(sizes)
+        return self._ids[np.repeat(begin - upto + sizes, sizes) + np.arange(int(sizes.sum()))], sizes
+
+
 class TextEncoder:
-    """Encodes texts to ids without special tokens.
+    """Encodes texts to ids without special tokens, by a file of the ``tokenizers`` library.
 
-    Where the tokenizer drops white space and treats every word alone, each
-    distinct word is encoded once and its ids are reused, which gives the same
-    ids as encoding the whole text, several times faster.  Other tokenizers
-    encode whole texts.  At most about ``max_words`` words are remembered; then
-    all but the first fifth of them, which common words are among, are forgotten.
+    Tokenizers that drop white space and treat every word alone get each
+    distinct word once (see :class:`IdTable`); others get whole texts.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._max_words = max_words
         alone = list(chain.from_iterable(self._ids(_PROBE[0].split())))
         self._by_word = all(x == alone for x in self._ids(_PROBE))
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._last = np.zeros(self.vocabulary, bool)  # ids that end a word, if the vocabulary marks them
         if self._by_word and suffix:
             self._last[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self._codes: dict[bytes, int] = {}
-        self._flat = np.zeros(0, np.uint32)
-        self._ends = np.zeros(1, np.int64)
-        self._forget()
+        self._words = IdTable(self._learn, max_words)
 
     def _ids(self, texts) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
 
-    def _forget(self) -> None:
-        kept = list(islice(self._codes, self._max_words // 5))
-        self._codes = defaultdict(count(len(kept)).__next__, zip(kept, range(len(kept))))
-        self._ends = self._ends[: len(kept) + 1].copy()
-        self._flat = self._flat[: self._ends[-1]].copy()
-
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of UTF-8 texts in a row (uint32), and how many each text has."""
         if not self._by_word:
-            ids = self._ids(x.decode() for x in texts)
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            return np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())), sizes
-        if len(self._codes) > self._max_words:
-            self._forget()
-        words = [x.split() for x in texts]  # bytes split at ASCII white space only
-        per_text = np.fromiter(map(len, words), np.int64, len(words))
-        codes = np.fromiter(map(self._codes.__getitem__, chain.from_iterable(words)), np.int64, int(per_text.sum()))
-        self._learn([w.decode() for w in islice(self._codes, len(self._ends) - 1, None)])
-        starts, sizes = self._ends[codes], self._ends[codes + 1] - self._ends[codes]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self._flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(total)]
-        return ids, np.diff(np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(per_text)))])
-
-    def _learn(self, new: list[str]) -> None:
-        if not new:
-            return
+            return flat_ids(self._ids(x.decode() for x in texts))
+        parts = [list(stretches(text)) for text in texts]
+        rows, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for block in blocks_of(list(chain.from_iterable(parts))):
+            words = Words(block)
+            ids, each = self._words.look_up(words.bytes, words.starts, words.ends)
+            rows.append(ids)
+            sizes.append(np.diff(np.concatenate(([0], np.cumsum(each)))[words.first]))
+        ends = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
+        return np.concatenate(rows), np.diff(ends[np.concatenate(([0], np.cumsum([len(p) for p in parts], dtype=np.int64)))])
+
+    def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of single words.  Plain ones are encoded together, which is faster, and told apart by where they end."""
+        new = [w.decode() for w in words]
         # Runs of ids up to one that ends a word: letters are one, a mark after them is another.
         runs = np.fromiter((1 if w.isalpha() else 2 * (w[-1] in ",.;:!?" and w[:-1].isalpha()) for w in new), np.int64, len(new))
         plain = (runs > 0) & self._last.any()
-        sizes = np.zeros(len(new), np.int64)
         joined = [w for w, is_plain in zip(new, plain) if is_plain]
-        flat = self._row(" ".join(joined[i : i + 200]) for i in range(0, len(joined), 200))
+        flat = flat_ids(self._ids(" ".join(joined[i : i + 200]) for i in range(0, len(joined), 200)))[0]
         ends = np.flatnonzero(self._last[flat]) + 1
+        sizes = np.zeros(len(new), np.int64)
         if len(ends) == runs[plain].sum():
             sizes[plain] = np.diff(ends[np.cumsum(runs[plain]) - 1], prepend=0)
         else:
-            plain[:], flat = False, self._row(())
-        others = self._ids(w for w, is_plain in zip(new, plain) if not is_plain)
-        sizes[~plain] = np.fromiter(map(len, others), np.int64, len(others))
+            plain[:], flat = False, flat[:0]
+        others, sizes[~plain] = flat_ids(self._ids(w for w, is_plain in zip(new, plain) if not is_plain))
         is_plain = np.repeat(plain, sizes)
         ids = np.empty(len(is_plain), np.uint32)
-        ids[is_plain], ids[~is_plain] = flat, np.fromiter(chain.from_iterable(others), np.uint32)
-        self._flat = np.concatenate((self._flat, ids))
-        self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(sizes)))
+        ids[is_plain], ids[~is_plain] = flat, others
+        return ids, sizes
+
 
-    def _row(self, texts) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(self._ids(texts)), np.uint32)
+@lru_cache(maxsize=2)
+def shared_encoder(path: str) -> TextEncoder:
+    """The encoder that all tasks of a Python worker share, so that each finds the words known that others met."""
+    return TextEncoder(path)

@@ -16,9 +16,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Rolling:
     """Hashes of many stretches of a row of values, from one running sum.
 
-    A stretch hashes to the sum of its values times powers of an odd number,
-    counted from its start; 64-bit arithmetic wraps, so the power at the start
-    is divided out exactly.
+    A stretch hashes to the sum of its values, each plus one, times powers of an
+    odd number, counted from its start; 64-bit arithmetic wraps, so the power at
+    the start is divided out exactly.
     """
 
     def __init__(self, odd: int):
@@ -33,7 +33,7 @@ class Rolling:
                 self._powers[k] = np.multiply.accumulate(row)
         up, down = self._powers
         sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * up[: len(values)], out=sums[1:])
+        np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[: len(values)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * down[starts])
 
 
