@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gatekeep.llm.embeddings import link_embeddings
 from gatekeep.llm.fingerprints import near_duplicates
 from gatekeep.llm.languages import learn_languages, predict_languages
 from gatekeep.llm.leaks import find_leaks
+from gatekeep.llm.manifest import prove_documents
 from gatekeep.llm.packing import pack_documents
 from gatekeep.llm.pages import extract_pages
 from gatekeep.llm.repeats import remove_repeats
@@ -99,3 +102,12 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shard_by_bytes(_table(spark, tables_dir, "documents"), 16).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "cast(null as int) grown_shard"
     )
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's Merkle proof, and whether a copy leads to the root; a fifth of the copies have lost their capitals."""
+    lowered = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+    copy = f"if(crc32(cast(doc_id as string)) % 5 = 0, {lowered}, text)"
+    return prove_documents(_table(spark, tables_dir, "documents"), copy).selectExpr(
+        "doc_id", "leaf", "subroot", "root", "sha2(proof, 256) proof_sha256", "folded_root", "folded_root = root verified"
+    )
