@@ -6,6 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatekeep.llm.alignment import align_documents
 from gatekeep.llm.embeddings import link_embeddings
 from gatekeep.llm.fingerprints import near_duplicates
 from gatekeep.llm.languages import learn_languages, predict_languages
@@ -111,3 +112,9 @@ def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prove_documents(_table(spark, tables_dir, "documents"), copy).selectExpr(
         "doc_id", "leaf", "subroot", "root", "sha2(proof, 256) proof_sha256", "folded_root", "folded_root = root verified"
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer align in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return align_documents(_table(spark, tables_dir, "documents"), *files).withColumnRenamed("groups", "groups_sha256")

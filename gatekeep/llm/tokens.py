@@ -34,6 +34,35 @@ def flat_ids(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())), sizes
 
 
+class Numbering:
+    """Numbers 64-bit keys from 0 in the order in which they come."""
+
+    def __init__(self):
+        self._keys, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def number(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of distinct ascending keys, and which keys are new."""
+        at = np.searchsorted(self._keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = at < len(self._keys)
+        new[inside] = self._keys[at[inside]] != keys[inside]
+        numbers = np.empty(len(keys), np.int32)
+        numbers[~new] = self._numbers[at[~new]]
+        numbers[new] = np.arange(len(self), len(self) + int(new.sum()))
+        if new.any():
+            self._keys = np.insert(self._keys, at[new], keys[new])
+            self._numbers = np.insert(self._numbers, at[new], numbers[new])
+        return numbers, new
+
+
+def runs(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of runs of given begins and sizes, one run after another."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
 class IdTable:
     """Ids of stretches of text by the stretches' 64-bit hashes.
 
@@ -47,31 +76,27 @@ class IdTable:
         self._forget()
 
     def _forget(self) -> None:
-        self._keys, self._number = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self._ends, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self._known, self._ends, self._ids = Numbering(), np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the stretches of ``data`` in a row (uint32), and how many each stretch has."""
-        keys, first, place = np.unique(_HASH.hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self._keys) > self._most:
+        if len(self._known) > self._most:
             self._forget()
-        at = np.searchsorted(self._keys, keys)
-        new = np.ones(len(keys), bool)
-        inside = at < len(self._keys)
-        new[inside] = self._keys[at[inside]] != keys[inside]
-        if new.any():
-            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
-            row = data.tobytes()
-            ids, sizes = self._encode([row[a:b] for a, b in spans])
-            number = np.arange(len(self._keys), len(self._keys) + len(sizes), dtype=np.int32)
-            self._keys, self._number = (np.insert(x, at[new], y) for x, y in ((self._keys, keys[new]), (self._number, number)))
+        number, new = numbered(self._known, data, starts, ends)
+        if new:
+            ids, sizes = self._encode(new)
             self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(sizes)))
             self._ids = np.concatenate((self._ids, ids))
-            at = np.searchsorted(self._keys, keys)
-        number = self._number[at][place]
-        begin, sizes = self._ends[number], self._ends[number + 1] - self._ends[number]
-        upto = np.cumsum(sizes)
-        return self._ids[np.repeat(begin - upto + sizes, sizes) + np.arange(int(sizes.sum()))], sizes
+        sizes = self._ends[number + 1] - self._ends[number]
+        return self._ids[runs(self._ends[number], sizes)], sizes
+
+
+def numbered(known: Numbering, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The number of each stretch of ``data``, and the stretches that were new, in order of their numbers."""
+    keys, first, place = np.unique(_HASH.hashes(data, starts, ends), return_index=True, return_inverse=True)
+    numbers, new = known.number(keys)
+    row = data.tobytes() if new.any() else b""
+    return numbers[place], [row[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
 
 
 class TextEncoder:
