@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatekeep.llm.alignment import align_documents
 from gatekeep.llm.embeddings import link_embeddings
 from gatekeep.llm.fingerprints import near_duplicates
+from gatekeep.llm.language_model import score_documents
 from gatekeep.llm.languages import learn_languages, predict_languages
 from gatekeep.llm.leaks import find_leaks
 from gatekeep.llm.manifest import prove_documents
@@ -118,3 +119,11 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentence-piece tokenizer align in every document."""
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     return align_documents(_table(spark, tables_dir, "documents"), *files).withColumnRenamed("groups", "groups_sha256")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document under a language model learned from four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    return score_documents(docs, f"not {_held_out(5, 1)}").selectExpr(
+        "doc_id", f"{_held_out(5, 1)} held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
