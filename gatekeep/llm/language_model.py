@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from gatekeep.llm.batches import blocks_of, stretches, text_blocks
 from gatekeep.llm.repeats import squeeze, unsqueeze
@@ -39,6 +40,15 @@ _PAIRS = "chunk long, part int, totals binary, rare binary, lower binary, spectr
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+def pack(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Whole numbers in few bytes."""
+    return ZstdCompressor(level=1).compress(squeeze(values, ascending))
+
+
+def unpack(data: bytes, ascending: bool = False) -> np.ndarray:
+    return unsqueeze(ZstdDecompressor().decompress(data), ascending)
+
+
 def discounts(spectrum: np.ndarray) -> np.ndarray:
     """By how much counts 0 to RARE are multiplied, from how many items occur 1 to RARE + 1 times.
 
@@ -90,7 +100,7 @@ def _chunks(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     def flush() -> pa.RecordBatch:
         hashes, ids, sizes, learnt = map(np.concatenate, zip(*held))
         words, tokens = np.unique(hashes, return_inverse=True)
-        row = squeeze(words, True), squeeze(tokens), ids.tobytes(), squeeze(sizes), learnt.tobytes()
+        row = pack(words, True), pack(tokens), ids.tobytes(), pack(sizes), learnt.tobytes()
         return pa.RecordBatch.from_pydict(
             {"chunk": [chunk]} | {f.split()[0]: pa.array([x], pa.binary()) for f, x in zip(_CHUNKS.split(", ")[1:], row)}
         )
@@ -111,8 +121,8 @@ class Chunk:
     """A chunk's texts: distinct words, and tokens that are numbers of them."""
 
     def __init__(self, row: dict):
-        self.number, self.words = row["chunk"], unsqueeze(row["words"], True)
-        self.tokens, self.sizes = (unsqueeze(row[c]).astype(np.int64) for c in ("tokens", "sizes"))
+        self.number, self.words = row["chunk"], unpack(row["words"], True)
+        self.tokens, self.sizes = (unpack(row[c]).astype(np.int64) for c in ("tokens", "sizes"))
         self.doc_ids, self.learnt = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["learnt"], bool)
         self.text_of = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.in_learnt = self.learnt[self.text_of]
@@ -154,9 +164,9 @@ def _spectrum(totals: np.ndarray) -> list[int]:
 
 def _merged(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """The keys of some lists merged: distinct ones, where each of the lists' keys is among them, and their totals."""
-    lists = [unsqueeze(x, True) for x in table["keys"].to_pylist()]
+    lists = [unpack(x, True) for x in table["keys"].to_pylist()]
     keys, first, place = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
-    counts = np.concatenate([unsqueeze(x) for x in table["counts"].to_pylist()])
+    counts = np.concatenate([unpack(x) for x in table["counts"].to_pylist()])
     totals = np.bincount(place, counts, len(keys)).astype(np.int64)
     return np.split(place, np.cumsum([len(x) for x in lists])[:-1]), keys, first, totals
 
@@ -182,7 +192,7 @@ def score_documents(docs: DataFrame, learn: str = "true", chunk_bytes: int = 16_
         "compression", "zstd"
     ).parquet(f"{folder}/chunks")
     chunks = spark.read.schema(_CHUNKS).parquet(f"{folder}/chunks")
-    n_parts = int(docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]) // (2 * chunk_bytes) + 1
+    n_parts = int(docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]) // chunk_bytes + 1
     bounds = [np.uint64((i << 64) // n_parts) for i in range(1, n_parts)]
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +200,7 @@ def score_documents(docs: DataFrame, learn: str = "true", chunk_bytes: int = 16_
             counts = np.bincount(chunk.tokens[chunk.in_learnt], minlength=len(chunk.words))
             cuts = [0, *np.searchsorted(chunk.words, bounds).tolist(), len(chunk.words)]
             yield from _table("chunk long, part int, keys binary, counts binary", [
-                (chunk.number, i, squeeze(chunk.words[a:b], True), squeeze(counts[a:b]))
+                (chunk.number, i, pack(chunk.words[a:b], True), pack(counts[a:b]))
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
             ]).to_batches()
 
@@ -201,7 +211,7 @@ def score_documents(docs: DataFrame, learn: str = "true", chunk_bytes: int = 16_
         frequent = np.argsort(-totals, kind="stable")[:100]  # no more words than these can make a hundredth of a part
         hot = [x for i in np.sort(frequent).tolist() if totals[i] > 0 for x in (int(number[i]), int(totals[i]))]
         return _table(_WORDS, [
-            (chunk, part, squeeze(totals[at]), squeeze(number[at]), n, *((None, None) if i else (spectrum, hot)))
+            (chunk, part, pack(totals[at]), pack(number[at]), n, *((None, None) if i else (spectrum, hot)))
             for i, (chunk, part, at) in enumerate(zip(table["chunk"].to_pylist(), table["part"].to_pylist(), places))
         ])
 
@@ -222,8 +232,8 @@ def score_documents(docs: DataFrame, learn: str = "true", chunk_bytes: int = 16_
     def known_words(chunk: Chunk, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Each word's total and number, 0 for unknown ones."""
         rows = sorted((r for r in replies.select(["part", "totals", "places"]).to_pylist() if r["places"]), key=lambda r: r["part"])
-        totals = np.concatenate([unsqueeze(r["totals"]) for r in rows]).astype(np.int64)
-        numbers = np.concatenate([unsqueeze(r["places"]).astype(np.int64) + first[r["part"]] for r in rows])
+        totals = np.concatenate([unpack(r["totals"]) for r in rows]).astype(np.int64)
+        numbers = np.concatenate([unpack(r["places"]).astype(np.int64) + first[r["part"]] for r in rows])
         return totals, np.where(totals > 0, numbers, 0)
 
     def list_pairs(table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -234,14 +244,14 @@ def score_documents(docs: DataFrame, learn: str = "true", chunk_bytes: int = 16_
             counts = np.bincount(of_token[chunk.in_learnt], minlength=len(keys) + 1)
             cuts = np.searchsorted(part, np.arange(n_parts + 1)).tolist()
             out += [
-                (chunk.number, i, squeeze(keys[a:b], True), squeeze(counts[a:b]), squeeze(totals[word[a:b]]))
+                (chunk.number, i, pack(keys[a:b], True), pack(counts[a:b]), pack(totals[word[a:b]]))
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a
             ]
         return _table("chunk long, part int, keys binary, counts binary, next binary", out)
 
     def add_pairs(table: pa.Table) -> pa.Table:
         places, keys, at, totals = _merged(table)
-        following = np.concatenate([unsqueeze(x) for x in table["next"].to_pylist()]).astype(np.int64)[at]
+        following = np.concatenate([unpack(x) for x in table["next"].to_pylist()]).astype(np.int64)[at]
         histories, history = np.unique(keys // np.uint64(model.n_words + 1), return_inverse=True)
         chances = np.where(totals > 0, model.chances(following, unknown), 0)
         lower = np.bincount(history, chances, len(histories))
@@ -253,7 +263,7 @@ def score_documents(docs: DataFrame, learn: str = "true", chunk_bytes: int = 16_
             own = history[place]
             own = own[np.diff(own, prepend=-1) > 0]
             extra = (None, None) if i else (_spectrum(totals), hot_sums)
-            rows.append((chunk, part, squeeze(totals[place]), squeeze(rare[:, own].ravel()), lower[own].tobytes(), *extra))
+            rows.append((chunk, part, pack(totals[place]), pack(rare[:, own].ravel()), lower[own].tobytes(), *extra))
         return _table(_PAIRS, rows)
 
     by_chunk = chunks.groupBy("chunk")
@@ -278,11 +288,11 @@ def score_documents(docs: DataFrame, learn: str = "true", chunk_bytes: int = 16_
             totals, numbers = known_words(chunk, replies)
             keys, _, _, of_token = chunk.pairs(totals, numbers, model, hot, n_parts)
             rows = sorted((r for r in replies.to_pylist() if not r["places"]), key=lambda r: r["part"])
-            seen = np.concatenate([np.zeros(0, np.int64), *(unsqueeze(r["totals"]).astype(np.int64) for r in rows)])
-            rare = np.concatenate([np.zeros((RARE, 0)), *(unsqueeze(r["rare"]).reshape(RARE, -1) for r in rows)], axis=1)
+            seen = np.concatenate([np.zeros(0, np.int64), *(unpack(r["totals"]).astype(np.int64) for r in rows)])
+            rare = np.concatenate([np.zeros((RARE, 0)), *(unpack(r["rare"]).reshape(RARE, -1) for r in rows)], axis=1)
             lower = np.concatenate([np.zeros(0), *(np.frombuffer(r["lower"]) for r in rows)])
             history = (keys // np.uint64(model.n_words + 1)).astype(np.int64)
-            parts = np.repeat(np.arange(len(rows)), [unsqueeze(r["totals"]).size for r in rows])
+            parts = np.repeat(np.arange(len(rows)), [unpack(r["totals"]).size for r in rows])
             new = (np.diff(history, prepend=-1) != 0) | (np.diff(parts, prepend=-1) != 0)
             of_history = np.cumsum(new) - 1
             names = history[new]
