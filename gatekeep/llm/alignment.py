@@ -22,8 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatekeep.llm.batches import text_blocks
-from gatekeep.llm.repeats import squeeze, unsqueeze
+from gatekeep.llm.batches import squeeze, text_blocks, unsqueeze
 from gatekeep.llm.tokens import Numbering, flat_ids, numbered, runs
 from gatekeep.llm.words import Words
 from gatekeep.session import scratch_path

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from gatekeep.llm.batches import text_blocks
+from gatekeep.llm.batches import BLOCK_BYTES, blocks_of, stretches, text_blocks
 from gatekeep.llm.components import connected_components, merge_labels
 from gatekeep.session import scratch_path
 
@@ -19,26 +19,47 @@ ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 BLOCK = 2048
 
 
+def shingle_parts(text: bytes, words: int) -> Iterator[bytes]:
+    """A text in parts of about a block that have the text's shingles between them, each once."""
+    if len(text) <= BLOCK_BYTES:
+        yield text
+        return
+    held, whole = b"", True
+    for stretch in stretches(text):
+        held += stretch
+        parts = held.split()
+        if len(parts) >= words:
+            yield held
+            held, whole = b" ".join(parts[len(parts) - words + 1 :]), False
+    if whole:
+        yield held
+
+
 def simhash(texts: list[bytes], words: int, seed: int = 42) -> np.ndarray:
     """A 64-bit fingerprint per text: a bit is set if it is in over half of the shingles' XXH64 hashes."""
-    hashes, sizes, digest = [], [], xxhash.xxh64_intdigest
-    for text in texts:
-        parts = text.lower().split()  # on bytes: A-Z and ASCII white space only
-        if len(parts) > words:
-            shingles = map(b" ".join, zip(*(parts[i:] for i in range(words))))
-            own = [digest(s, seed) for s in shingles]
-        else:
-            own = [digest(b" ".join(parts), seed)] if parts else []
-        hashes += own
-        sizes.append(len(own))
-    n, out = np.array(sizes, np.int64), np.zeros(len(texts), np.uint64)
-    if hashes:
-        bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        some = n > 0
-        set_in = np.add.reduceat(bits, (np.cumsum(n) - n)[some], axis=0, dtype=np.int32)
-        major = 2 * set_in > n[some, None]
-        out[some] = np.packbits(major, axis=1, bitorder="little").view("<u8").ravel()
-    return out
+    digest, cut = xxhash.xxh64_intdigest, [list(shingle_parts(text, words)) for text in texts]
+    text_of = np.repeat(np.arange(len(texts)), [len(x) for x in cut])
+    total, set_in, first = np.zeros(len(texts), np.int64), np.zeros((len(texts), 64), np.int64), 0
+    for block in blocks_of(list(chain.from_iterable(cut))):
+        hashes, sizes = [], []
+        for text in block:
+            parts = text.lower().split()  # on bytes: A-Z and ASCII white space only
+            if len(parts) > words:
+                shingles = map(b" ".join, zip(*(parts[i:] for i in range(words))))
+                own = [digest(s, seed) for s in shingles]
+            else:
+                own = [digest(b" ".join(parts), seed)] if parts else []
+            hashes += own
+            sizes.append(len(own))
+        n = np.array(sizes, np.int64)
+        owner = text_of[first : first + len(block)]
+        if hashes:
+            bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+            some = n > 0
+            np.add.at(set_in, owner[some], np.add.reduceat(bits, (np.cumsum(n) - n)[some], axis=0, dtype=np.int32))
+        np.add.at(total, owner, n)
+        first += len(block)
+    return np.packbits(2 * set_in > total[:, None], axis=1, bitorder="little").view("<u8").ravel()
 
 
 def near_pairs(prints: np.ndarray, ends: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -24,10 +24,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from zstandard import ZstdCompressor, ZstdDecompressor
 
-from gatekeep.llm.batches import blocks_of, stretches, text_blocks
-from gatekeep.llm.repeats import squeeze, unsqueeze
+from gatekeep.llm.batches import blocks_of, pack, stretches, text_blocks, unpack
 from gatekeep.llm.words import Rolling, Words, mix
 from gatekeep.session import scratch_path
 
@@ -40,15 +38,6 @@ _PAIRS = "chunk long, part int, totals binary, rare binary, lower binary, spectr
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def pack(values: np.ndarray, ascending: bool = False) -> bytes:
-    """Whole numbers in few bytes."""
-    return ZstdCompressor(level=1).compress(squeeze(values, ascending))
-
-
-def unpack(data: bytes, ascending: bool = False) -> np.ndarray:
-    return unsqueeze(ZstdDecompressor().decompress(data), ascending)
-
-
 def discounts(spectrum: np.ndarray) -> np.ndarray:
     """By how much counts 0 to RARE are multiplied, from how many items occur 1 to RARE + 1 times.
 

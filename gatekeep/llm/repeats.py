@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gatekeep.llm.batches import text_blocks
+from gatekeep.llm.batches import squeeze, text_blocks, unsqueeze
 from gatekeep.llm.words import Rolling, Words
 
 CHUNK_BYTES = 16_000_000
@@ -32,23 +32,6 @@ NO_ID = np.iinfo(np.int64).max
 _BYTES, _WORDS, _CHECK = Rolling(0x9E3779B97F4A7C15), Rolling(0xD6E8FEB86659FD93), Rolling(0xA0761D6478BD642F)
 
 
-def squeeze(values: np.ndarray, ascending: bool = False) -> bytes:
-    """64-bit values as byte planes without the empty ones, so that they compress well."""
-    values = values.astype(np.uint64)
-    if ascending:
-        values = np.diff(values, prepend=np.uint64(0))
-    planes = max(1, -(-int(values.max()).bit_length() // 8)) if len(values) else 1
-    return bytes([planes]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :planes].T.tobytes()
-
-
-def unsqueeze(data: bytes, ascending: bool = False) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : data[0]] = planes.T
-    values = values.view("<u8").ravel()
-    return np.cumsum(values, dtype=np.uint64) if ascending else values
-
-
 def _among(values: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each value is in a sorted array, and where."""
     if not len(ascending):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatekeep.llm.batches import blocks_of
+from gatekeep.llm.batches import blocks_of, pack, stretches, text_blocks, unpack
 
 BUCKETS = 1 << 17
 #: Bytes of a subword, the white space at a word's ends included.
@@ -20,26 +22,22 @@ for _part in (b"0123456789", b"abcdefghijklmnopqrstuvwxyz", bytes(range(128, 256
 _FOLD[65:91] = _FOLD[97:123]
 
 
-def subwords(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all subwords of the texts, text by text, and how many each text has."""
+def _subwords(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the text and the bucket of every subword, in the order of the texts."""
     joined = np.append(np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8), np.full(8, 32, np.uint8))
     folded = _FOLD[joined]
-    solid = folded != 32
-    spaces = np.concatenate(([0], np.cumsum(~solid, dtype=np.int32)))
+    spaces = np.concatenate(([0], np.cumsum(folded == 32, dtype=np.int32)))
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-    value, n = folded.astype(np.uint32), len(folded) - 8
-    at, buckets, rolled = [], [], value[:n].copy()
+    n = len(folded) - 8
+    rolled = folded[:n].astype(np.uint32)
     for length in range(2, max(LENGTHS) + 1):
-        rolled = rolled * np.uint32(0x01000193) + value[length - 1 : n + length - 1]
+        rolled *= np.uint32(0x01000193)
+        rolled += folded[length - 1 : n + length - 1]
         if length in LENGTHS:
             whole = np.flatnonzero(spaces[length - 1 : n + length - 1] == spaces[1 : n + 1])
-            at.append(whole)
             hashed = rolled[whole] ^ rolled[whole] >> np.uint32(15)
-            buckets.append((hashed * np.uint32(0x2C1B3C6D) >> np.uint32(15)).astype(np.int32))
-    text_of = [np.searchsorted(ends, x, "right") for x in at]
-    text_of, buckets = np.concatenate(text_of), np.concatenate(buckets)
-    order = np.argsort(text_of, kind="stable")
-    return buckets[order], np.bincount(text_of, minlength=len(texts))[: len(texts)]
+            buckets = (hashed * np.uint32(0x2C1B3C6D) >> np.uint32(15)).astype(np.int32)
+            yield np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(whole, ends), prepend=0)), buckets
 
 
 class Bags(NamedTuple):
@@ -49,14 +47,41 @@ class Bags(NamedTuple):
     shares: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def of(cls, texts: list[tuple[np.ndarray, np.ndarray]]) -> Bags:
+        """What :func:`bag` returns for some texts."""
+        sizes = np.array([len(x) for x, _ in texts], np.int64)
+        buckets, shares = np.empty(sizes.sum(), np.int32), np.empty(sizes.sum(), np.float32)
+        for (x, n), end in zip(texts, np.cumsum(sizes).tolist()):
+            buckets[end - len(x) : end], shares[end - len(x) : end] = x, n / n.sum()
+        return cls(buckets, shares, sizes)
 
-def bag(texts: list[bytes]) -> Bags:
-    buckets, n = subwords(texts)
-    row = np.repeat(np.arange(len(texts), dtype=np.int64), n)
-    keys, counts = np.unique(row * BUCKETS + buckets, return_counts=True)
-    text_of = keys // BUCKETS
-    shares = (counts / n[text_of]).astype(np.float32)
-    return Bags((keys % BUCKETS).astype(np.int32), shares, np.bincount(text_of, minlength=len(texts)))
+    def only(self, chosen: np.ndarray) -> Bags:
+        """The bags for which ``chosen`` is true."""
+        rows = np.repeat(chosen, self.sizes)
+        return Bags(self.buckets[rows], self.shares[rows], self.sizes[chosen])
+
+    def odds(self, parts: np.ndarray) -> np.ndarray:
+        """The log odds of each text."""
+        row = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return np.bincount(row, self.shares * parts[self.buckets], len(self.sizes)) + parts[-1]
+
+
+def bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of a text's subwords, and how many fall into each."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for stretch in stretches(text):
+        for _, buckets in _subwords([stretch]):
+            counts += np.bincount(buckets, minlength=BUCKETS)
+    used = np.flatnonzero(counts)
+    return used, counts[used]
+
+
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, texts in text_blocks(batches):
+        buckets, counts = zip(*((pack(x, True), pack(n)) for x, n in map(bag, texts)))
+        columns = [batch.column("doc_id"), batch.column("toxic"), pa.array(buckets), pa.array(counts)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "toxic", "buckets", "counts"])
 
 
 def train(
@@ -101,13 +126,20 @@ def train(
 
 
 def _odds(texts: list[bytes], parts: np.ndarray) -> np.ndarray:
-    """The log odds of each text: the average of its subwords' parts, and the bias."""
-    out = [np.zeros(0)]
-    for block in blocks_of(texts):
-        buckets, n = subwords(block)
-        row = np.repeat(np.arange(len(block)), n)
-        out.append(np.bincount(row, parts[buckets], len(block)) / np.maximum(n, 1) + parts[-1])
-    return np.concatenate(out)
+    """The log odds of each text: the average of its subwords' parts, and the bias.
+
+    Long texts are added up stretch by stretch, since no subword goes beyond a word.
+    """
+    cut = [list(stretches(text)) for text in texts]
+    text_of = np.repeat(np.arange(len(texts)), [len(x) for x in cut])
+    total, n, first = np.zeros(len(texts)), np.zeros(len(texts)), 0
+    for block in blocks_of(list(chain.from_iterable(cut))):
+        owner = text_of[first : first + len(block)]
+        for part_of, buckets in _subwords(block):
+            total += np.bincount(owner[part_of], parts[buckets], len(texts))
+            n += np.bincount(owner[part_of], minlength=len(texts))
+        first += len(block)
+    return total / np.maximum(n, 1) + parts[-1]
 
 
 def calibrate(odds: np.ndarray, toxic: np.ndarray, weights: np.ndarray, rounds: int = 30) -> tuple[float, float]:
@@ -150,19 +182,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500) ->
     sample = [known.where(f"toxic = {k}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
     chosen = F.broadcast(sample[0].unionByName(sample[1]))  # 2 * per_class short rows at most
     rows = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "toxic")
-    rows = sorted(rows.collect(), key=lambda r: (r.doc_id, r.text or ""))
+    rows = rows.mapInArrow(_bags, "doc_id long, toxic int, buckets binary, counts binary")  # short, whatever the texts
+    rows = sorted(rows.collect(), key=lambda r: (r.doc_id, r.buckets, r.counts))
     toxic = np.array([r.toxic for r in rows], np.int64)
-    texts = [(r.text or "").encode() for r in rows]
     held = np.zeros(len(rows), bool)
     for k in (0, 1):
         held[np.flatnonzero(toxic == k)[::5]] = True  # a fifth of either label sets slope and bias
     if min(np.bincount(toxic[~held], minlength=2)) == 0:
         return np.append(np.zeros(BUCKETS), np.log(n[1] / n[0])).astype(np.float32)
-    seen = [text for text, out in zip(texts, held) if not out]
-    parts = train(Bags(*map(np.concatenate, zip(*(bag(block) for block in blocks_of(seen, 1_000_000))))), toxic[~held])
+    bags = Bags.of([(unpack(r.buckets, True).astype(np.int32), unpack(r.counts).astype(np.int32)) for r in rows])
+    parts = train(bags.only(~held), toxic[~held])
     share = np.array([n[0], n[1]]) / np.bincount(toxic[held], minlength=2)
     weights = share[toxic[held]] * held.sum() / (n[0] + n[1])
-    slope, offset = calibrate(_odds([text for text, out in zip(texts, held) if out], parts), toxic[held], weights)
+    slope, offset = calibrate(bags.only(held).odds(parts), toxic[held], weights)
     parts *= slope
     parts[-1] += offset
     return parts
@@ -172,7 +204,8 @@ def toxicity(text: Column | str, parts: np.ndarray) -> Column:
     """The probability from 0 to 1 that a text is toxic; a null or empty text has that of the bias alone."""
 
     def score(texts: pa.Array) -> pa.Array:
-        odds = _odds(texts.cast(pa.binary()).fill_null(b"").to_pylist(), parts)
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        odds = np.concatenate([np.zeros(0), *(_odds(block, parts) for _, block in text_blocks([batch]))])
         return pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
 
     return F.arrow_udf(score, "double").asNondeterministic()(text)  # so that it runs once where it is used twice

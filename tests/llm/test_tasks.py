@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from gatekeep.llm import embeddings, leaks, repeats, toxicity
+from gatekeep.llm import batches, embeddings, fingerprints, leaks, repeats, tokens, toxicity
 from gatekeep.llm.components import merge_labels
 from gatekeep.llm.fingerprints import near_pairs, simhash
 from gatekeep.llm.languages import mixtures
@@ -65,6 +65,21 @@ def test_fingerprint_is_the_majority_of_shingle_hashes():
     assert simhash([text.encode(), b"", b" A\tb "], 3).tolist() == [expected, 0, one]
 
 
+def test_long_texts_are_read_in_parts(monkeypatch):
+    text = " ".join(f"w{i % 977}" for i in range(3_000)).encode()
+    parts = np.random.default_rng(1).normal(size=toxicity.BUCKETS + 1)
+    encoder = TextEncoder(tokenizer_file())
+    whole = simhash([text, b"x y"], 3), toxicity._odds([text, b"x y"], parts), encoder.encode([text, b"x y"])
+    assert b"".join(batches.stretches(text, 100)) == text and len(list(batches.stretches(text, 100))) > 100
+    cut = lambda text, size=100: batches.stretches(text, size)
+    monkeypatch.setattr(fingerprints, "BLOCK_BYTES", 100)
+    for module in (fingerprints, toxicity, tokens):
+        monkeypatch.setattr(module, "stretches", cut)
+    assert (simhash([text, b"x y"], 3) == whole[0]).all()
+    assert np.allclose(toxicity._odds([text, b"x y"], parts), whole[1])
+    assert all((x == y).all() for x, y in zip(encoder.encode([text, b"x y"]), whole[2]))
+
+
 def test_labels_merge_chains():
     labels = merge_labels(np.arange(7), np.array([5, 3, 1]), np.array([3, 1, 6]))
     assert labels.tolist() == [0, 1, 2, 1, 4, 1, 1]
@@ -193,7 +208,7 @@ def test_classifier_knows_new_spellings():
     filler = [f"word{i}" for i in range(300)]
     make = lambda bad: " ".join([*rng.choice(filler, 60), *[bad] * 2]).encode()
     texts = [make("grumble") for _ in range(150)] + [make("lovely") for _ in range(150)]
-    parts = toxicity.train(toxicity.bag(texts), np.repeat([1, 0], 150), steps=150)
+    parts = toxicity.train(toxicity.Bags.of([*map(toxicity.bag, texts)]), np.repeat([1, 0], 150), steps=150)
     odds = toxicity._odds([make("grumbles"), make("agrumble"), make("lovelier")], parts)
     assert odds[0] > 0 and odds[1] > 0 and odds[2] < 0
 
