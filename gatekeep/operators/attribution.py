@@ -1,12 +1,11 @@
-"""Attributing scans to bags: roster, shift windows and the interval join.
+"""Attributing scans to bags: roster, shift windows, totals and the interval join.
 
 A scan belongs to a shift when the agent's key equals the holder's name key
-and the check-in time lies in the closed shift window.  Spark has no range
-join, so the windows are cut into calendar days and the join runs as an
-equi-join on (name key, day) with the time test as a residual predicate.
-That keeps the join a hash or sort-merge join -- never a nested loop -- and
-spreads a busy agent's scans over one partition key per day; adaptive
-execution splits what is still skewed.
+and the check-in time lies in the closed shift window.  Totals per shift come
+from running totals on each person's time line and pair nothing.  Where the
+pairs themselves are wanted, windows are cut into calendar days and the join
+runs as an equi-join on (name key, day) with the time test as a residual
+predicate, which spreads a busy agent's scans over one key per day.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from gatekeep.config import (
 )
 from gatekeep.functions import bag_key, bag_sort_key, name_key, sql_literal, strip_sql, strip_ws, with_shift_bound
 
+from gatekeep.operators.timeline import latest_shifts, scans_by_shift
+
 
 def active_roster(prepack: DataFrame, ledger: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Packed bag rows whose holder is an agent in the ledger (exact text), or
@@ -102,69 +103,50 @@ def shift_windows(roster: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
     )
 
 
-def _shift_days(shifts: DataFrame, carry: tuple[str, ...] = ("shift_id",), by: tuple[str, ...] = ()) -> DataFrame:
-    """One row per shift and calendar day it touches (inverted windows drop)."""
-    return (
-        shifts.where(F.col("end_ts") >= F.col("start_ts"))
-        .select(
-            *carry,
-            *[F.col(c).alias(f"_s_{c}") for c in by],
-            F.col("name_key").alias("_s_key"),
-            F.col("start_ts").alias("_s_start"),
-            F.col("end_ts").alias("_s_end"),
-            F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))).alias("_s_day"),
-        )
+def shift_matches(scans: DataFrame, shifts: DataFrame, carry: tuple[str, ...] = ("shift_id",)) -> DataFrame:
+    """(scan, shift) pairs: scan columns plus the shift's ``carry`` columns.  A
+    scan inside two touching or overlapping shifts pairs with both; a null
+    time pairs with none.
+
+    Shifts are cut into the days on which their holder scanned, so a mistyped
+    end date adds none."""
+    timed = scans.where(F.col("checkin_ts").isNotNull()).withColumn("_day", F.to_date("checkin_ts"))
+    return scans.sparkSession.sql(
+        f"""
+        with days as (
+            select d.agent_key _person, d._day, s.start_ts _start, s.end_ts _end, {", ".join(f"s.`{c}`" for c in carry)}
+            from {{shifts}} s join (select distinct agent_key, _day from {{scans}}) d
+            on s.name_key = d.agent_key and d._day between to_date(s.start_ts) and to_date(s.end_ts))
+        select {", ".join(f"scan.`{c}`" for c in scans.columns)}, {", ".join(f"days.`{c}`" for c in carry)}
+        from {{scans}} scan join days
+        on scan.agent_key = _person and scan._day = days._day and scan.checkin_ts between _start and _end""",
+        scans=timed,
+        shifts=shifts,
     )
 
 
-def _match_condition(scans: DataFrame, days: DataFrame, by: tuple[str, ...] = ()):
-    cond = F.lit(True)
-    for c in by:
-        cond = cond & (scans[c] == days[f"_s_{c}"])
-    return cond & (
-        (scans["_key"] == days["_s_key"])
-        & (scans["_day"] == days["_s_day"])
-        & (scans["checkin_ts"] >= days["_s_start"])
-        & (scans["checkin_ts"] <= days["_s_end"])
-    )
+def off_shift_scans(scans: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Scans that fall in none of the holder's valid shifts, null check-in
+    times included.  With :func:`shift_matches` these partition the scans."""
+    return latest_shifts(scans, shifts).where("shift_id is null").select(scans.columns)
 
 
-def _with_join_keys(scans: DataFrame) -> DataFrame:
-    return scans.withColumn("_key", F.col("agent_key")).withColumn("_day", F.to_date("checkin_ts"))
+def scan_assignment(scans: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Every scan with the one shift that it belongs to, so that nothing
+    handed out counts twice: the latest-starting of those it lies in.  The
+    shift's columns are null for scans outside all shifts."""
+    given = shifts.selectExpr("shift_id", "sheet_row", "bag", "gate", "start_ts shift_start_ts")
+    return latest_shifts(scans, shifts).join(given, "shift_id", "left").drop("shift_id")
 
 
-def shift_matches(
-    scans: DataFrame, shifts: DataFrame, carry: tuple[str, ...] = ("shift_id",), by: tuple[str, ...] = ()
-) -> DataFrame:
-    """(scan, shift) pairs: scan columns plus the shift's ``carry`` columns.  A
-    scan inside two touching or overlapping shifts pairs with both; a null
-    time pairs with none.  ``by`` columns must also be equal on both sides."""
-    s = _with_join_keys(scans.where(F.col("checkin_ts").isNotNull()))
-    days = _shift_days(shifts, carry, by)
-    joined = s.join(days, _match_condition(s, days, by), "inner")
-    return joined.drop("_key", "_day", "_s_key", "_s_start", "_s_end", "_s_day", *[f"_s_{c}" for c in by])
-
-
-def off_shift_scans(scans: DataFrame, shifts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Scans that fall in none of the holder's valid shifts (left anti join);
-    null check-in times included.  With :func:`shift_matches` these partition
-    the scans."""
-    s = _with_join_keys(scans)
-    days = _shift_days(shifts, by=by)
-    return s.join(days, _match_condition(s, days, by), "left_anti").drop("_key", "_day")
-
-
-def _item_counts(cfg: AuditConfig, category_col: str = "category", cash_col: str = "cash"):
-    """Aggregate expressions over :func:`scan_counts`: per item, scans whose
-    trimmed category equals the label ignoring case; the cash item sums cash instead."""
-    cat = f"lower({strip_sql(category_col)})"
-    out = []
-    for label, col in cfg.items:
-        if col == CASH_COLUMN:
-            out.append(F.expr(f"sum({cash_col})").alias(col))
-        else:
-            out.append(F.expr(f"sum(if({cat} = {sql_literal(label.lower())}, n, 0L))").alias(col))
-    return out
+def item_counts(cfg: AuditConfig) -> dict[str, str]:
+    """SQL of an aggregate over scans for each item: the scans whose trimmed
+    category equals the label ignoring case; the cash item sums cash instead."""
+    category = f"lower({strip_sql('category')})"
+    return {
+        column: "sum(cash)" if column == CASH_COLUMN else f"count_if({category} = {sql_literal(label.lower())})"
+        for label, column in cfg.items
+    }
 
 
 def scan_summary(scans: DataFrame, shifts: DataFrame, cfg: AuditConfig = DEFAULT) -> DataFrame:
@@ -173,20 +155,11 @@ def scan_summary(scans: DataFrame, shifts: DataFrame, cfg: AuditConfig = DEFAULT
     whose cash is 0.  Rows come in bag-number order (ties by name), catch-all
     rows last.
 
-    One pass over the counted scans: a left outer join to the shift days keeps each
-    (scan, shift) match and gives unmatched scans (null times included) one
-    row with no shift, and a single aggregate keyed by the shift -- or, for
-    unmatched rows, by the agent -- produces both kinds of row.
+    One pass: the time line gives each shift its scans and each agent those
+    outside all shifts (see :func:`~gatekeep.operators.timeline.scans_by_shift`).
     """
     cols = cfg.item_columns
-    s = _with_join_keys(scan_counts(scans))
-    days = _shift_days(shifts)
-    joined = s.join(days, _match_condition(s, days), "left")
-    off = F.col("shift_id").isNull()
-    per_key = joined.groupBy(
-        F.when(off, F.lit(None)).otherwise(F.col("shift_id")).alias("shift_id"),
-        F.when(off, F.col("agent")).alias("off_agent"),
-    ).agg(*_item_counts(cfg))
+    per_key = scans_by_shift(scans, shifts, item_counts(cfg))
     per_shift = per_key.where(F.col("shift_id").isNotNull()).drop("off_agent")
     shift_rows = shifts.select("shift_id", "bag_text", "name", "bounds").join(per_shift, "shift_id", "left")
     def typed(c):
@@ -226,8 +199,8 @@ def scanned_by_bag(
 ) -> DataFrame:
     """Per canonical bag (and ``by`` group): matched scans per item over all
     the bag's shifts; cash summed, then truncated to whole dollars."""
-    matches = shift_matches(scan_counts(scans, by), shifts.where(F.col("bag").isNotNull()), carry=("bag",), by=by)
-    agg = matches.groupBy(*by, "bag").agg(*_item_counts(cfg))
+    agg = scans_by_shift(scans, shifts.where("bag is not null"), item_counts(cfg), carry="bag", by=by)
+    agg = agg.where("bag is not null")
     return agg.selectExpr(*by, "bag", *[f"try_cast(`{c}` AS BIGINT) AS `{c}`" for c in cfg.item_columns])
 
 

@@ -20,12 +20,11 @@ from gatekeep.functions import bag_sort_key, shift_date_sql
 from gatekeep.operators.attribution import (
     active_roster,
     attributable_scans,
-    scan_counts,
     scanned_by_bag,
-    shift_matches,
     shift_windows,
 )
 from gatekeep.operators.sheets import item_columns_of, sheet_by_bag
+from gatekeep.operators.timeline import scans_by_shift
 
 
 def audit_items(prepack: DataFrame, counts: DataFrame, adjustments: DataFrame, cfg: AuditConfig = DEFAULT) -> list[str]:
@@ -178,7 +177,7 @@ def cash_reconciliation(
     and taken) against the cash counted and adjusted; a negative difference is
     missing money.  Takings keep their cents."""
     roster, scans, shifts = audit_inputs(ledger, prepack, cfg)
-    matches = shift_matches(scan_counts(scans), shifts.where("bag is not null"), carry=("bag",))
+    taken = scans_by_shift(scans, shifts.where("bag is not null"), {"cash": "sum(cash)"}, carry="bag")
     return ledger.sparkSession.sql(
         """
         select bag, p.name holder, p.cash opening, coalesce(e.cash, 0) added,
@@ -188,12 +187,12 @@ def cash_reconciliation(
             cast(c.cash + coalesce(a.cash, 0) - expected as decimal(28,2)) difference
         from {packed} p join {counted} c using (bag) left join {extras} e using (bag)
             left join {adjustments} a using (bag)
-            left join (select bag, sum(cash) cash from {matches} group by bag) s using (bag)""",
+            left join {taken} s using (bag)""",
         packed=sheet_by_bag(roster, [CASH_COLUMN], keep=("name",)),
         counted=sheet_by_bag(counts, [CASH_COLUMN]),
         extras=sheet_by_bag(extras, [CASH_COLUMN]),
         adjustments=sheet_by_bag(adjustments, [CASH_COLUMN]),
-        matches=matches,
+        taken=taken.where("bag is not null"),
     )
 
 

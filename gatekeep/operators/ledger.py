@@ -129,12 +129,17 @@ def filter_ledger(
     agents=None,
     statuses=None,
     ticket_names=None,
+    time_range=None,
 ) -> DataFrame:
-    """Rows whose category (or ticket name), agent and status are all selected."""
+    """Rows whose category (or ticket name), agent and status are all selected,
+    and whose check-in time lies in ``time_range`` (first and last, both included)."""
     cond = (
         select_values(F.col("category"), categories)
         & select_values(F.col("agent"), agents)
         & select_values(F.col("status"), statuses)
         & select_values(F.col("ticket_name"), ticket_names)
     )
+    if time_range is not None:
+        first, last = (F.lit(t).cast("timestamp_ntz") for t in time_range)
+        cond &= F.coalesce(F.col("checkin_ts").between(first, last), F.lit(False))
     return ledger.where(cond)

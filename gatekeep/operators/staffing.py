@@ -189,3 +189,28 @@ def gate_staff_load(scans: DataFrame, shifts: DataFrame) -> DataFrame:
         matches=shift_matches(scan_counts(scans), staffed, carry=("gate", "name_key")),
         shifts=staffed.select("gate", "name_key", "start_ts", "end_ts"),
     )
+
+
+def shift_attendance(ledger: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Per shift: its holder's scans, how long after its start and before its end they lie, and the longest pause.
+
+    Only distinct check-in times are paired with shifts, so a busy holder's rows
+    are no more than the shift's minutes.  A shift without scans is one pause.
+    """
+    times = ledger.groupBy("agent_key", "checkin_ts").agg(F.count("*").alias("n"))
+    staffed = shifts.where((F.col("name") != RESERVE_HOLDER) & (F.col("start_ts") < F.col("end_ts")))
+    return ledger.sparkSession.sql(
+        """
+        with pauses as (
+            select *, timestampdiff(minute, lag(checkin_ts, 1, start_ts) over (partition by sheet_row order by checkin_ts), checkin_ts) pause
+            from {matches}),
+        seen as (
+            select sheet_row, sum(n) scans, min(checkin_ts) first_scan, max(checkin_ts) last_scan, max(pause) pause
+            from pauses group by sheet_row)
+        select sheet_row, bag, name, gate, start_ts, end_ts, coalesce(scans, 0) scans, first_scan, last_scan,
+            timestampdiff(minute, start_ts, first_scan) late_minutes, timestampdiff(minute, last_scan, end_ts) early_minutes,
+            greatest(pause, timestampdiff(minute, coalesce(last_scan, start_ts), end_ts)) longest_pause
+        from {shifts} left join seen using (sheet_row)""",
+        matches=shift_matches(times, staffed, carry=("sheet_row", "start_ts")),
+        shifts=staffed,
+    )

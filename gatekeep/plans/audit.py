@@ -74,7 +74,7 @@ def accounted_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     totals = parts.agg(
         F.coalesce(F.sum("g"), F.lit(0)).cast("decimal(38,2)").alias("grand_total"),
-        F.sum("n").alias("n"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
     )
     return totals.select(
         "grand_total",

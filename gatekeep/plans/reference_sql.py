@@ -698,3 +698,54 @@ steps AS (SELECT *, lag(export_file) OVER w AS previous_file, lag(to_name) OVER
   FROM named WHERE to_name <> '' WINDOW w AS (PARTITION BY ticket_id ORDER BY stamp))
 SELECT ticket_id, row_number() OVER (PARTITION BY ticket_id ORDER BY stamp) AS step, previous_file, export_file, from_name, to_name
 FROM steps WHERE lower(from_name) <> lower(to_name)"""
+
+_ASSIGNED_CTE = """,
+best AS (SELECT m.rid, arg_min(sh.shift_id, (-epoch_us(sh.start_ts), sh.shift_id)) AS shift_id
+         FROM matches m JOIN shifts sh ON sh.shift_id = m.shift_id GROUP BY 1),
+assigned AS (SELECT s.*, sh.shift_id AS sheet_row, sh.bag, sh.gate, sh.start_ts AS shift_start_ts
+             FROM scans s LEFT JOIN best b ON s.rid = b.rid LEFT JOIN shifts sh ON sh.shift_id = b.shift_id)"""
+
+SCAN_ASSIGNMENT_SQL = f"""{_SCANS}{_ASSIGNED_CTE}
+SELECT ticket_id, agent, checkin_ts, category, sheet_row, bag, gate, shift_start_ts FROM assigned"""
+
+_HANDED_OUT = [(label, col) for label, col in ITEMS if col != CASH_COLUMN]
+_ITEM_OF = "CASE lower(" + _strip("category") + ") " + " ".join(f"WHEN '{la.lower()}' THEN '{c}'" for la, c in _HANDED_OUT) + " END"
+
+
+def _long(table: str, where: str, *keep: str) -> str:
+    """A sheet's first row per bag, with one row for each item."""
+    first = f"SELECT *, {_bag_key('bag_number')} AS bag FROM {table} WHERE {where} AND {_bag_key('bag_number')} IS NOT NULL"
+    first = f"SELECT * FROM ({first}) QUALIFY row_number() OVER (PARTITION BY bag ORDER BY sheet_row) = 1"
+    kept = "".join(f"{c}, " for c in keep)
+    return " UNION ALL ".join(f"SELECT bag, {kept}'{c}' AS item, {_cell_int(c)} AS stock FROM ({first})" for _, c in _HANDED_OUT)
+
+
+BAG_RUNOUT_TIMES_SQL = f"""{_SCANS}{_ASSIGNED_CTE},
+given AS (SELECT *, row_number() OVER (PARTITION BY bag, item ORDER BY checkin_ts) AS nth, count(*) OVER (PARTITION BY bag, item) AS n
+          FROM (SELECT bag, {_ITEM_OF} AS item, checkin_ts FROM assigned) WHERE bag IS NOT NULL AND item IS NOT NULL),
+stocks AS (SELECT p.bag, p.item, p.name, p.gate, p.stock + coalesce(e.stock, 0) AS stock
+           FROM ({_long('roster', 'true', 'name', 'gate')}) p LEFT JOIN ({_long('bag_extras', 'true')}) e ON p.bag = e.bag AND p.item = e.item)
+SELECT s.bag, s.item, s.name AS holder, s.gate, s.stock, g.n AS scans, g.checkin_ts AS ran_out_at, g.n - greatest(s.stock, 0) AS short_by
+FROM stocks s JOIN given g ON s.bag = g.bag AND s.item = g.item AND g.nth = greatest(s.stock, 1)"""
+
+PACKING_PLAN_SQL = f"""{_SCANS}{_ASSIGNED_CTE},
+used AS (SELECT bag, {_ITEM_OF} AS item, count(*) AS n FROM assigned GROUP BY 1, 2),
+bags AS (SELECT p.*, coalesce(u.n, 0) AS n, row_number() OVER w AS nth, count(*) OVER (PARTITION BY gate, lower({_strip('day')}), shift, p.item) AS size
+         FROM ({_long('roster', "name <> 'EXTRAS'", 'gate', 'day', 'shift')}) p LEFT JOIN used u ON p.bag = u.bag AND p.item = u.item
+         WINDOW w AS (PARTITION BY gate, lower({_strip('day')}), shift, p.item ORDER BY coalesce(u.n, 0)))
+SELECT gate, lower({_strip('day')}) AS day, shift, item, count(*) AS bags, sum(stock) AS packed, sum(n) AS used, max(n) AS most_used,
+  min(n) FILTER (WHERE 100 * nth >= 95 * size) AS enough
+FROM bags GROUP BY 1, 2, 3, 4"""
+
+SHIFT_ATTENDANCE_SQL = f"""{_LEDGER},
+held AS (SELECT sheet_row, {_bag_key('bag_number')} AS bag, name, gate, lower({_strip('name')}) AS person,
+           {_bound('start_date', 'shift_start')} AS start_ts, {_bound('end_date', 'shift_end')} AS end_ts
+         FROM bag_prepack WHERE name <> 'EXTRAS' AND {_strip('name')} <> ''),
+points AS (SELECT h.sheet_row, l.checkin_ts AS moment, 1 AS n FROM held h JOIN ledger l ON l.agent_key = h.person AND l.checkin_ts BETWEEN start_ts AND end_ts
+           UNION ALL SELECT sheet_row, unnest([start_ts, end_ts]), 0 FROM held WHERE start_ts < end_ts),
+pauses AS (SELECT *, moment - lag(moment) OVER (PARTITION BY sheet_row ORDER BY moment) AS pause FROM points)
+SELECT h.sheet_row, bag, name, gate, start_ts, end_ts, CAST(sum(n) AS BIGINT) AS scans,
+  min(moment) FILTER (WHERE n = 1) AS first_scan, max(moment) FILTER (WHERE n = 1) AS last_scan,
+  date_sub('minute', start_ts, min(moment) FILTER (WHERE n = 1)) AS late_minutes, date_sub('minute', max(moment) FILTER (WHERE n = 1), end_ts) AS early_minutes,
+  CAST(floor(epoch(max(pause)) / 60) AS BIGINT) AS longest_pause
+FROM held h JOIN pauses p ON h.sheet_row = p.sheet_row WHERE start_ts < end_ts GROUP BY 1, 2, 3, 4, 5, 6"""
