@@ -221,6 +221,28 @@ def last_known_tickets(tickets: DataFrame) -> DataFrame:
     )
 
 
+def merge_known_tickets(kept: DataFrame, exports: DataFrame) -> DataFrame:
+    """:func:`last_known_tickets` of all exports so far, from those ``kept`` and the rows of further ones.
+
+    Every ticket has one row on either side of the join, so where ``kept`` lies in
+    buckets of ``ticket_id``, only the new exports are shuffled.  Exports may
+    come in any order and twice.
+    """
+    new = last_known_tickets(exports)
+    columns = [c for c in kept.columns if c not in ("ticket_id", "first_file")]
+    joined = kept.selectExpr("ticket_id", "first_file _first", f"struct({', '.join(columns)}) _old").join(
+        new.selectExpr("ticket_id", "first_file _again", f"struct({', '.join(columns)}) _new"), "ticket_id", "full_outer"
+    )
+    newer = version_order(F.col("_new.export_file")) >= version_order(F.col("_old.export_file"))
+    earlier = version_order(F.col("_again")) < version_order(F.col("_first"))
+    last = F.when(F.col("_old").isNull() | newer, F.col("_new"))
+    return joined.select(
+        "ticket_id",
+        F.when(F.col("_first").isNull() | earlier, F.col("_again")).otherwise(F.col("_first")).alias("first_file"),
+        F.when(F.col("_new").isNull(), F.col("_old")).otherwise(F.coalesce(last, F.col("_old"))).alias("_last"),
+    ).select("ticket_id", "first_file", "_last.*")
+
+
 def ticket_register(known: DataFrame, newest: str | None, rules: list[CategoryRule]) -> DataFrame:
     """:func:`last_known_tickets` in ledger terms; ``gone`` marks tickets that
     the ``newest`` export no longer shows."""
