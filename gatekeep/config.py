@@ -125,6 +125,12 @@ class AuditConfig:
     destinations: tuple[Destination, ...] = DESTINATIONS
     shift_date_formats: tuple[str, ...] = SHIFT_DATE_FORMATS
     shift_time_formats: tuple[str, ...] = SHIFT_TIME_FORMATS
+    # Other ways to count.  A scan in several shifts counts for the latest-starting one only:
+    latest_shift_only: bool = False
+    # Agents and holders are the same person whatever the case and padding of their names:
+    any_spelling: bool = False
+    # Cash taken raises what a bag should hold, instead of counting as stock handed out:
+    cash_as_inflow: bool = False
 
     @property
     def item_columns(self) -> list[str]:

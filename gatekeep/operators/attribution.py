@@ -199,9 +199,17 @@ def scanned_by_bag(
 ) -> DataFrame:
     """Per canonical bag (and ``by`` group): matched scans per item over all
     the bag's shifts; cash summed, then truncated to whole dollars."""
-    agg = scans_by_shift(scans, shifts.where("bag is not null"), item_counts(cfg), carry="bag", by=by)
-    agg = agg.where("bag is not null")
-    return agg.selectExpr(*by, "bag", *[f"try_cast(`{c}` AS BIGINT) AS `{c}`" for c in cfg.item_columns])
+    if cfg.latest_shift_only:
+        if by:
+            raise ValueError("scans are given to one shift over one ledger only")
+        values = (f"{value} `{c}`" for c, value in item_counts(cfg).items())
+        agg = scan_assignment(scans, shifts).groupBy("bag").agg(*map(F.expr, values))
+    else:
+        agg = scans_by_shift(scans, shifts.where("bag is not null"), item_counts(cfg), carry="bag", by=by)
+    signs = {CASH_COLUMN: "-"} if cfg.cash_as_inflow else {}
+    return agg.where("bag is not null").selectExpr(
+        *by, "bag", *[f"{signs.get(c, '')}try_cast(`{c}` AS BIGINT) AS `{c}`" for c in cfg.item_columns]
+    )
 
 
 def attribution_coverage(ledger: DataFrame, roster: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatekeep.config import CASH_COLUMN, DEFAULT, AuditConfig
-from gatekeep.functions import bag_sort_key, shift_date_sql
+from gatekeep.config import CASH_COLUMN, DEFAULT, RESERVE_HOLDER, AuditConfig
+from gatekeep.functions import bag_sort_key, name_key, shift_date_sql
 from gatekeep.operators.attribution import (
     active_roster,
     attributable_scans,
@@ -88,6 +88,9 @@ def rank_discrepancies(audit: DataFrame) -> DataFrame:
 def audit_inputs(ledger: DataFrame, prepack: DataFrame, cfg: AuditConfig = DEFAULT, by: tuple[str, ...] = ()):
     """Roster, scans and valid shifts of the audit, from one ledger (or one
     per ``by`` group)."""
+    if cfg.any_spelling:
+        ledger = ledger.withColumn("agent", F.col("agent_key"))
+        prepack = prepack.withColumn("name", F.when(F.col("name") == RESERVE_HOLDER, F.col("name")).otherwise(name_key("name")))
     roster = active_roster(prepack, ledger, by)
     return roster, attributable_scans(ledger, prepack), shift_windows(roster, cfg)
 

@@ -296,3 +296,35 @@ def arrival_curves(ledger: DataFrame, width_minutes: int = 30) -> DataFrame:
         from {arrivals} join totals using (bucket_start)""",
         arrivals=arrivals_by_bucket(ledger, width_minutes, "ticket_name"),
     )
+
+
+def facet_counts(ledger: DataFrame) -> DataFrame:
+    """Ledger rows (``n``) per combination of filter values and check-in time.
+    Kept as a table, it answers every selection without the ledger."""
+    return ledger.groupBy("category", "ticket_name", "agent", "status", "checkin_ts").agg(F.count("*").alias("n"))
+
+
+def filter_choice_counts(counts: DataFrame, selected: dict[str, tuple[str, ...]], time_range=None) -> DataFrame:
+    """Per filter column and value, how many rows it would show: those in the
+    time range that pass the sets chosen for the other columns.
+
+    ``counts`` is :func:`facet_counts`; a column without an entry in
+    ``selected`` lets everything pass, an empty entry nothing.  Every
+    combination is turned into one row per column, so one pass serves all.
+    """
+    facets = ("category", "ticket_name", "agent", "status")
+    within = "true"
+    if time_range is not None:
+        within = "coalesce(checkin_ts between timestamp_ntz'{}' and timestamp_ntz'{}', false)".format(*time_range)
+
+    def passes(c: str) -> str:
+        if c not in selected:
+            return "true"
+        return f"coalesce({c} in ({', '.join(map(sql_literal, selected[c]))}), false)" if selected[c] else "false"
+
+    rows = ", ".join(f"struct('{c}' facet, {c} value, {passes(c)} selected)" for c in facets)
+    others = " and ".join(f"(choice.facet = '{c}' or {passes(c)})" for c in facets)
+    each = counts.selectExpr("*", f"explode(array({rows})) choice")
+    return each.where("choice.value is not null").groupBy("choice.facet", "choice.value", "choice.selected").agg(
+        F.expr(f"sum(if({within} and {others}, n, 0L))").alias("row_count")
+    )

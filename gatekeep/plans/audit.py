@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatekeep.config import CHECKED_IN, DEFAULT
+from gatekeep.config import CASH_COLUMN, CHECKED_IN, DEFAULT
 from gatekeep.operators import attribution as attr
 from gatekeep.operators import audit as aud
 from gatekeep.operators.ledger import filter_ledger
 from gatekeep.operators.sheets import select_bags
 from gatekeep.plans.common import latest_ledger, tables
+from gatekeep.session import scratch_path
 
 
 def bag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,3 +140,31 @@ def cash_bag_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bag_audit_by_gate_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit roll-up per gate and day, and per shift within the day."""
     return aud.audit_by_gate_day(bag_audit(spark, tables_dir), tables(spark, tables_dir).bag_prepack)
+
+
+#: Other ways to count, each the default changed in one point.
+RULES = {
+    "latest_shift": replace(DEFAULT, latest_shift_only=True),
+    "any_spelling": replace(DEFAULT, any_spelling=True),
+    "without_cash": replace(DEFAULT, total_exempt=(*DEFAULT.total_exempt, CASH_COLUMN)),
+    "cash_as_inflow": replace(DEFAULT, cash_as_inflow=True),
+}
+
+
+def audit_rule_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bag's audit total under every other rule beside the default one; null where a rule leaves the bag out."""
+    t = tables(spark, tables_dir)
+    ledger = latest_ledger(t)
+
+    def totals(cfg, name: str) -> DataFrame:
+        audit = aud.bag_audit(ledger, t.bag_prepack, t.bag_counts, t.bag_extras, t.bag_adjustments, cfg)
+        return audit.select("bag", F.col("total_discrepancy").alias(name))
+
+    folder = scratch_path(spark, "rule-effects")  # the default audit serves every rule
+    totals(DEFAULT, "total_default").write.parquet(folder)
+    default = spark.read.parquet(folder)
+    effects = (
+        default.join(totals(cfg, "total_rule"), "bag", "full_outer").select(F.lit(rule).alias("rule"), "*")
+        for rule, cfg in RULES.items()
+    )
+    return reduce(DataFrame.unionByName, effects).withColumn("change", F.expr("total_rule - total_default"))

@@ -749,3 +749,12 @@ SELECT h.sheet_row, bag, name, gate, start_ts, end_ts, CAST(sum(n) AS BIGINT) AS
   date_sub('minute', start_ts, min(moment) FILTER (WHERE n = 1)) AS late_minutes, date_sub('minute', max(moment) FILTER (WHERE n = 1), end_ts) AS early_minutes,
   CAST(floor(epoch(max(pause)) / 60) AS BIGINT) AS longest_pause
 FROM held h JOIN pauses p ON h.sheet_row = p.sheet_row WHERE start_ts < end_ts GROUP BY 1, 2, 3, 4, 5, 6"""
+
+_CHOSEN = {"category": "category IN ('Weekend', 'Saturday')", "ticket_name": "true", "agent": "true", "status": "status = 'Checked In'"}
+_IN_RANGE = "checkin_ts BETWEEN TIMESTAMP '2026-06-19 06:00:00' AND TIMESTAMP '2026-06-20 06:00:00'"
+FILTER_CHOICE_COUNTS_SQL = f"{_LEDGER}\n" + " UNION ALL ".join(
+    f"SELECT '{c}' AS facet, {c} AS value, bool_or({chosen}) AS selected, count_if(coalesce({_IN_RANGE} AND "
+    + " AND ".join(x for k, x in _CHOSEN.items() if k != c)
+    + f", false)) AS row_count FROM ledger WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c, chosen in _CHOSEN.items()
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,3 +212,13 @@ def overlapping_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bag_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff.bag_labels(tables(spark, tables_dir).bag_prepack)
+
+
+def filter_choice_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    selected=MappingProxyType({"category": ("Weekend", "Saturday"), "status": (CHECKED_IN,)}),
+    time_range=("2026-06-19 06:00:00", "2026-06-20 06:00:00"),
+) -> DataFrame:
+    """How many ledger rows each further filter choice would show beside those ``selected``."""
+    return rep.filter_choice_counts(rep.facet_counts(latest_ledger(tables(spark, tables_dir))), selected, time_range)
