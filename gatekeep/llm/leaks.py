@@ -176,7 +176,8 @@ class Windows:
             for text, item, start in zip(text_of.tolist(), item_of[entry].tolist(), (here - places[entry]).tolist()):
                 starts[text, item].add(start)
             for (text, item), shifts in starts.items():
-                n = most_alike([self._alike(read, text, item, shift, length) for shift in sorted(shifts)])
+                places = {shift: self._alike(read, text, item, shift, length) for shift in shifts}
+                n = most_alike(places, int(self.items.first[item + 1] - self.items.first[item]))
                 if n >= self.needed[item]:
                     yield text, item, n
 
@@ -203,20 +204,27 @@ class Windows:
         return {int(first + i): frozenset(pairs[a:b]) for i, a, b in zip(at.tolist(), low.tolist(), high.tolist())}
 
 
-def most_alike(places: list[Place]) -> int:
+def most_alike(places: dict[int, Place], reach: int) -> int:
     """The most windows whose slots are filled alike: equal slots of the item by equal words of the text.
 
     Each place where the item may lie is tried with its own fillings; windows
-    missing there are taken from the nearest places that agree with them.
+    missing there are taken from the nearest places that agree with them, no
+    further than ``reach`` away.
     """
-    total, best = len(set().union(*places)), 0
-    for i in sorted(range(len(places)), key=lambda i: -len(places[i])):
+    starts, best = sorted(places), 0
+    low = high = 0
+    for start in starts:
+        while starts[low] < start - reach:
+            low += 1
+        while high < len(starts) and starts[high] <= start + reach:
+            high += 1
+        near = starts[low:high]
+        if len(set().union(*(places[x] for x in near))) <= best:
+            continue
         fill: dict[int, int] = {}
         windows: set[int] = set()
-        for j in sorted(range(len(places)), key=lambda j: abs(i - j)):
-            if len(windows) == total:
-                return total
-            for window, pairs in places[j].items():
+        for other in sorted(near, key=lambda x: abs(x - start)):
+            for window, pairs in places[other].items():
                 if window not in windows and len(dict(pairs)) == len(pairs) and all(fill.get(x, y) == y for x, y in pairs):
                     fill.update(pairs)
                     windows.add(window)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -11,12 +10,16 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
+# As in browsers, a quotation mark opens a value only after an equals sign.
+_ATTRIBUTES = r"""(?:[^>=]|=(?:\s*+(?:"[^"]*"|'[^']*'))?+)*+"""
+_RAW = "script|style|title|textarea|template|iframe|noscript"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|template|iframe|noscript)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
     re.S | re.I,
 )
+# All markup but comments and elements of raw text that the page leaves open.
+_ENDED = re.compile(rf"-->\Z|</(?:{_RAW})\s*>\Z|\A<(?!!--|(?:{_RAW})\b)", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements that stay inside a block of text.
 INLINE = frozenset(
@@ -97,10 +100,12 @@ def blocks(html: str) -> list[Block]:
         parts.append(text)
         linked += len(text) if in_link else 0
 
-    for markup in _MARKUP.finditer(html):
+    until, unended = html.rfind(">") + 1, False  # beyond it no tag ends, only a comment or script may go on
+    for markup in _MARKUP.finditer(html, 0, until):
         if markup.start() > at:
             add(html[at : markup.start()])
         at = markup.end()
+        unended = at == until and not _ENDED.search(markup[0])
         tag = (markup[3] or "").lower()
         if tag == "a":
             in_link = not markup[2]
@@ -124,7 +129,7 @@ def blocks(html: str) -> list[Block]:
             marks, in_article = stack[-1][2:]
             own = _marks(tag, markup[4], in_article)
             stack.append((tag, n_elements, marks | own if own else marks, in_article or tag in ARTICLE))
-    add(html[at:])
+    add(html[at:until] + ("" if unended else html[until:].split("<!--", 1)[0]))
     flush()
     costs = _costs([x[:2] for x in around])
     for i, (_, marks, in_article) in enumerate(around):
@@ -139,8 +144,9 @@ def minimum_cut(content: list[float], ties: list[tuple[int, int, float]]) -> lis
 
     A node labelled against its leaning costs the leaning's size, a tie whose
     ends differ costs its strength.  Flow runs from nodes that lean to content
-    over ties to those that lean away, along shortest paths, until no path is
-    left; nodes that can no longer reach a drain are content.
+    over ties to those that lean away.  A search from all sources at once gives
+    every node its distance, and all shortest paths are filled before the next
+    search.  Nodes that in the end can no longer reach a drain are content.
     """
     spare = list(content)
     room: list[dict[int, float]] = [{} for _ in content]
@@ -148,38 +154,50 @@ def minimum_cut(content: list[float], ties: list[tuple[int, int, float]]) -> lis
         room[a][b] = room[a].get(b, 0.0) + strength
         room[b][a] = room[b].get(a, 0.0) + strength
     while True:
-        queue = deque(i for i, x in enumerate(spare) if x > 1e-9)
-        came: dict[int, int] = {i: -1 for i in queue}
-        end = -1
-        while queue and end < 0:
-            i = queue.popleft()
-            for j, free in room[i].items():
-                if free > 1e-9 and j not in came:
-                    came[j] = i
-                    if spare[j] < -1e-9:
-                        end = j
-                        break
-                    queue.append(j)
-        if end < 0:
+        sources = [i for i, x in enumerate(spare) if x > 1e-9]
+        distance = dict.fromkeys(sources, 0)
+        edge, drained = sources, False
+        while edge and not drained:
+            reached = []
+            for i in edge:
+                for j, free in room[i].items():
+                    if free > 1e-9 and j not in distance:
+                        distance[j] = distance[i] + 1
+                        drained |= spare[j] < -1e-9
+                        reached.append(j)
+            edge = reached
+        if not drained:
             break
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(spare[path[-1]], -spare[end], *(room[a][b] for a, b in steps))
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
-        spare[path[-1]] -= flow
-        spare[end] += flow
-    drained = [i for i, x in enumerate(spare) if x < -1e-9]
-    seen = set(drained)
-    while drained:
-        i = drained.pop()
+        untried = {i: iter(room[i]) for i in distance}
+        for source in sources:
+            path = [source]
+            while path and spare[source] > 1e-9:
+                end = path[-1]
+                if spare[end] < -1e-9:
+                    flow = min(spare[source], -spare[end], *(room[a][b] for a, b in zip(path, path[1:])))
+                    for a, b in zip(path, path[1:]):
+                        room[a][b] -= flow
+                        room[b][a] += flow
+                    spare[source] -= flow
+                    spare[end] += flow
+                    path = [source]
+                    untried[source] = iter(room[source])
+                    continue
+                for j in untried[end]:
+                    if distance.get(j) == distance[end] + 1 and room[end][j] > 1e-9:
+                        path.append(j)
+                        break
+                else:
+                    distance[end] = -1  # leads nowhere
+                    path.pop()
+    drained_by = [i for i, x in enumerate(spare) if x < -1e-9]
+    seen = set(drained_by)
+    while drained_by:
+        i = drained_by.pop()
         for j in room[i]:
             if j not in seen and room[j][i] > 1e-9:
                 seen.add(j)
-                drained.append(j)
+                drained_by.append(j)
     return [i not in seen for i in range(len(spare))]
 
 

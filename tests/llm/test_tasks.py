@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import tracemalloc
 
 import numpy as np
@@ -139,6 +140,30 @@ def test_short_items_and_items_full_of_numbers_are_found():
     assert found_items([*items, ""], texts) == [[0], [1], [2], [3], []]
 
 
+def test_stray_quotes_leave_no_markup():
+    text = "Some text that is long enough to stay, really, it is."
+    page = f"""<article><div class="x"">{text}</div><p title=it's>{text}</p><p data-x='a>b' y="c>d">{text}</p></article>"""
+    assert main_text(page) == "\n\n".join([text] * 3)
+
+
+def test_long_odd_inputs_take_time_in_proportion():
+    begun = time.process_time()
+    assert main_text("<p>x</p>" + "<a " * 300_000 + ">") == main_text("<p>x</p>")
+    main_text("<p>x</p>" + "<a " * 300_000)
+    rows = "".join(f"<tr><td>Row {i} with a few words {'more ' * (i % 9)}</td></tr>" for i in range(20_000))
+    assert main_text(f"<table>{rows}</table>").count("Row") > 0
+    assert time.process_time() - begun < 6
+    item = b"In which year did Albert Einstein win the Nobel Prize for his work on the effect of light on metal plates?"
+    index = leaks.Index([1], [item])
+    halves = b"In which year did Albert Einstein win the Nobel Prize for her. Marie Curie work on the effect of light on metal plates? "
+    took = []
+    for n in (500, 4_000):
+        begun = time.process_time()
+        index.search([halves * n])
+        took.append(time.process_time() - begun)
+    assert took[1] < 24 * took[0]  # 8 times the text; with the square of it, it would be 64 times the time
+
+
 def test_minimum_cut_equals_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(30):
@@ -157,6 +182,7 @@ def test_article_without_what_surrounds_it():
     clean = "Words enough to be the content of a page, with a link & more of them."
     assert main_text(page) == f"A title\n\n{clean}\n\nShort. Line\n\n{clean}"
     assert main_text("<p") == "<p" and main_text("<!-- x") == ""
+    assert main_text("a word<script>x > y; z") == main_text("a word<!-- x > y; z") == main_text("a word<br><!-- z") == "a word"
 
 
 @pytest.mark.parametrize("page", [
