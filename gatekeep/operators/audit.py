@@ -12,14 +12,17 @@ canonical bag first (sheets by :func:`sheet_by_bag`, scans by
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatekeep.config import CASH_COLUMN, DEFAULT, RESERVE_HOLDER, AuditConfig
-from gatekeep.functions import bag_sort_key, name_key, shift_date_sql
+from gatekeep.functions import bag_sort_key, name_key, name_key_sql, shift_date_sql
 from gatekeep.operators.attribution import (
     active_roster,
     attributable_scans,
+    off_shift_scans,
     scanned_by_bag,
     shift_windows,
 )
@@ -239,3 +242,38 @@ def audit_by_gate_day(audit: DataFrame, prepack: DataFrame, cfg: AuditConfig = D
         from {{rows}} group by grouping sets ((gate, event_day), (gate, event_day, shift))""",
         rows=rows,
     )
+
+
+def settlement(
+    ledger: DataFrame,
+    prepack: DataFrame,
+    counts: DataFrame,
+    extras: DataFrame,
+    adjustments: DataFrame,
+    cfg: AuditConfig = DEFAULT,
+) -> DataFrame:
+    """Per holder: bags out, missing and short, stock and cash missing, and cash taken outside all shifts.
+
+    A bag belongs to the holder on its first row of the active roster.  Stock is
+    the audit's total without cash; bags that were never counted count as
+    ``uncounted`` and nowhere else.
+    """
+    sheets = (prepack, counts, extras, adjustments)
+    roster, scans, shifts = audit_inputs(ledger, prepack, cfg)
+    without_cash = replace(cfg, total_exempt=(*cfg.total_exempt, CASH_COLUMN))
+    return ledger.sparkSession.sql(
+        f"""
+        with bags as (
+            select {name_key_sql("name")} holder, bag, a.total_discrepancy stock, c.difference
+            from {{roster}} left join {{audit}} a using (bag) left join {{cash}} c using (bag)),
+        off as (select agent_key holder, sum(cash) cash from {{off}} group by agent_key)
+        select holder, count(*) bags, count_if(stock is null) uncounted, count_if(stock < 0) short_bags,
+            coalesce(sum(stock), 0) stock_difference, cast(coalesce(sum(difference), 0) as decimal(28,2)) cash_difference,
+            cast(coalesce(any_value(off.cash), 0) as decimal(28,2)) off_shift_cash,
+            (min(struct(stock, bag)) filter (where stock is not null)).bag worst_bag
+        from bags left join off using (holder) group by holder""",
+        roster=sheet_by_bag(roster, [], keep=("name",)),
+        audit=bag_audit(ledger, *sheets, without_cash),
+        cash=cash_reconciliation(ledger, *sheets, cfg),
+        off=off_shift_scans(scans, shifts),
+    )

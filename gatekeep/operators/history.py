@@ -234,7 +234,7 @@ def merge_known_tickets(kept: DataFrame, exports: DataFrame) -> DataFrame:
         new.selectExpr("ticket_id", "first_file _again", f"struct({', '.join(columns)}) _new"), "ticket_id", "full_outer"
     )
     newer = version_order(F.col("_new.export_file")) >= version_order(F.col("_old.export_file"))
-    earlier = version_order(F.col("_again")) < version_order(F.col("_first"))
+    earlier = F.col("_again").isNotNull() & (version_order(F.col("_again")) < version_order(F.col("_first")))
     last = F.when(F.col("_old").isNull() | newer, F.col("_new"))
     return joined.select(
         "ticket_id",

@@ -7,6 +7,8 @@ each agent's work falls outside their shifts.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -214,3 +216,26 @@ def shift_attendance(ledger: DataFrame, shifts: DataFrame) -> DataFrame:
         matches=shift_matches(times, staffed, carry=("sheet_row", "start_ts")),
         shifts=staffed,
     )
+
+
+def gate_arrival_forecast(assigned: DataFrame, day: datetime.date) -> DataFrame:
+    """Scans to expect per gate and hour of ``day``: the average of that hour over
+    the days since the first scan, beside the ``actual`` ones.
+
+    ``assigned`` are scans with the gate of their shift.  Only those before
+    ``day`` count for the forecast; a gate without any has none.
+    """
+    hours = assigned.where("gate is not null and checkin_ts is not null").groupBy("gate", hour_of(F.col("checkin_ts")).alias("at"))
+    return assigned.sparkSession.sql(
+        """
+        with earlier as (
+            select gate, hour(at) hour, sum(n) n from {hours} where at < :day group by gate, hour(at)),
+        days as (select datediff(:day, min(to_date(at))) n from {hours} where at < :day),
+        slots as (select gate, hour from (select distinct gate from earlier) lateral view explode(sequence(0, 23)) as hour)
+        select s.gate, cast(:day as timestamp_ntz) + make_dt_interval(0, s.hour) hour_start,
+            coalesce(e.n, 0) / (select n from days) forecast, coalesce(a.n, 0) actual
+        from slots s left join earlier e on e.gate = s.gate and e.hour = s.hour
+        left join {hours} a on a.gate = s.gate and a.at = cast(:day as timestamp_ntz) + make_dt_interval(0, s.hour)""",
+        hours=hours.agg(F.count("*").alias("n")),
+        args={"day": day},
+    )

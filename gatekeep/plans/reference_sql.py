@@ -758,3 +758,12 @@ FILTER_CHOICE_COUNTS_SQL = f"{_LEDGER}\n" + " UNION ALL ".join(
     + f", false)) AS row_count FROM ledger WHERE {c} IS NOT NULL GROUP BY {c}"
     for c, chosen in _CHOSEN.items()
 )
+
+GATE_ARRIVAL_FORECAST_SQL = f"""{_SCANS}{_ASSIGNED_CTE},
+placed AS (SELECT gate, checkin_ts AS t FROM assigned WHERE gate IS NOT NULL),
+early AS (SELECT * FROM placed WHERE t < DATE '2026-06-21'),
+slots AS (SELECT DISTINCT gate, unnest(range(24)) AS h FROM early)
+SELECT gate, TIMESTAMP '2026-06-21' + to_hours(h) AS hour_start,
+  (SELECT count(*) FROM early e WHERE e.gate = s.gate AND hour(t) = h) / (SELECT date_diff('day', min(t)::DATE, DATE '2026-06-21') FROM early) AS forecast,
+  (SELECT count(*) FROM placed p WHERE p.gate = s.gate AND date_trunc('hour', t) = TIMESTAMP '2026-06-21' + to_hours(h)) AS actual
+FROM slots s"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gatekeep.operators import names, staffing, stock
@@ -46,3 +48,8 @@ def near_holder_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     unmatched = staffing.unmatched_agents(latest_ledger(t), t.bag_prepack)
     return names.near_holders(unmatched.select("agent", "scans"), t.bag_prepack)
+
+
+def gate_arrival_forecast(spark: SparkSession, tables_dir: str, day: datetime.date = datetime.date(2026, 6, 21)) -> DataFrame:
+    """The scans to expect per gate and hour of a day, from the days before."""
+    return staffing.gate_arrival_forecast(_assigned(spark, tables_dir)[2], day)
