@@ -218,6 +218,14 @@ LEDGER_REPORT_SQL = f"""{_LEDGER}
 SELECT ticket_id, status, first_name, last_name, ticket_name, category, checkin_ts, agent FROM ledger
 WHERE status IN ('Checked In', 'Refunded')"""
 
+PAGE_LEDGER_SQL = f"""{_LEDGER}, placed AS (
+  SELECT ticket_id, checkin_ts, row_number() OVER (ORDER BY checkin_ts DESC NULLS LAST, ticket_id) - 1 AS place
+  FROM ledger WHERE status IN ('Checked In', 'Refunded'))
+SELECT place // 100 + 1 AS page, count(*) AS n_rows, arg_min(ticket_id, place) AS first_ticket_id,
+  arg_max(ticket_id, place) AS last_ticket_id, arg_min_null(checkin_ts, place) AS first_checkin,
+  arg_max_null(checkin_ts, place) AS last_checkin
+FROM placed GROUP BY 1"""
+
 ARRIVALS_BY_BUCKET_SQL = f"""{_LEDGER}
 SELECT {_bucket('checkin_ts', 30)} AS bucket_start, category AS group_value, count(*) AS arrivals
 FROM ledger WHERE checkin_ts IS NOT NULL GROUP BY 1, 2"""
