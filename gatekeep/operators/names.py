@@ -22,15 +22,18 @@ def near_names(names: DataFrame, others: DataFrame) -> DataFrame:
     and the length of inner white space don't count.  Every name is indexed by what
     is left of it without up to two characters.  Names two errors apart share such a
     rest, so the pairs come from a join on equal rests and are then measured.  A name
-    of n characters has about n * n / 2 rests.
+    of n characters has about n * n / 2 rests.  Spark takes the tables of rests for as
+    small as those of names, so they are dealt out and joined by merging, never broadcast.
     """
+    spark = names.sparkSession
     form = collapse_sql("lower(name)")
-    forms = f"(select distinct {form} form from {{0}} where name is not null)"
+    spread = f"/*+ repartition({spark.conf.get('spark.sql.shuffle.partitions')}, form) */"
+    forms = f"(select distinct form from (select {spread} {form} form from {{0}} where name is not null))"
     rests = f"select form, explode({_SHORTENED}) rest from (select form, concat('\\u0001\\u0001', form) marked from {forms})"
-    return names.sparkSession.sql(
+    return spark.sql(
         f"""
         with near as (
-            select distinct a.form, b.form other
+            select /*+ merge(a, b) */ distinct a.form, b.form other
             from ({rests.format("{names}")}) a join ({rests.format("{others}")}) b using (rest))
         select n.name, o.name other, levenshtein(near.form, near.other) distance
         from near join (select distinct name, {form} form from {{names}}) n on n.form = near.form

@@ -3,6 +3,7 @@ sheet bodies are tokenised."""
 
 import pytest
 
+from gatekeep.operators.names import near_names
 from gatekeep.plans import audit, corrections, history, reports, sheets
 
 JOBS = [
@@ -50,3 +51,10 @@ def test_newest_export_filter_reaches_the_scan(spark, small):
 def test_sheet_bodies_are_the_only_python(spark, small):
     plan = executed_plan(spark, sheets.screen_sheets(spark, small))
     assert "ArrowEvalPython" in plan
+
+
+def test_shortened_names_are_never_broadcast(spark):
+    """A few names have very many shortened forms, which Spark does not foresee."""
+    table = spark.sql("values ('Ann'), ('Anne') as t(name)")
+    plan = executed_plan(spark, near_names(table, table))
+    assert "SortMergeJoin [rest" in plan and "BroadcastHashJoin [rest" not in plan
