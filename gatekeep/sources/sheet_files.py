@@ -91,12 +91,13 @@ def stock_records(screened: DataFrame, keep: tuple[str, ...], cfg: AuditConfig =
 
 
 def load_stock_files(spark: SparkSession, folder: str, out_dir: str, cfg: AuditConfig = DEFAULT) -> DataFrame:
-    """Load every usable sheet file under ``folder`` (``sheet=.../fetch_id=.../``)
+    """Load every usable sheet file under ``folder`` (``sheet=.../fetch_id=...csv``)
     into one stock table, ``records`` under ``out_dir``; the others are kept in
-    ``rejected`` with the reason."""
-    screen_sheets(read_sheet_files(spark, folder)).write.parquet(f"{out_dir}/screened")
+    ``rejected`` with the reason.  Files may have a folder ``fetch_id=...`` each,
+    but very many folders take long to list."""
+    files = read_sheet_files(spark, folder).withColumn("fetch_id", F.regexp_extract("path", r"/fetch_id=(\d+)", 1).cast("bigint"))
+    screen_sheets(files).write.parquet(f"{out_dir}/screened")
     screened = spark.read.parquet(f"{out_dir}/screened")
     screened.where("not ok").select("path", "sheet", "fetch_id", "reason", "content").write.parquet(f"{out_dir}/rejected")
-    records = stock_records(screened, ("sheet", "fetch_id"), cfg).withColumn("fetch_id", F.col("fetch_id").cast("bigint"))
-    records.write.parquet(f"{out_dir}/records")
+    stock_records(screened, ("sheet", "fetch_id"), cfg).write.parquet(f"{out_dir}/records")
     return spark.read.parquet(f"{out_dir}/records")
