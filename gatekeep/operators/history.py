@@ -30,6 +30,15 @@ TRACKED_FIELDS = (
 )
 
 
+#: Ticket rows that one task sorts, about; they take some 200 MB.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(rows: int) -> int:
+    """How many tasks to deal ``rows`` ticket rows to: a power of two, so that it seldom changes as they grow."""
+    return 1 << max(4, (rows // ROWS_PER_TASK).bit_length())
+
+
 def versioned(tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ticket rows with exact copies removed and a ``version_rank``, versions)."""
     versions = export_versions(tickets)

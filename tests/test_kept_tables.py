@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from gatekeep.operators import history
 from gatekeep.operators.history import last_known_tickets
 from gatekeep.plans.common import tables
+from gatekeep.plans.publishing import keep_ticket_register
 from gatekeep.sources import sheet_bodies as sb
 from gatekeep.streaming.state import BatchTable
 
@@ -19,6 +21,18 @@ def test_register_merges_exports_in_any_order(spark, small):
     assert sorted(map(str, kept.select(want.columns).collect())) == sorted(map(str, want.collect()))
 
 
+def test_register_gets_more_buckets_as_it_grows(spark, small, tmp_path, monkeypatch):
+    buckets = lambda: {f.name.split("_")[-1].split(".")[0] for f in (tmp_path / "kept" / "versions").glob("*/tickets/part-*.parquet")}
+    rows = lambda: sorted(map(str, keep_ticket_register(spark, small, str(tmp_path / "kept"), buckets=2).collect()))
+    before = rows()
+    assert len(buckets()) == 16
+    monkeypatch.setattr(history, "ROWS_PER_TASK", tables(spark, small).ticket_exports.count() // 40)
+    assert rows() == before  # what is kept is read by the buckets it has
+    more = sorted(map(str, keep_ticket_register(spark, small, str(tmp_path / "other"), buckets=2).collect()))
+    assert more == before
+    assert len(list((tmp_path / "other" / "versions").glob("*/tickets/part-*.parquet"))) == 2 * 64
+
+
 def test_partial_fetches_keep_the_last_view_of_each_bag(spark):
     # Sheet bodies made up for this test.
     fetches = spark.createDataFrame(
