@@ -309,8 +309,10 @@ def ticket_transfer_chain(holders: DataFrame) -> DataFrame:
     order.  Exports without a name are passed over; letter case does not count.
 
     Both windows are per ticket, which has a few rows per export at most; a
-    repeated row equals its predecessor and so makes no change.
+    repeated row equals its predecessor and so makes no change.  The more rows
+    there are, the more tasks sort them.
     """
+    holders = holders.repartition(tasks_for(holders.count()), "ticket_id")
     name = collapse_sql("concat_ws(' ', holder_first_name, holder_last_name)")
     known = holders.selectExpr("ticket_id", "export_file", f"{name} to_name").where("to_name <> ''")
     in_order = Window.partitionBy("ticket_id").orderBy(version_order(F.col("export_file")))

@@ -33,6 +33,13 @@ def test_register_gets_more_buckets_as_it_grows(spark, small, tmp_path, monkeypa
     assert len(list((tmp_path / "other" / "versions").glob("*/tickets/part-*.parquet"))) == 2 * 64
 
 
+def test_chain_is_dealt_to_tasks_by_its_rows(spark, small, monkeypatch):
+    holders = tables(spark, small).ticket_holders
+    monkeypatch.setattr(history, "ROWS_PER_TASK", holders.count() // 40)
+    plan = history.ticket_transfer_chain(holders)._jdf.queryExecution().executedPlan().toString()
+    assert ", 64), REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_partial_fetches_keep_the_last_view_of_each_bag(spark):
     # Sheet bodies made up for this test.
     fetches = spark.createDataFrame(
